@@ -192,3 +192,53 @@ def namespace_inventory(archive: DataFrame, wiki_namespaces: DataFrame) -> DataF
     prefixes = F.broadcast(wiki_namespaces.select("namespace", "prefix"))
     return per_ns.join(prefixes, "namespace", "left").select(
         "namespace", "prefix", "pages", "text_bytes", "empty_pages", "newest_rev_timestamp")
+
+
+def _dyadic_blocks(start: str, end: str, levels: int) -> F.Column:
+    # The canonical cover of the integer interval [start, end] by aligned
+    # blocks of 2**level units: at each level at most the leftmost and the
+    # rightmost fully covered block whose sibling is not covered.
+    lo = f"shiftright({start} + shiftleft(1L, l) - 1, l)"
+    hi = f"shiftright({end} + 1, l) - 1"
+    return F.expr(f"""filter(array_distinct(flatten(transform(sequence(0, {levels}), l -> array(
+        named_struct('level', l, 'k', {lo}, 'lo', {lo}, 'hi', {hi}),
+        named_struct('level', l, 'k', {hi}, 'lo', {lo}, 'hi', {hi}))))),
+        b -> b.lo <= b.hi AND b.k >= b.lo AND b.k <= b.hi
+             AND (CASE WHEN b.k % 2 = 0 THEN b.k + 1 > b.hi ELSE b.k - 1 < b.lo END))""")
+
+
+def active_periods(settings: DataFrame, listing: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each run's active period in microseconds: ``run_id, started_at, t0, t1`` (inclusive).
+
+    A finished run is active from its start to its finish; a stopped run until
+    its last landed response, or only at its start when none landed.
+    """
+    landed = listing.select("run_id", F.col("received_at").alias("t")).unionByName(
+        revisions.select("run_id", F.col("fetched_at").alias("t"))).groupBy("run_id").agg(F.max("t").alias("_last"))
+    runs = settings.select("run_id", "started_at", "finished_at").join(landed, "run_id", "left")
+    end = F.coalesce(F.col("finished_at"), F.col("_last"), F.col("started_at"))
+    return runs.select("run_id", "started_at", F.unix_micros("started_at").alias("t0"),
+                       F.greatest(F.unix_micros(end), F.unix_micros("started_at")).alias("t1"))
+
+
+def overlapping_runs(periods: DataFrame, levels: int) -> DataFrame:
+    """Pairs of runs whose active periods share an instant.
+
+    An interval-stabbing join without a cross product: each period is cut into
+    its canonical aligned blocks (at most two per level) and each run's start
+    is tagged with the block holding it at every level; an equi-join on
+    ``(level, block)`` finds exactly the periods containing each start.  A pair
+    overlaps when the later-starting run starts inside the earlier one, so
+    every overlapping pair is found once.  ``levels`` must be at least the bit
+    length of the longest period.
+    """
+    blocks = periods.select("run_id", "started_at", F.explode(_dyadic_blocks("t0", "t1", levels)).alias("b")) \
+        .select(F.col("run_id").alias("first_run_id"), F.col("started_at").alias("_a_start"),
+                F.col("b.level").alias("level"), F.col("b.k").alias("k"))
+    points = periods.select("run_id", "started_at", "t0", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")) \
+        .select(F.col("run_id").alias("second_run_id"), F.col("started_at").alias("_b_start"), "level",
+                F.shiftrightunsigned("t0", 0).alias("_t0"))
+    points = points.withColumn("k", F.expr("shiftright(_t0, level)")).drop("_t0")
+    pairs = blocks.join(points, ["level", "k"])
+    earlier = F.struct(F.col("_a_start"), F.col("first_run_id")) < F.struct(F.col("_b_start"), F.col("second_run_id"))
+    return pairs.where(earlier).select("first_run_id", "second_run_id")

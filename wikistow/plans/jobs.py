@@ -149,8 +149,8 @@ def run_compaction(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).compaction
 
 
-def archive_namespaces(spark: SparkSession, root: str) -> DataFrame:
-    """The prior archive after every run's writes are applied: one row per page id."""
+def archive_after_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The prior archive after every run's writes are applied: one row per page id (lazy, nothing written)."""
     return _model(spark, root).archive
 
 
@@ -297,7 +297,108 @@ def archive_growth(spark: SparkSession, root: str) -> DataFrame:
     return reports.archive_growth(m.ranked_runs, m.lww, m.base, m.base_rows())
 
 
-def snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Per publishing run: snapshot tag, asset name and action."""
+def snapshot_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """Per publishing run: snapshot tag, asset name and action (nothing written)."""
     m = _model(spark, root)
     return reports.snapshot_publish(m.settings, m.report, m.tables.archive_runs, m.tables.release_assets)
+
+
+# -- storage, export and refresh ---------------------------------------------------------------
+def _scratch(spark: SparkSession, label: str) -> str:
+    from wikistow.session import scratch_path
+    return scratch_path(spark, label)
+
+
+def archive_open(spark: SparkSession, root: str) -> DataFrame:
+    """The prior archive opened with its fixed schema (empty when none exists)."""
+    from wikistow.sources.archive_store import open_archive
+    return open_archive(spark, f"{root.rstrip('/')}/archive_base.parquet")
+
+
+def archive_namespaces(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Run the whole archive job into a store and read back its newest committed version.
+
+    Writes the rejects table, checks the key and NOT NULL rules and commits
+    the archive as a new version.
+    """
+    from wikistow.plans.archive_job import run_archive_job
+    result = run_archive_job(_model(spark, root), store_path or _scratch(spark, "archive-store"))
+    return result.store.read()
+
+
+def archive_write(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Persist the archive after all runs as a new committed version and read it back."""
+    from wikistow.sources.archive_store import ArchiveStore
+    store = ArchiveStore(spark, store_path or _scratch(spark, "archive-store"))
+    version = store.commit(_model(spark, root).archive)
+    return store.read(version)
+
+
+def title_layout(spark: SparkSession, root: str, namespace: int = 4, title: str = "Project:!Sandbox",
+                 path: str | None = None) -> DataFrame:
+    """Rows of one namespace and exact title, from the archive laid out for title lookups."""
+    from wikistow.sources import layout
+    target = path or _scratch(spark, "title-layout")
+    layout.write_title_layout(_model(spark, root).archive, target)
+    return layout.lookup_title(spark, target, namespace, title)
+
+
+def snapshot_export(spark: SparkSession, root: str, snapshot_root: str | None = None,
+                    tag: str | None = None, name: str | None = None) -> DataFrame:
+    """Commit the archive, export it as a dated compressed snapshot and read the snapshot back."""
+    from wikistow.plans.archive_job import run_archive_job
+    from wikistow.sources import snapshots
+    result = run_archive_job(_model(spark, root), _scratch(spark, "archive-store"))
+    out_root = snapshot_root or _scratch(spark, "snapshots")
+    tag = tag or snapshots.default_tag()
+    name = name or f"archive-{tag}"
+    snapshots.export_snapshot(result.store, out_root, tag, name)
+    return snapshots.read_snapshot(spark, out_root, tag, name)
+
+
+def sqlite_export(spark: SparkSession, root: str, shards: int = 4, path: str | None = None) -> DataFrame:
+    """Write the archive as SQLite shards by page-id range and read all shards back."""
+    from wikistow.sources import sqlite
+    target = path or _scratch(spark, "sqlite-shards")
+    sqlite.write_sqlite_shards(_model(spark, root).archive, target, shards)
+    return sqlite.read_sqlite(spark, target)
+
+
+def snapshot_publish(spark: SparkSession, root: str, snapshot_root: str | None = None) -> DataFrame:
+    """Decide each publishing run's snapshot and write the uploaded and replaced ones.
+
+    Snapshots are written only from a committed archive version: for each
+    publishing decision the archive as of that run is committed first, then
+    exported under the decided tag and name (replacing an existing one only
+    for ``replaced``).
+    """
+    from wikistow.sources import snapshots
+    from wikistow.sources.archive_store import ArchiveStore
+    m = _model(spark, root)
+    decisions = reports.snapshot_publish(m.settings, m.report, m.tables.archive_runs, m.tables.release_assets)
+    decisions = decisions.join(m.ranked_runs.select("run_id", "seq"), "run_id").orderBy("seq")
+    out_root = snapshot_root or _scratch(spark, "snapshots")
+    store = ArchiveStore(spark, _scratch(spark, "publish-store"))
+    for row in decisions.where(F.col("action").isin("uploaded", "replaced")).toLocalIterator():
+        store.commit(m.archive_through(row["run_id"]), tag=f"run-{row['run_id']}")
+        snapshots.export_snapshot(store, out_root, row["release_tag"], row["asset_name"],
+                                  overwrite=row["action"] == "replaced")
+    return decisions.drop("seq")
+
+
+def incremental_refresh(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Stream the landed responses into the archive and return it once every landed row is applied."""
+    from wikistow.sources.tables import LandedTables
+    from wikistow.streaming.refresh import refresh_until_current
+    state = state_root or _scratch(spark, "refresh")
+    base = root.rstrip("/")
+    return refresh_until_current(spark, LandedTables(spark, root), f"{base}/listing_responses.parquet",
+                                 f"{base}/revision_responses.parquet", state, f"{state}/_checkpoint")
+
+
+def overlapping_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of runs whose active periods overlap (first_run_id earlier in run order)."""
+    m = _model(spark, root)
+    periods = audits.active_periods(m.settings, m.tables.listing_responses, m.tables.revision_responses)
+    longest = periods.agg(F.max(F.col("t1") - F.col("t0"))).first()[0] or 0
+    return audits.overlapping_runs(periods, max(1, int(longest).bit_length()))
