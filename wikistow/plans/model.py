@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wikistow import schemas
 from wikistow.functions.scans import global_rank, running_max_before
 from wikistow.operators import audits, history, listing, merge, reports, revisions, settings
-from wikistow.session import stage
+from wikistow.session import spread, stage
 from wikistow.sources.tables import LandedTables
 
 
@@ -81,7 +81,7 @@ class ArchiveModel:
     @cached_property
     def decoded(self) -> DataFrame:
         """Every landed revision response decoded, copies included."""
-        return revisions.revision_decode(self.tables.revision_responses)
+        return revisions.revision_decode(spread(self.tables.revision_responses))
 
     @cached_property
     def revisions(self) -> DataFrame:

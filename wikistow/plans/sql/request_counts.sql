@@ -1,9 +1,9 @@
 -- Requests, bytes received and transport failures per run over distinct landed responses.
 WITH l AS (SELECT DISTINCT response_id, run_id, status, body FROM listing_responses),
      r AS (SELECT DISTINCT response_id, run_id, status, body FROM revision_responses),
-     lc AS (SELECT run_id, count(*) AS n, sum(coalesce(octet_length(body::BLOB), 0)) AS b,
+     lc AS (SELECT run_id, count(*) AS n, sum(coalesce(strlen(body), 0)) AS b,
                    count(*) FILTER (WHERE status IS NULL) AS f FROM l GROUP BY run_id),
-     rc AS (SELECT run_id, count(*) AS n, sum(coalesce(octet_length(body::BLOB), 0)) AS b,
+     rc AS (SELECT run_id, count(*) AS n, sum(coalesce(strlen(body), 0)) AS b,
                    count(*) FILTER (WHERE status IS NULL) AS f FROM r GROUP BY run_id)
 SELECT a.run_id,
        coalesce(lc.n, 0) AS listing_requests,

@@ -1,0 +1,193 @@
+"""Landing responses from a live MediaWiki API.
+
+Two distributed steps, each landing one row per HTTP response (body kept
+verbatim, failures as data) in the layout of the landed tables:
+
+* ``scan_listing`` follows each configured namespace's ``list=allpages``
+  cursors.  A namespace scan is sequential by nature, so one task scans all
+  namespaces of a run in order and stops the run at the first listing
+  failure, as the archiver does; runs are spread over tasks.
+* ``fetch_revisions`` requests the latest revision of every distinct title a
+  run must fetch, spread over tasks, and lands one row per listing slot.
+
+Requests go through a transport object: ``HttpTransport`` (timeout, bounded
+retries, a minimum interval between requests per task, the run's User-Agent)
+or any object with the same ``get`` method, such as ``ReplayTransport`` for
+offline tests.  The landed rows should be written out right away: fetching
+has side effects, and Spark may re-run a task.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import time
+import urllib.error
+import urllib.parse
+import urllib.request
+
+import pandas as pd
+import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wikistow import schemas
+from wikistow.functions import escape
+
+
+def query_escape(value: str) -> str:
+    """Go-style query escaping (space as ``+``, ``~`` kept), as in the request URLs."""
+    return urllib.parse.quote_plus(value or "", safe="~")
+
+
+def listing_request(api_url: str, namespace: int, cursor: tuple[str, str] | None) -> str:
+    url = f"{api_url}{escape.LISTING_QUERY}{namespace}{escape.LISTING_QUERY_END}"
+    if cursor is not None:
+        url += f"&continue={query_escape(cursor[0])}&apcontinue={query_escape(cursor[1])}"
+    return url
+
+
+def revision_request(api_url: str, title: str) -> str:
+    return f"{api_url}{escape.REVISION_QUERY}{query_escape(title)}{escape.REVISION_QUERY_END}"
+
+
+class HttpTransport:
+    """HTTP GET with a timeout, bounded retries and a per-task request interval."""
+
+    def __init__(self, timeout: float = 30.0, retries: int = 2, min_interval: float = 1.0):
+        self.timeout, self.retries, self.min_interval = timeout, retries, min_interval
+        self._last = 0.0
+
+    def get(self, url: str, user_agent: str | None):
+        headers = {"User-Agent": user_agent} if user_agent else {}
+        error = None
+        for attempt in range(self.retries + 1):
+            wait = self._last + self.min_interval - time.monotonic()
+            if wait > 0:
+                time.sleep(wait)
+            self._last = time.monotonic()
+            try:
+                with urllib.request.urlopen(urllib.request.Request(url, headers=headers),
+                                            timeout=self.timeout) as resp:
+                    return resp.status, resp.read().decode("utf-8", "replace"), None
+            except urllib.error.HTTPError as e:
+                return e.code, e.read().decode("utf-8", "replace"), None
+            except (urllib.error.URLError, TimeoutError, OSError) as e:
+                error = f"{type(e).__name__}: {e}"
+                time.sleep(min(30.0, 2.0 ** attempt))
+        return None, None, error
+
+
+class ReplayTransport:
+    """Answers requests from recorded ``url -> (status, body, error)`` responses."""
+
+    def __init__(self, responses: dict[str, tuple]):
+        self.responses = responses
+
+    def get(self, url: str, user_agent: str | None):
+        return self.responses.get(url, (None, None, f"no recorded response for {url}"))
+
+
+def response_id(*key) -> int:
+    """A stable 63-bit id for the response landed for one request slot."""
+    return xxhash.xxh64_intdigest(json.dumps(key)) >> 1
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
+def _listing_step(status, body, error):
+    # Returns (failed, entries, cursor) for the sequential stop rule.
+    if status is None or error is not None or status != 200:
+        return True, 0, None
+    try:
+        value, _ = json.JSONDecoder().raw_decode((body or "").lstrip())
+    except ValueError:
+        return True, 0, None
+    if not isinstance(value, dict):
+        return True, 0, None
+    pages = ((value.get("query") or {}).get("allpages")) or []
+    cont = value.get("continue") or {}
+    cursor = None
+    if isinstance(cont, dict) and cont.get("continue"):
+        cursor = (cont.get("continue"), cont.get("apcontinue") or "")
+    return False, len(pages), cursor
+
+
+def _scan_run(rows: pd.DataFrame, transport, clock):
+    landed = []
+    for row in rows.sort_values("ns_ord").itertuples(index=False):
+        limit = row.page_limit
+        seen, cursor, batch, count = set(), None, 0, 0
+        failed = False
+        while True:
+            status, body, error = transport.get(listing_request(row.api_url, row.namespace, cursor),
+                                                row.user_agent)
+            landed.append((response_id("listing", row.run_id, row.ns_ord, batch), row.run_id, row.ns_ord,
+                           row.namespace, batch, status, body, error, clock()))
+            failed, entries, cursor = _listing_step(status, body, error)
+            count += entries
+            if failed or cursor is None or limit <= 0 or count >= limit:
+                break
+            if cursor in seen:
+                # A repeated cursor would loop forever: stop as a failed listing.
+                failed = True
+                break
+            seen.add(cursor)
+            batch += 1
+        if failed:
+            break
+    return landed
+
+
+def scan_listing(namespaces: DataFrame, settings: DataFrame, transport=None, tasks: int | None = None,
+                 clock=_now) -> DataFrame:
+    """Scan the listings of every run's configured namespaces; one landed row per response."""
+    transport = transport or HttpTransport()
+    work = namespaces.join(settings.select("run_id", "api_url", "user_agent", "page_limit"), "run_id")
+    spark = namespaces.sparkSession
+    from wikistow.session import ship_package
+    ship_package(spark)
+    n = tasks or spark.sparkContext.defaultParallelism
+    cols = schemas.LISTING_RESPONSES.fieldNames()
+
+    def scan(batches):
+        frames = list(batches)
+        if not frames:
+            return
+        rows = pd.concat(frames)
+        for _, run in rows.groupby("run_id", sort=False):
+            landed = _scan_run(run, transport, clock)
+            if landed:
+                yield pd.DataFrame(landed, columns=cols)
+
+    return work.repartition(n, "run_id").mapInPandas(scan, schemas.LISTING_RESPONSES)
+
+
+def fetch_revisions(limited: DataFrame, settings: DataFrame, transport=None, tasks: int | None = None,
+                    clock=_now) -> DataFrame:
+    """Fetch the latest revision of each distinct title per run; one landed row per slot."""
+    transport = transport or HttpTransport()
+    spark = limited.sparkSession
+    from wikistow.session import ship_package
+    ship_package(spark)
+    n = tasks or spark.sparkContext.defaultParallelism
+    queue = (limited.select("run_id", "listed_title").distinct()
+             .join(settings.select("run_id", "api_url", "user_agent"), "run_id"))
+    fetched_schema = "run_id bigint, listed_title string, status int, body string, error string, fetched_at timestamp"
+
+    def fetch(batches):
+        for frame in batches:
+            out = []
+            for row in frame.itertuples(index=False):
+                status, body, error = transport.get(revision_request(row.api_url, row.listed_title), row.user_agent)
+                out.append((row.run_id, row.listed_title, status, body, error, clock()))
+            yield pd.DataFrame(out, columns=["run_id", "listed_title", "status", "body", "error", "fetched_at"])
+
+    fetched = queue.repartition(n).mapInPandas(fetch, fetched_schema)
+    slots = limited.select(*schemas.SLOT, "namespace", "listed_page_id", "listed_title")
+    landed = slots.join(fetched, ["run_id", "listed_title"])
+    rid = F.xxhash64(F.lit("revision"), *[F.col(c) for c in schemas.SLOT])
+    return landed.select(F.shiftrightunsigned(rid, 1).alias("response_id"),
+                         *[F.col(f.name) for f in schemas.REVISION_RESPONSES.fields if f.name != "response_id"])
