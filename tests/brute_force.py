@@ -134,8 +134,10 @@ def simulate(folder: str) -> dict:
             revisions[key] = r
     archive = {r["page_id"]: r for r in load(folder, "archive_base")}
     batches, kept, rejects, rows, states = set(), set(), set(), [], {}
-    for run in sorted(runs, key=lambda r: (r["started_at"], r["run_id"])):
+    writes, before, growth, writer = {}, {}, [], {}
+    for seq, run in enumerate(sorted(runs, key=lambda r: (r["started_at"], r["run_id"])), start=1):
         rid = run["run_id"]
+        run_writes = {}
         cfg = run["from_config_file"]
         namespaces = run["namespaces"] if run["namespaces"] is not None else ([] if cfg else [0])
         limit = run["page_limit"] if run["page_limit"] is not None else (0 if cfg else 100)
@@ -182,6 +184,14 @@ def simulate(folder: str) -> dict:
                        "content_format": main.get("contentformat") or "",
                        "retrieved_at": stamp(revisions[slot]["fetched_at"])}
                 rows.append((slot, row))
+                if row["page_id"] not in run_writes:
+                    before[(rid, row["page_id"])] = archive.get(row["page_id"])
+                run_writes[row["page_id"]] = row
                 archive[row["page_id"]] = row
+        inserted = sum(1 for pid in run_writes if before[(rid, pid)] is None)
+        growth.append((rid, seq, inserted, len(run_writes) - inserted, len(archive)))
+        for pid, row in run_writes.items():
+            writes[(rid, pid)] = row
+            writer[pid] = rid
     return {"archive": archive, "batches": batches, "kept": kept, "rejects": rejects, "rows": rows,
-            "states": states}
+            "states": states, "writes": writes, "before": before, "growth": growth, "writer": writer}
