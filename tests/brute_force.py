@@ -183,7 +183,10 @@ def simulate(folder: str) -> dict:
                        "content_model": main.get("contentmodel") or "",
                        "content_format": main.get("contentformat") or "",
                        "retrieved_at": stamp(revisions[slot]["fetched_at"])}
-                rows.append((slot, row))
+                landed = revisions[slot]
+                rows.append((slot, row, {"listed_page_id": e.get("pageid"), "listed_title": e.get("title"),
+                                         "page_ns": page.get("ns"), "fetched_at": landed["fetched_at"],
+                                         "response_id": landed["response_id"], "started_at": run["started_at"]}))
                 if row["page_id"] not in run_writes:
                     before[(rid, row["page_id"])] = archive.get(row["page_id"])
                 run_writes[row["page_id"]] = row

@@ -54,4 +54,4 @@ def test_rows_and_rejects_partition_kept_entries(case):
     rejects = {(r.run_id, r.ns_ord, r.batch_no, r.pos) for r in model.rejects.collect()}
     assert not rows & rejects
     assert rows | rejects == expected["kept"]
-    assert rows == {slot for slot, _ in expected["rows"]}
+    assert rows == {slot for slot, *_ in expected["rows"]}

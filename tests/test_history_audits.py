@@ -74,6 +74,6 @@ def test_run_report_counts(case):
            for r in model.report.collect()}
     for rid, (kept, stored, rejected, pages) in got.items():
         assert kept == sum(1 for s in expected["kept"] if s[0] == rid)
-        assert stored == sum(1 for s, _ in expected["rows"] if s[0] == rid)
+        assert stored == sum(1 for s, *_ in expected["rows"] if s[0] == rid)
         assert rejected == sum(1 for s in expected["rejects"] if s[0] == rid)
-        assert pages == len({row["page_id"] for s, row in expected["rows"] if s[0] == rid})
+        assert pages == len({row["page_id"] for s, row, _ in expected["rows"] if s[0] == rid})
