@@ -94,6 +94,8 @@ def running_sum(df: DataFrame, group: Sequence[str], order: str, values: dict[st
     in_chunk = Window.partitionBy(*group, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     for out, value in values.items():
         keyed = keyed.withColumn(f"_in_{out}", F.sum(value).over(in_chunk))
+    # The chunk totals come from the windowed rows themselves, so both sides of
+    # the join below share one scan and one shuffle of the input.
     totals = keyed.groupBy(*group, chunk).agg(*[F.sum(v).alias(f"_total_{o}") for o, v in values.items()])
     earlier = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy(chunk) \
         .rowsBetween(Window.unboundedPreceding, -1)

@@ -20,7 +20,12 @@ BATCH = ("run_id", "ns_ord", "batch_no")
 
 
 def listing_decode(responses: DataFrame) -> DataFrame:
-    """Decode each distinct landed listing response.
+    """Decode each distinct landed listing response (see ``decode_listing_rows``)."""
+    return decode_listing_rows(responses).dropDuplicates(["response_id"])
+
+
+def decode_listing_rows(responses: DataFrame) -> DataFrame:
+    """Decode every landed listing response, landed copies included.
 
     Columns: response_id, run_id, ns_ord, namespace, batch_no, failure,
     has_query, entries, cont, apcontinue, plus ``allpages`` (the decoded
@@ -42,12 +47,12 @@ def listing_decode(responses: DataFrame) -> DataFrame:
         F.when(ok, F.coalesce(F.size(query["allpages"]), F.lit(0))).cast("int").alias("entries"),
         F.when(ok, F.col("_p")["continue"]["continue"]).alias("cont"),
         F.when(ok, F.col("_p")["continue"]["apcontinue"]).alias("apcontinue"),
-        F.when(ok, query["allpages"]).alias("allpages"))
-        .dropDuplicates(["response_id"]))
+        F.when(ok, query["allpages"]).alias("allpages")))
 
 
 def _latest_per_batch(decoded: DataFrame) -> DataFrame:
-    # Several distinct responses for one batch: the greatest response_id counts.
+    # Several distinct responses for one batch: the greatest response_id counts;
+    # landed copies of one response collapse here too.
     newest = Window.partitionBy(*BATCH).orderBy(F.col("response_id").desc())
     return decoded.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").drop("_rn")
 

@@ -20,7 +20,7 @@ SLOT = list(schemas.SLOT)
 
 
 def _model(spark: SparkSession, root: str) -> ArchiveModel:
-    return ArchiveModel.at(spark, root)
+    return ArchiveModel.shared(spark, root)
 
 
 # -- settings ----------------------------------------------------------------

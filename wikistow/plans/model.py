@@ -27,6 +27,9 @@ from wikistow.session import spread, stage
 from wikistow.sources.tables import LandedTables
 
 
+_SHARED: dict = {}
+
+
 class ArchiveModel:
     """Lazy steps of the archive job over one set of landed tables."""
 
@@ -36,8 +39,28 @@ class ArchiveModel:
 
     @classmethod
     def at(cls, spark, root: str) -> "ArchiveModel":
+        """A new model over the landed tables under ``root``."""
         return cls(LandedTables(spark, root))
 
+    @classmethod
+    def shared(cls, spark, root: str) -> "ArchiveModel":
+        """The session's model over ``root``, reused while the landed files stay the same.
+
+        Reports built from one model share its staged tables (kept batches,
+        kept entries, fetched slots) instead of recomputing them.  The model is
+        keyed by the size and modification time of every landed file, so a new
+        landing gets a new model.
+        """
+        from wikistow import schemas as _schemas
+        from wikistow.sources import fs
+        base = root.rstrip("/")
+        key = (spark.sparkContext.applicationId, base,
+               tuple(fs.fingerprint(spark, f"{base}/{name}.parquet") for name in _schemas.TABLES))
+        model = _SHARED.get(key)
+        if model is None:
+            model = _SHARED[key] = cls.at(spark, root)
+        return model
+
     # -- settings ---------------------------------------------------------
     @cached_property
     def settings(self) -> DataFrame:
@@ -56,13 +79,14 @@ class ArchiveModel:
     # -- listing ------------------------------------------------------------
     @cached_property
     def listing_decoded(self) -> DataFrame:
+        """Decoded listing responses, one row per distinct response_id."""
         return listing.listing_decode(self.tables.listing_responses)
 
     @cached_property
     def cutoff(self) -> DataFrame:
         """Kept listing batches (staged: one narrow row per batch)."""
-        return stage(listing.continuation_cutoff(self.listing_decoded, self.namespaces, self.settings),
-                     "listing-batches")
+        decoded = listing.decode_listing_rows(self.tables.listing_responses)
+        return stage(listing.continuation_cutoff(decoded, self.namespaces, self.settings), "listing-batches")
 
     @cached_property
     def guard(self) -> DataFrame:

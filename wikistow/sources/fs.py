@@ -55,3 +55,18 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return bytes(data).decode("utf-8")
     finally:
         stream.close()
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(total bytes, newest modification time, file count) of a file or folder; empty when absent."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return ()
+    total, newest, count = 0, 0, 0
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        total += status.getLen()
+        newest = max(newest, status.getModificationTime())
+        count += 1
+    return total, newest, count
