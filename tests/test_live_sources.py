@@ -63,3 +63,14 @@ def test_scan_and_fetch_land_rows_the_job_can_use(spark):
         fetched.collect(), schemas.REVISION_RESPONSES)))
     assert sorted(r.page_id for r in model.archive.collect()) == [3, 7]
     assert [(r.listed_title, r.reason) for r in model.rejects.collect()] == [("Gamma b", "decode")]
+
+
+def test_archive_site_end_to_end(spark, tmp_path):
+    from wikistow.plans.live import archive_site
+    runs = spark.createDataFrame(
+        [(1, API, "ua", True, [0], 3, CLOCK, CLOCK, False, None, None, None)], schemas.ARCHIVE_RUNS)
+    base = spark.createDataFrame([(99, 0, "Old", "x", 1, 0, "", "", 1, "", "", "2023-01-01T00:00:00Z")],
+                                 schemas.ARCHIVE)
+    result = archive_site(spark, runs, base, str(tmp_path / "landing"), str(tmp_path / "store"), _recorded(), 2)
+    assert sorted(r.page_id for r in result.archive().collect()) == [3, 7, 99]
+    assert result.rejects().count() == 1

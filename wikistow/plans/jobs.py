@@ -170,8 +170,13 @@ def archive_as_of_run(spark: SparkSession, root: str, run_id: int | None = None)
 
 
 def page_lookup(spark: SparkSession, root: str, page_id: int = 5) -> DataFrame:
-    """The archived row of one page id (zero or one row)."""
-    return _model(spark, root).archive.where(F.col("page_id") == F.lit(page_id))
+    """The archived row of one page id (zero or one row), read from the committed archive.
+
+    Committed versions are sorted by page id within each file, so the filter
+    reaches the Parquet scan and skips the row groups that cannot hold the id.
+    """
+    from wikistow.sources import layout
+    return layout.lookup_page(_model(spark, root).committed.read(), page_id)
 
 
 # -- audits ---------------------------------------------------------------------------

@@ -147,6 +147,15 @@ class ArchiveModel:
         """The archive after every run is applied to the prior archive."""
         return merge.apply_writes(self.base, self.rows)
 
+    @cached_property
+    def committed(self):
+        """A store holding the archive after all runs as its one committed version."""
+        from wikistow.session import scratch_path
+        from wikistow.sources.archive_store import ArchiveStore
+        store = ArchiveStore(self.spark, scratch_path(self.spark, "archive-store"))
+        store.commit(self.archive, tag="after-runs")
+        return store
+
     def archive_through(self, run_id: int) -> DataFrame:
         """The archive just after run ``run_id``: only it and the runs ordered before it apply."""
         last = self.tables.archive_runs.where(F.col("run_id") == F.lit(run_id)).select("started_at").first()

@@ -82,7 +82,10 @@ class ArchiveStore:
         """
         number = (max(self.versions(), default=0)) + 1
         path = self._path(number)
-        archive.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ARCHIVE.fields]).write.parquet(path)
+        # Rows are sorted by page id inside each file, so Parquet row-group
+        # statistics let a lookup by page id skip all but one row group per file.
+        (archive.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ARCHIVE.fields])
+         .sortWithinPartitions("page_id").write.parquet(path))
         if check is not None:
             check(self.read(number))
         fs.write_text(self.spark, f"{path}/{MARKER}", json.dumps({"version": number, "tag": tag}))
