@@ -54,3 +54,16 @@ def test_overlapping_runs_match_all_pairs(spark):
             if (a[1], a[0]) < (b[1], b[0]) and b[1] <= a[2]:
                 want.add((a[0], b[0]))
     assert got == want
+
+
+def test_global_running_sum_folds_many_chunks(spark, monkeypatch):
+    from wikistow.functions import scans
+    monkeypatch.setattr(scans, "_DRIVER_CHUNKS", 3)
+    rows = [(o, o % 7) for o in range(1, 200)]
+    df = spark.createDataFrame(rows, "o long, v long")
+    got = {r.o: r.s for r in scans.running_sum(df, [], "o", {"s": "v"}, chunk_bits=2).collect()}
+    total, want = 0, {}
+    for o, v in rows:
+        total += v
+        want[o] = total
+    assert got == want

@@ -54,10 +54,22 @@ def range_scan_frame(df: DataFrame, order: Sequence[str | Column], partitions: i
 
 
 def _partition_offsets(tagged: DataFrame, value: Column, combine: str) -> DataFrame:
-    """Per range partition, the ``combine`` (sum or max) of ``value`` over all earlier partitions."""
-    per_part = tagged.groupBy(_PART).agg(getattr(F, combine)(value).alias("_scan_total"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    return per_part.select(_PART, getattr(F, combine)("_scan_total").over(before).alias("_scan_before"))
+    """Per range partition, the ``combine`` (sum or max) of ``value`` over all earlier partitions.
+
+    The totals have one row per partition, a count fixed by the partitioning
+    rather than by the data, so they are combined on the driver and joined
+    back as a broadcast table.
+    """
+    totals = {r[_PART]: r["_scan_total"] for r in
+              tagged.groupBy(_PART).agg(getattr(F, combine)(value).alias("_scan_total")).collect()}
+    rows, running = [], None
+    for part in sorted(totals):
+        rows.append((part, running))
+        total = totals[part]
+        if total is not None:
+            running = total if running is None else (running + total if combine == "sum" else max(running, total))
+    dtype = "long" if combine == "sum" else tagged.select(value.alias("v")).schema["v"].dataType.simpleString()
+    return tagged.sparkSession.createDataFrame(rows, f"{_PART} int, _scan_before {dtype}")
 
 
 def global_rank(df: DataFrame, order: Sequence[str | Column], out: str = "seq",
@@ -97,11 +109,36 @@ def running_sum(df: DataFrame, group: Sequence[str], order: str, values: dict[st
     # The chunk totals come from the windowed rows themselves, so both sides of
     # the join below share one scan and one shuffle of the input.
     totals = keyed.groupBy(*group, chunk).agg(*[F.sum(v).alias(f"_total_{o}") for o, v in values.items()])
-    earlier = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy(chunk) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*group, chunk, *[
-        F.coalesce(F.sum(f"_total_{o}").over(earlier), F.lit(0)).alias(f"_before_{o}") for o in values])
-    result = keyed.join(totals, [*group, chunk])
+    if group:
+        earlier = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+        totals = totals.select(*group, chunk, *[
+            F.coalesce(F.sum(f"_total_{o}").over(earlier), F.lit(0)).alias(f"_before_{o}") for o in values])
+    else:
+        totals = _global_chunk_offsets(totals, chunk, list(values), chunk_bits)
+    result = keyed.join(F.broadcast(totals) if not group and totals.isLocal() else totals, [*group, chunk])
     for out in values:
         result = result.withColumn(out, F.col(f"_before_{out}") + F.col(f"_in_{out}"))
     return result.drop(chunk, *[f"_in_{o}" for o in values], *[f"_before_{o}" for o in values])
+
+
+_DRIVER_CHUNKS = 4096
+
+
+def _global_chunk_offsets(totals: DataFrame, chunk: str, outs: list[str], chunk_bits: int) -> DataFrame:
+    """Exclusive running sums over chunk totals without grouping.
+
+    Up to a few thousand chunks are combined on the driver (their number is
+    checked first); more chunks are folded again, one level up.
+    """
+    if totals.count() <= _DRIVER_CHUNKS:
+        rows, running = [], {o: 0 for o in outs}
+        for r in sorted(totals.collect(), key=lambda r: r[chunk]):
+            rows.append((r[chunk], *[running[o] for o in outs]))
+            for o in outs:
+                running[o] += r[f"_total_{o}"] or 0
+        schema = f"{chunk} long, " + ", ".join(f"_before_{o} long" for o in outs)
+        return totals.sparkSession.createDataFrame(rows, schema)
+    level = totals.withColumnRenamed(chunk, "_sum_upper")
+    upper = running_sum(level, [], "_sum_upper", {f"_before_{o}": f"_total_{o}" for o in outs}, chunk_bits)
+    return upper.select(F.col("_sum_upper").alias(chunk),
+                        *[(F.col(f"_before_{o}") - F.col(f"_total_{o}")).alias(f"_before_{o}") for o in outs])
