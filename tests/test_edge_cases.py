@@ -180,3 +180,11 @@ def test_stamps_ignore_session_time_zone(spark):
             assert tuple(got) == ("2024-12-30T01:02:03Z", "2024.12.30")
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_stamp_parsing_is_strict(spark):
+    rows = [("2024-12-30T01:02:03Z", True), ("2024-12-30T01:02:03+01", False), ("", False),
+            ("2024-13-30T01:02:03Z", False), ("2024-12-30T01:02:03.5Z", False), (None, False)]
+    df = spark.createDataFrame(rows, "t string, ok boolean")
+    got = [r[0] is not None for r in df.select(stamps.parse_retrieved_at(F.col("t"))).collect()]
+    assert got == [ok for _, ok in rows]

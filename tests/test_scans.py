@@ -67,3 +67,13 @@ def test_global_running_sum_folds_many_chunks(spark, monkeypatch):
         total += v
         want[o] = total
     assert got == want
+
+
+def test_skewed_join_equals_plain_join(spark):
+    from wikistow.functions.joins import skewed_join
+    big = spark.createDataFrame([(k if i % 3 else 1, i) for i, k in enumerate(range(300))], "k long, i long")
+    small = spark.createDataFrame([(k, f"v{k}") for k in range(0, 300, 2)], "k long, v string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        want = sorted(map(tuple, big.join(small, ["k"], how).collect()))
+        got = sorted(map(tuple, skewed_join(big, small, ["k"], how, hot_rows=5).collect()))
+        assert got == want, how

@@ -1,0 +1,44 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+``skewed_join`` joins a large table to a table with few rows per key (run
+settings by run id, archive rows by title).  Keys of the large side that
+carry at least ``hot_rows`` rows (at most ``max_hot`` of them, the heaviest)
+are joined against a broadcast of only their rows from the small side, so
+their rows stay spread over the large side's partitions; all other keys take
+the ordinary shuffle join.  The union of both parts is exactly the join.
+The broadcast table is bounded by ``max_hot`` keys times the small side's
+rows per key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_ROWS = 1_000_000
+MAX_HOT = 1000
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> list[tuple]:
+    """The heaviest keys of ``df`` holding at least ``hot_rows`` rows (at most ``max_hot``)."""
+    counts = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= hot_rows)
+    return [tuple(r[k] for k in keys) for r in counts.orderBy(F.desc("_rows")).limit(max_hot).collect()]
+
+
+def skewed_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
+                hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> DataFrame:
+    """``big.join(small, keys, how)`` for ``how`` in inner, left, left_semi, left_anti."""
+    keys = list(keys)
+    hot = hot_keys(big, keys, hot_rows, max_hot)
+    if not hot:
+        return big.join(small, keys, how)
+    schema = ", ".join(f"{k} {big.schema[k].dataType.simpleString()}" for k in keys)
+    marks = big.sparkSession.createDataFrame(hot, schema).withColumn("_hot", F.lit(True))
+    tagged = big.join(F.broadcast(marks), keys, "left")
+    is_hot = F.col("_hot").isNotNull()
+    hot_small = small.join(F.broadcast(marks), keys, "left_semi")
+    hot_part = tagged.where(is_hot).drop("_hot").join(F.broadcast(hot_small), keys, how)
+    cold_part = tagged.where(~is_hot).drop("_hot").join(small, keys, how)
+    return hot_part.unionByName(cold_part)

@@ -40,6 +40,13 @@ def snapshot_tag(ts: Column) -> Column:
     return F.date_format(utc_date(ts), "yyyy.MM.dd")
 
 
+STAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+
+
 def parse_retrieved_at(text: Column) -> Column:
-    """Parse an archive stamp ``yyyy-MM-ddTHH:mm:ssZ`` as a UTC instant; NULL if it does not parse."""
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+    """Parse an archive stamp ``yyyy-MM-ddTHH:mm:ssZ`` as a UTC instant; NULL if it does not parse.
+
+    Only the exact shape with a literal ``Z`` is accepted; other offsets,
+    fractions or invalid dates give NULL.
+    """
+    return F.when(text.rlike(STAMP_SHAPE), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wikistow import schemas
 from wikistow.functions import stamps
+from wikistow.functions.joins import skewed_join
 
 SLOT = list(schemas.SLOT)
 
@@ -121,7 +122,8 @@ def page_revision_history(rows: DataFrame) -> DataFrame:
 def listed_in_archive(limited: DataFrame, base: DataFrame) -> DataFrame:
     """Match kept listing entries against the prior archive by namespace and exact title."""
     archived = base.select("namespace", F.col("title").alias("listed_title"), "page_id", "rev_id")
-    matched = limited.join(archived, ["namespace", "listed_title"], "left")
+    # A title listed by every run (a sandbox page) is a hot key on the listing side.
+    matched = skewed_join(limited, archived, ["namespace", "listed_title"], "left")
     return matched.select(*SLOT, "listed_page_id", "page_id", "rev_id",
                           F.when(F.col("page_id").isNotNull(),
                                  F.col("page_id") == F.col("listed_page_id")).alias("same_id"))
@@ -131,7 +133,7 @@ def resume_stopped_runs(limited: DataFrame, settings: DataFrame, responses: Data
     """Kept entries of stopped runs that were never fetched, for a restart to fetch."""
     stopped = settings.where(F.col("finished_at").isNull()).select("run_id")
     fetched = responses.select(*SLOT).distinct()
-    return (limited.join(stopped, "run_id").join(fetched, SLOT, "left_anti")
+    return (skewed_join(limited, stopped, ["run_id"], "left_semi").join(fetched, SLOT, "left_anti")
             .select("run_id", "ns_ord", "namespace", "batch_no", "pos", "listed_page_id", "listed_title"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikistow.functions import decode, escape
+from wikistow.functions.joins import skewed_join
 from wikistow.functions.scans import running_sum
 
 SCAN = ("run_id", "ns_ord")
@@ -75,9 +76,8 @@ def continuation_cutoff(decoded: DataFrame, namespaces: DataFrame, settings: Dat
     page limit, API URL, run start, decoded entries).
     """
     run = settings.select("run_id", "page_limit", "api_url", "started_at")
-    batches = (_latest_per_batch(decoded.where(F.col("batch_no") >= 0)).drop("namespace")
-               .join(namespaces, list(SCAN))
-               .join(run, "run_id"))
+    batches = skewed_join(_latest_per_batch(decoded.where(F.col("batch_no") >= 0)).drop("namespace")
+                          .join(namespaces, list(SCAN)), run, ["run_id"])
     failed = F.col("failure").isNotNull()
     hard_stop = failed | F.col("cont").isNull() | (F.col("cont") == "")
     batches = batches.select(

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikistow import schemas
+from wikistow.functions.joins import skewed_join
 from wikistow.functions.scans import global_rank, running_max_before
 from wikistow.operators import audits, history, listing, merge, reports, revisions, settings
 from wikistow.session import spread, stage
@@ -169,7 +170,7 @@ class ArchiveModel:
     @cached_property
     def history(self) -> DataFrame:
         """Last writes per (run, page) with the state stored just before each run."""
-        ranked = self.lww.join(self.ranked_runs.select("run_id", "seq"), "run_id")
+        ranked = skewed_join(self.lww, self.ranked_runs.select("run_id", "seq"), ["run_id"])
         return history.previous_state(ranked, self.base)
 
     # -- reports -------------------------------------------------------------
