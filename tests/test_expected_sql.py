@@ -1,4 +1,4 @@
-"""Reports against their reference SQL, run by DuckDB over the same landed tables."""
+"""Reports against their expected-result SQL, run by DuckDB over the same landed tables."""
 
 import datetime as dt
 import math
@@ -8,10 +8,10 @@ import duckdb
 import pytest
 
 from wikistow.plans import jobs
-from wikistow.plans.oracle import oracle_queries
+from wikistow.plans.expected_sql import expected_sql
 from wikistow.schemas import TABLES
 
-QUERIES = sorted(oracle_queries())
+QUERIES = sorted(expected_sql())
 
 
 def _norm(v):
@@ -41,8 +41,8 @@ def duck(data_dir):
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_query_matches_reference_sql(spark, data_dir, duck, name, scale):
+def test_query_matches_expected_sql(spark, data_dir, duck, name, scale):
     folder = os.path.join(data_dir, scale)
     got = getattr(jobs, name)(spark, folder).collect()
-    want = duck(folder, oracle_queries()[name])
+    want = duck(folder, expected_sql()[name])
     assert _rows(got) == _rows(want)

@@ -6,7 +6,7 @@ match exactly (case matters).  A body is undecodable when the parser flags it
 as a corrupt record (HTML, truncated JSON, a non-object top level, an integer
 field holding a string or a fraction) or when a known text field holds a
 number, boolean, array or object; Spark would quietly turn such a value into
-text, while the archive's contract treats it as a broken response.
+text, while the archive job treats it as a broken response.
 """
 
 from pyspark.sql import Column

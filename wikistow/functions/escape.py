@@ -1,8 +1,8 @@
 """Query-string escaping of titles and cursors, as the archive job sends them.
 
-The API requests escape each value the way Go's ``url.QueryEscape`` does: the
-UTF-8 bytes of ``A-Z a-z 0-9 - _ . ~`` stay as they are, a space becomes ``+``
-and every other byte becomes ``%XX`` in upper case.  Spark's ``url_encode``
+The API requests escape each value as form-style query text: the UTF-8
+bytes of ``A-Z a-z 0-9 - _ . ~`` stay as they are, a space becomes ``+`` and
+every other byte becomes ``%XX`` in upper case.  Spark's ``url_encode``
 (Java's URLEncoder) differs in exactly two characters: it keeps ``*`` and
 escapes ``~``, so those two are fixed up after it.
 """

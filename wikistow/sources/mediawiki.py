@@ -36,7 +36,7 @@ from wikistow.functions import escape
 
 
 def query_escape(value: str) -> str:
-    """Go-style query escaping (space as ``+``, ``~`` kept), as in the request URLs."""
+    """Query-string escaping (space as ``+``, ``~`` kept), as in the request URLs."""
     return urllib.parse.quote_plus(value or "", safe="~")
 
 

@@ -26,7 +26,7 @@ from wikistow import schemas
 
 FORMAT = "wikistow_sqlite"
 
-# The reference table definition of one archive file, in column order.
+# The table definition of one archive file, in column order.
 PAGES_DDL = """CREATE TABLE IF NOT EXISTS pages (
   page_id INTEGER PRIMARY KEY,
   namespace INTEGER NOT NULL,
