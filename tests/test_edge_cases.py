@@ -1,4 +1,8 @@
-"""Edge cases of the archive rules on small hand-built landed tables."""
+"""Edge cases of the archive rules on small hand-built landed tables.
+
+Every landed response here is made up for the tests, including the
+deliberately broken bodies (HTML pages, truncated or ill-typed JSON).
+"""
 
 import datetime as dt
 
