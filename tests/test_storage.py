@@ -108,3 +108,6 @@ def test_sqlite_round_trip(spark, tmp_path, folder, shards):
         .orderBy("shard").collect()
     assert all(a.hi < b.lo for a, b in zip(ranges, ranges[1:]))
     assert _same(sqlite.read_sqlite_archive(spark, path), base)
+    split = sqlite.read_sqlite(spark, path, rows_per_partition=7)
+    assert split.rdd.getNumPartitions() > shards
+    assert _same(split.drop("shard"), base)

@@ -73,9 +73,11 @@ def _create(path: str) -> sqlite3.Connection:
 
 
 class _File(InputPartition):
-    def __init__(self, path: str, shard: int):
-        super().__init__(path)
-        self.path, self.shard = path, shard
+    """One page-id range ``[lo, hi]`` of one archive file (the whole file when unbounded)."""
+
+    def __init__(self, path: str, shard: int, lo: int | None = None, hi: int | None = None):
+        super().__init__((path, lo, hi))
+        self.path, self.shard, self.lo, self.hi = path, shard, lo, hi
 
 
 class _Reader(DataSourceReader):
@@ -85,16 +87,34 @@ class _Reader(DataSourceReader):
     def partitions(self):
         root = local_path(self.options["path"])
         files = sorted(glob.glob(os.path.join(root, "*.sqlite"))) if os.path.isdir(root) else [root]
+        per_task = int(self.options.get("rowsPerPartition", "1000000"))
         parts = []
         for i, path in enumerate(files):
             m = _SHARD.search(os.path.basename(path))
-            parts.append(_File(path, int(m.group(1)) if m else i))
+            shard = int(m.group(1)) if m else i
+            # Only the key range and row count are read here (the primary key
+            # index answers them); the rows are read by the tasks.
+            con = sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+            try:
+                rows, lo, hi = con.execute("SELECT count(*), min(page_id), max(page_id) FROM pages").fetchone()
+            finally:
+                con.close()
+            pieces = max(1, -(-rows // per_task)) if rows else 1
+            if pieces == 1 or lo is None:
+                parts.append(_File(path, shard))
+                continue
+            step = -(-(hi - lo + 1) // pieces)
+            for start in range(lo, hi + 1, step):
+                parts.append(_File(path, shard, start, min(hi, start + step - 1)))
         return parts
 
     def read(self, partition: _File):
         con = sqlite3.connect(f"file:{partition.path}?mode=ro", uri=True)
         try:
-            cur = con.execute(f"SELECT {', '.join(COLUMNS)} FROM pages ORDER BY page_id")
+            where, args = "", ()
+            if partition.lo is not None:
+                where, args = " WHERE page_id BETWEEN ? AND ?", (partition.lo, partition.hi)
+            cur = con.execute(f"SELECT {', '.join(COLUMNS)} FROM pages{where} ORDER BY page_id", args)
             while True:
                 batch = cur.fetchmany(1000)
                 if not batch:
@@ -183,10 +203,14 @@ def write_sqlite_shards(archive: DataFrame, path: str, shards: int) -> None:
     ranged.write.format(FORMAT).option("shards", str(shards)).mode("append").save(path)
 
 
-def read_sqlite(spark: SparkSession, path: str) -> DataFrame:
-    """Read every SQLite archive file under ``path``, with a ``shard`` column (file number)."""
+def read_sqlite(spark: SparkSession, path: str, rows_per_partition: int = 1_000_000) -> DataFrame:
+    """Read every SQLite archive file under ``path``, with a ``shard`` column (file number).
+
+    Each file is read by one task per page-id range of about
+    ``rows_per_partition`` rows.
+    """
     register(spark)
-    return spark.read.format(FORMAT).load(path)
+    return spark.read.format(FORMAT).option("rowsPerPartition", str(rows_per_partition)).load(path)
 
 
 def read_sqlite_archive(spark: SparkSession, path: str) -> DataFrame:
