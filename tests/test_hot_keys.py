@@ -1,0 +1,30 @@
+"""The archive job and audits with every repeated key taken down the hot-key join path."""
+
+import os
+
+import pytest
+
+from tests.brute_force import simulate
+from wikistow import schemas
+from wikistow.functions import joins
+from wikistow.operators import audits
+from wikistow.plans.model import ArchiveModel
+
+
+@pytest.fixture()
+def hot(monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 2)
+
+
+def test_archive_and_changes_with_hot_keys(spark, data_dir, hot):
+    folder = os.path.join(data_dir, "odd")
+    model, expected = ArchiveModel.at(spark, folder), simulate(folder)
+    got = {r["page_id"]: r.asDict() for r in model.archive.collect()}
+    assert got == {k: {c: v[c] for c in schemas.ARCHIVE_COLUMNS} for k, v in expected["archive"].items()}
+    changes = {(r.run_id, r.page_id): r.old_rev_id for r in audits.archive_changes(model.history).collect()}
+    want = {k: (None if expected["before"][k] is None else expected["before"][k]["rev_id"])
+            for k in expected["writes"]}
+    assert changes == want
+    listed = audits.listed_in_archive(model.limited, model.base).count()
+    joins.HOT_ROWS = 10 ** 9
+    assert listed == audits.listed_in_archive(model.limited, model.base).count()

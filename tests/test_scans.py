@@ -77,3 +77,9 @@ def test_skewed_join_equals_plain_join(spark):
         want = sorted(map(tuple, big.join(small, ["k"], how).collect()))
         got = sorted(map(tuple, skewed_join(big, small, ["k"], how, hot_rows=5).collect()))
         assert got == want, how
+
+
+def test_overlapping_runs_on_the_hot_key_path(spark, monkeypatch):
+    from wikistow.functions import joins
+    monkeypatch.setattr(joins, "HOT_ROWS", 2)
+    test_overlapping_runs_match_all_pairs(spark)

@@ -21,14 +21,17 @@ HOT_ROWS = 1_000_000
 MAX_HOT = 1000
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> list[tuple]:
+def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int | None = None,
+             max_hot: int | None = None) -> list[tuple]:
     """The heaviest keys of ``df`` holding at least ``hot_rows`` rows (at most ``max_hot``)."""
+    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
+    max_hot = MAX_HOT if max_hot is None else max_hot
     counts = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= hot_rows)
     return [tuple(r[k] for k in keys) for r in counts.orderBy(F.desc("_rows")).limit(max_hot).collect()]
 
 
 def skewed_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-                hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> DataFrame:
+                hot_rows: int | None = None, max_hot: int | None = None) -> DataFrame:
     """``big.join(small, keys, how)`` for ``how`` in inner, left, left_semi, left_anti."""
     keys = list(keys)
     hot = hot_keys(big, keys, hot_rows, max_hot)

@@ -39,7 +39,7 @@ def blanked_pages(history: DataFrame, archive: DataFrame) -> DataFrame:
     """Writes that replaced stored non-empty text with empty text."""
     blanked = history.where((F.col("text") == "") & F.coalesce(F.col("old_text_nonempty"), F.lit(False)))
     final = archive.select("page_id", (F.col("text") == "").alias("still_blank"))
-    return blanked.join(final, "page_id", "left").select(
+    return skewed_join(blanked, final, ["page_id"], "left").select(
         "run_id", "page_id", F.col("old_text_bytes").alias("old_bytes"), "still_blank")
 
 
@@ -241,6 +241,8 @@ def overlapping_runs(periods: DataFrame, levels: int) -> DataFrame:
         .select(F.col("run_id").alias("second_run_id"), F.col("started_at").alias("_b_start"), "level",
                 F.shiftrightunsigned("t0", 0).alias("_t0"))
     points = points.withColumn("k", F.expr("shiftright(_t0, level)")).drop("_t0")
-    pairs = blocks.join(points, ["level", "k"])
+    # Starts of many runs share a high-level block, so the points side can be
+    # heavy on one key while few periods have a block there.
+    pairs = skewed_join(points, blocks, ["level", "k"])
     earlier = F.struct(F.col("_a_start"), F.col("first_run_id")) < F.struct(F.col("_b_start"), F.col("second_run_id"))
     return pairs.where(earlier).select("first_run_id", "second_run_id")

@@ -170,7 +170,7 @@ def cursor_cycles(decoded: DataFrame) -> DataFrame:
     usable = _latest_per_batch(decoded.where(F.col("failure").isNull())) \
         .where(F.col("apcontinue").isNotNull()).select(*BATCH, "apcontinue")
     first = usable.groupBy(*SCAN, "apcontinue").agg(F.min("batch_no").alias("first_batch_no"))
-    return (usable.join(first, [*SCAN, "apcontinue"])
+    return (skewed_join(usable, first, [*SCAN, "apcontinue"])
             .where(F.col("batch_no") > F.col("first_batch_no"))
             .select(*BATCH, "apcontinue", "first_batch_no"))
 

@@ -183,7 +183,7 @@ class ArchiveModel:
         seqs = self.ranked_runs.select("run_id", "seq")
         listed = self.tables.listing_responses.select("response_id", "run_id", F.lit(False).alias("is_revision"))
         fetched = self.tables.revision_responses.select("response_id", "run_id", F.lit(True).alias("is_revision"))
-        landed = listed.unionByName(fetched).dropDuplicates(["response_id"]).join(seqs, "run_id", "left")
+        landed = skewed_join(listed.unionByName(fetched).dropDuplicates(["response_id"]), seqs, ["run_id"], "left")
         return running_max_before(landed, ["response_id"], "seq", "max_seq_before")
 
     def latest_fetch(self):
