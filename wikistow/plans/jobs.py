@@ -361,8 +361,13 @@ def snapshot_export(spark: SparkSession, root: str, snapshot_root: str | None =
     return snapshots.read_snapshot(spark, out_root, tag, name)
 
 
-def sqlite_export(spark: SparkSession, root: str, shards: int = 4, path: str | None = None) -> DataFrame:
-    """Write the archive as SQLite shards by page-id range and read all shards back."""
+def sqlite_export(spark: SparkSession, root: str, shards: int = 1, path: str | None = None) -> DataFrame:
+    """Write the archive as SQLite shards by page-id range and read all shards back.
+
+    With more than one shard, the range boundaries come from Spark's sampling
+    of page ids, so which shard holds a page depends on the run; one shard
+    (the default) is the single-file format.
+    """
     from wikistow.sources import sqlite
     target = path or _scratch(spark, "sqlite-shards")
     sqlite.write_sqlite_shards(_model(spark, root).archive, target, shards)
