@@ -69,7 +69,8 @@ def decode_listing(resp: dict) -> dict:
     c = v.get("continue") or {}
     if not (_typed(c, "continue", "str") and _typed(c, "apcontinue", "str")):
         return {"failure": "decode"}
-    return {"failure": None, "entries": pages, "cont": c.get("continue"), "apcontinue": c.get("apcontinue")}
+    return {"failure": None, "entries": pages, "cont": c.get("continue"), "apcontinue": c.get("apcontinue"),
+            "has_query": "query" in v}
 
 
 _REV_FIELDS = {"revid": "int", "parentid": "int", "timestamp": "str", "size": "int", "sha1": "str",

@@ -20,15 +20,15 @@ def _distinct(rows):
 
 
 def test_listing_decode(spark, folder):
-    got = {r.response_id: (r.failure, r.entries, r.cont, r.apcontinue)
+    got = {r.response_id: (r.failure, r.has_query, r.entries, r.cont, r.apcontinue)
            for r in jobs.listing_decode(spark, folder).collect()}
     want = {}
     for rid, r in _distinct(load(folder, "listing_responses")).items():
         d = decode_listing(r)
         if d["failure"]:
-            want[rid] = (d["failure"], None, None, None)
+            want[rid] = (d["failure"], None, None, None, None)
         else:
-            want[rid] = (None, len(d["entries"]), d["cont"], d["apcontinue"])
+            want[rid] = (None, d["has_query"], len(d["entries"]), d["cont"], d["apcontinue"])
     assert got == want
 
 

@@ -192,3 +192,12 @@ def test_stamp_parsing_is_strict(spark):
     df = spark.createDataFrame(rows, "t string, ok boolean")
     got = [r[0] is not None for r in df.select(stamps.parse_retrieved_at(F.col("t"))).collect()]
     assert got == [ok for _, ok in rows]
+
+
+def test_query_key_holding_null_counts_as_present(spark):
+    from wikistow.operators import listing
+    # Made-up listing bodies for the test.
+    rows = [fx.batch(1, 0, 0, 0, '{"query": null}'), fx.batch(1, 0, 0, 1, '{"continue": {"continue": ""}}')]
+    m = fx.model(spark, [fx.run()], rows, [])
+    got = {r.batch_no: r.has_query for r in listing.listing_decode(m.tables.listing_responses).collect()}
+    assert got == {0: True, 1: False}

@@ -39,12 +39,13 @@ def decode_listing_rows(responses: DataFrame) -> DataFrame:
                .when(F.col("status") != 200, F.lit("status"))
                .when(decode.undecodable(F.col("body"), parsed, decode.LISTING_TEXT_KEYS), F.lit("decode")))
     decoded = responses.select(
-        "response_id", "run_id", "ns_ord", "namespace", "batch_no", parsed.alias("_p"), failure.alias("failure"))
+        "response_id", "run_id", "ns_ord", "namespace", "batch_no", parsed.alias("_p"), failure.alias("failure"),
+        F.json_object_keys("body").alias("_keys"))
     ok = F.col("failure").isNull()
     query = F.col("_p.query")
     return (decoded.select(
         "response_id", "run_id", "ns_ord", "namespace", "batch_no", "failure",
-        F.when(ok, query.isNotNull()).alias("has_query"),
+        F.when(ok, F.coalesce(F.array_contains("_keys", "query"), F.lit(False))).alias("has_query"),
         F.when(ok, F.coalesce(F.size(query["allpages"]), F.lit(0))).cast("int").alias("entries"),
         F.when(ok, F.col("_p")["continue"]["continue"]).alias("cont"),
         F.when(ok, F.col("_p")["continue"]["apcontinue"]).alias("apcontinue"),
