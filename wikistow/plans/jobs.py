@@ -406,6 +406,27 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str | None =
                                  f"{base}/revision_responses.parquet", state, f"{state}/_checkpoint")
 
 
+def listing_scan(spark: SparkSession, root: str, transport=None) -> DataFrame:
+    """Scan every run's configured namespaces and land one row per listing response.
+
+    Without a transport the scan replays the responses landed under ``root``
+    (no network); pass ``mediawiki.HttpTransport()`` to scan the live site.
+    """
+    from wikistow.sources import mediawiki
+    m = _model(spark, root)
+    return mediawiki.scan_listing(m.namespaces, m.settings, transport or mediawiki.LandedReplay(root))
+
+
+def revision_fetch(spark: SparkSession, root: str, transport=None) -> DataFrame:
+    """Fetch the latest revision of every kept entry's title; one landed row per slot.
+
+    Without a transport the fetch replays the responses landed under ``root``.
+    """
+    from wikistow.sources import mediawiki
+    m = _model(spark, root)
+    return mediawiki.fetch_revisions(m.limited, m.settings, transport or mediawiki.LandedReplay(root))
+
+
 def overlapping_runs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of runs whose active periods overlap (first_run_id earlier in run order)."""
     m = _model(spark, root)

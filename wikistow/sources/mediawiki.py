@@ -12,8 +12,10 @@ verbatim, failures as data) in the layout of the landed tables:
 
 Requests go through a transport object: ``HttpTransport`` (timeout, bounded
 retries, a minimum interval between requests per task, the run's User-Agent)
-or any object with the same ``get`` method, such as ``ReplayTransport`` for
-offline tests.  The landed rows should be written out right away: fetching
+or any object with the same ``get(url, user_agent, context)`` method:
+``ReplayTransport`` answers from recorded responses, and ``LandedReplay``
+answers each request with the response an earlier run landed for the same
+request slot, which re-runs a scan or fetch offline.  The landed rows should be written out right away: fetching
 has side effects, and Spark may re-run a task.
 """
 
@@ -58,7 +60,7 @@ class HttpTransport:
         self.timeout, self.retries, self.min_interval = timeout, retries, min_interval
         self._last = 0.0
 
-    def get(self, url: str, user_agent: str | None):
+    def get(self, url: str, user_agent: str | None, context: tuple | None = None):
         headers = {"User-Agent": user_agent} if user_agent else {}
         error = None
         for attempt in range(self.retries + 1):
@@ -84,10 +86,46 @@ class ReplayTransport:
     def __init__(self, responses: dict[str, tuple]):
         self.responses = responses
 
-    def get(self, url: str, user_agent: str | None):
+    def get(self, url: str, user_agent: str | None, context: tuple | None = None):
         return self.responses.get(url, (None, None, f"no recorded response for {url}"))
 
 
+class LandedReplay:
+    """Answers requests from landed response tables instead of the site.
+
+    ``context`` names the request slot: ``("listing", run_id, ns_ord,
+    batch_no)`` or ``("revision", run_id, listed_title)``.  Each request reads
+    only its own landed row (a filtered Arrow scan of the table under
+    ``root``), so a task holds one response at a time; the greatest
+    response_id wins when several were landed for a slot.  ``root`` must be
+    readable from every executor.
+    """
+
+    def __init__(self, root: str):
+        self.root = root[len("file:"):] if root.startswith("file:") else root
+
+    def _lookup(self, table: str, condition):
+        import pyarrow.compute as pc
+        import pyarrow.dataset as ds
+        data = ds.dataset(f"{self.root}/{table}.parquet", format="parquet")
+        rows = data.to_table(columns=["response_id", "status", "body", "error"], filter=condition)
+        if rows.num_rows == 0:
+            return None, None, "no landed response for this request"
+        best = pc.index(rows["response_id"], pc.max(rows["response_id"])).as_py()
+        return tuple(rows[c][best].as_py() for c in ("status", "body", "error"))
+
+    def get(self, url: str, user_agent: str | None, context: tuple | None = None):
+        import pyarrow.dataset as ds
+        if context is None:
+            return None, None, "a landed replay needs the request slot"
+        if context[0] == "listing":
+            _, run_id, ns_ord, batch_no = context
+            return self._lookup("listing_responses", (ds.field("run_id") == run_id)
+                                & (ds.field("ns_ord") == ns_ord) & (ds.field("batch_no") == batch_no))
+        _, run_id, title = context
+        return self._lookup("revision_responses", (ds.field("run_id") == run_id) & (ds.field("listed_title") == title))
+
+
 def response_id(*key) -> int:
     """A stable 63-bit id for the response landed for one request slot."""
     return xxhash.xxh64_intdigest(json.dumps(key)) >> 1
@@ -123,7 +161,7 @@ def _scan_run(rows: pd.DataFrame, transport, clock):
         failed = False
         while True:
             status, body, error = transport.get(listing_request(row.api_url, row.namespace, cursor),
-                                                row.user_agent)
+                                                row.user_agent, ("listing", row.run_id, row.ns_ord, batch))
             landed.append((response_id("listing", row.run_id, row.ns_ord, batch), row.run_id, row.ns_ord,
                            row.namespace, batch, status, body, error, clock()))
             failed, entries, cursor = _listing_step(status, body, error)
@@ -181,7 +219,8 @@ def fetch_revisions(limited: DataFrame, settings: DataFrame, transport=None, tas
         for frame in batches:
             out = []
             for row in frame.itertuples(index=False):
-                status, body, error = transport.get(revision_request(row.api_url, row.listed_title), row.user_agent)
+                status, body, error = transport.get(revision_request(row.api_url, row.listed_title),
+                                                    row.user_agent, ("revision", row.run_id, row.listed_title))
                 out.append((row.run_id, row.listed_title, status, body, error, clock()))
             yield pd.DataFrame(out, columns=["run_id", "listed_title", "status", "body", "error", "fetched_at"])
 
