@@ -51,7 +51,7 @@ def run_archive_job(model: ArchiveModel, store_path: str, rejects_path: str | No
     """Apply every landed run to the prior archive and commit the result to ``store_path``."""
     store = ArchiveStore(model.spark, store_path)
     rejects_path = rejects_path or f"{store.root}/_rejects/{tag or 'job'}-{len(store.versions()) + 1:06d}"
-    model.rejects.select(*revisions.REJECT_COLUMNS).write.mode("overwrite").parquet(rejects_path)
+    model.rejects.select(*revisions.REJECT_COLUMNS).write.mode("errorifexists").parquet(rejects_path)
     version = store.commit(model.archive if archive is None else archive, tag=tag, check=check_constraints)
     return JobResult(store, version, rejects_path)
 

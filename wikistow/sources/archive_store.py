@@ -74,7 +74,8 @@ class ArchiveStore:
             return empty_archive(self.spark)
         return self.spark.read.schema(schemas.ARCHIVE).parquet(self._path(number)).select(*schemas.ARCHIVE_COLUMNS)
 
-    def commit(self, archive: DataFrame, tag: str | None = None, check=None) -> int:
+    def commit(self, archive: DataFrame, tag: str | None = None, check=None,
+               compression: str | None = None) -> int:
         """Write ``archive`` as a new version and mark it committed; returns its number.
 
         ``check``, when given, is called with the written (not yet committed)
@@ -84,8 +85,11 @@ class ArchiveStore:
         path = self._path(number)
         # Rows are sorted by page id inside each file, so Parquet row-group
         # statistics let a lookup by page id skip all but one row group per file.
-        (archive.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ARCHIVE.fields])
-         .sortWithinPartitions("page_id").write.parquet(path))
+        writer = (archive.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ARCHIVE.fields])
+                  .sortWithinPartitions("page_id").write)
+        if compression:
+            writer = writer.option("compression", compression)
+        writer.parquet(path)
         if check is not None:
             check(self.read(number))
         fs.write_text(self.spark, f"{path}/{MARKER}", json.dumps({"version": number, "tag": tag}))

@@ -5,8 +5,8 @@ micro-batches by ``foreachBatch``.  Each micro-batch:
 
 1. is skipped when an archive version tagged with its batch id is already
    committed (a replayed batch changes nothing);
-2. appends its rows to the landed staging tables (one folder per batch id,
-   rewritten whole on a replay);
+2. appends its rows to the landed staging tables (one folder per batch id
+   and attempt; a replay lands copies, which collapse by response id);
 3. recomputes the last writes of every run the batch touched, from all rows
    landed so far for those runs, and replaces those runs' rows in the writes
    table (a versioned table of ``last_write_wins`` rows of all runs);
@@ -23,6 +23,8 @@ from it and picks up rows that landed while the query was stopped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,16 +68,19 @@ class ArchiveRefresh:
         from wikistow.sources import fs
         if not fs.exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def apply_batch(self, batch: DataFrame, batch_id: int, commit: bool = True) -> None:
         """Apply one micro-batch; ``commit=False`` stops before the archive commit."""
         tag = f"batch-{batch_id}"
         if tag in self.store.tags():
             return
+        # Each attempt lands into its own folder; a replayed batch lands its rows
+        # again, and the copies collapse because they share response ids.
+        attempt = uuid.uuid4().hex[:12]
         for kind, schema in (("listing", schemas.LISTING_RESPONSES), ("revision", schemas.REVISION_RESPONSES)):
             rows = batch.where(F.col("kind") == kind).select(*schema.fieldNames())
-            rows.write.mode("overwrite").parquet(f"{self.root}/landed/{kind}/batch_id={batch_id}")
+            rows.write.parquet(f"{self.root}/landed/{kind}/batch_id={batch_id}/attempt={attempt}")
         touched = batch.select("run_id").distinct()
         listing = self._landed("listing", schemas.LISTING_RESPONSES).join(touched, "run_id", "left_semi")
         fetched = self._landed("revision", schemas.REVISION_RESPONSES).join(touched, "run_id", "left_semi")
@@ -87,8 +92,8 @@ class ArchiveRefresh:
             return
         archive = merge.apply_writes(self.static.archive_base.select(*schemas.ARCHIVE_COLUMNS), writes)
         self.store.commit(archive, tag=tag)
-        model.rejects.select(*revisions.REJECT_COLUMNS).write.mode("overwrite").parquet(
-            f"{self.root}/rejects/batch_id={batch_id}")
+        model.rejects.select(*revisions.REJECT_COLUMNS).write.parquet(
+            f"{self.root}/rejects/batch_id={batch_id}/attempt={attempt}")
 
     def archive(self) -> DataFrame:
         return self.store.read()
