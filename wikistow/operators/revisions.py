@@ -24,9 +24,13 @@ _LONGS = {"page_id", "rev_id", "parent_id", "rev_size"}
 _INTS = {"page_ns"}
 
 
+DEDUP_COLUMNS = ["response_id", "run_id", "ns_ord", "batch_no", "pos", "namespace", "listed_page_id",
+                 "listed_title", "status", "body", "error", "fetched_at"]
+
+
 def response_dedup(responses: DataFrame) -> DataFrame:
     """One row per distinct response_id; copies of a landed row are identical."""
-    return responses.dropDuplicates(["response_id"])
+    return responses.dropDuplicates(["response_id"]).select(*DEDUP_COLUMNS)
 
 
 def revision_decode(responses: DataFrame) -> DataFrame:
