@@ -62,3 +62,23 @@ def test_listed_in_archive(spark, data_dir):
             want.add((*slot, m["page_id"], m["rev_id"], m["page_id"] == e.listed_page_id))
     got = {tuple(r) for r in jobs.listed_in_archive(spark, folder).collect()}
     assert got == want
+
+
+def test_publish_writes_the_archive_as_of_each_publishing_run(spark, tmp_path):
+    from wikistow.sources import snapshots
+    day = dt.timedelta(days=1)
+    runs = [fx.run(1, started=fx.T0, finished=fx.T0 + dt.timedelta(hours=1), release=True, tag="t1", name="a"),
+            fx.run(2, started=fx.T0 + day, finished=fx.T0 + day, release=False),
+            fx.run(3, started=fx.T0 + 2 * day, finished=fx.T0 + 2 * day, release=True, tag="t3", name="a")]
+    listing = [fx.batch(r[0], 0, 0, 0, fx.listing_body([(7, "A")], cont=None)) for r in runs]
+    revs = [fx.fetch(r[0], 0, 0, 0, 0, 7, "A", fx.page_body(7, "A", revid=10 * r[0])) for r in runs]
+    m = fx.model(spark, runs, listing, revs)
+    import wikistow.plans.jobs as jobs_module
+    root = str(tmp_path / "landed")
+    for name, df in m.tables._frames.items():
+        df.write.parquet(f"{root}/{name}.parquet")
+    out = str(tmp_path / "snap")
+    got = {r.run_id: r.action for r in jobs_module.snapshot_publish(spark, root, out).collect()}
+    assert got == {1: "uploaded", 3: "uploaded"}
+    assert [r.rev_id for r in snapshots.read_snapshot(spark, out, "t1", "a").collect()] == [10]
+    assert [r.rev_id for r in snapshots.read_snapshot(spark, out, "t3", "a").collect()] == [30]

@@ -377,23 +377,31 @@ def sqlite_export(spark: SparkSession, root: str, shards: int = 1, path: str | N
 def snapshot_publish(spark: SparkSession, root: str, snapshot_root: str | None = None) -> DataFrame:
     """Decide each publishing run's snapshot and write the uploaded and replaced ones.
 
-    Snapshots are written only from a committed archive version: for each
-    publishing decision the archive as of that run is committed first, then
-    exported under the decided tag and name (replacing an existing one only
-    for ``replaced``).
+    Snapshots are written only from a committed archive version.  Walking the
+    publishing runs in run order, the archive as of each run is committed by
+    applying only the writes of the runs since the previous commit to that
+    commit, then exported under the decided tag and name (replacing an
+    existing one only for ``replaced``).
     """
+    from wikistow.operators import merge
     from wikistow.sources import snapshots
     from wikistow.sources.archive_store import ArchiveStore
     m = _model(spark, root)
     decisions = reports.snapshot_publish(m.settings, m.report, m.tables.archive_runs, m.tables.release_assets)
-    decisions = decisions.join(m.ranked_runs.select("run_id", "seq"), "run_id").orderBy("seq")
+    decisions = decisions.join(m.ranked_runs.select("run_id", "started_at", "seq"), "run_id").orderBy("seq")
     out_root = snapshot_root or _scratch(spark, "snapshots")
     store = ArchiveStore(spark, _scratch(spark, "publish-store"))
+    order = F.struct("started_at", "run_id")
+    previous, after = m.base, None
     for row in decisions.where(F.col("action").isin("uploaded", "replaced")).toLocalIterator():
-        store.commit(m.archive_through(row["run_id"]), tag=f"run-{row['run_id']}")
+        bound = F.struct(F.lit(row["started_at"]).cast("timestamp").alias("started_at"),
+                         F.lit(row["run_id"]).cast("long").alias("run_id"))
+        since = m.rows.where(order <= bound) if after is None else m.rows.where((order > after) & (order <= bound))
+        version = store.commit(merge.apply_writes(previous, since), tag=f"run-{row['run_id']}")
+        previous, after = store.read(version), bound
         snapshots.export_snapshot(store, out_root, row["release_tag"], row["asset_name"],
                                   overwrite=row["action"] == "replaced")
-    return decisions.drop("seq")
+    return decisions.drop("seq", "started_at")
 
 
 def incremental_refresh(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
