@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wikistow import schemas
 from wikistow.functions.joins import skewed_join
 from wikistow.functions.scans import global_rank, running_max_before
-from wikistow.operators import audits, history, listing, merge, reports, revisions, settings
+from wikistow.operators import history, listing, merge, reports, revisions, settings
 from wikistow.session import spread, stage
 from wikistow.sources.tables import LandedTables
 
@@ -202,5 +202,3 @@ class ArchiveModel:
             return int(last["run_id"])
         return int(best["run_id"])
 
-
-__all__ = ["ArchiveModel", "audits"]
