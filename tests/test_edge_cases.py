@@ -201,3 +201,15 @@ def test_query_key_holding_null_counts_as_present(spark):
     m = fx.model(spark, [fx.run()], rows, [])
     got = {r.batch_no: r.has_query for r in listing.listing_decode(m.tables.listing_responses).collect()}
     assert got == {0: True, 1: False}
+
+
+def test_listing_urls_carry_the_previous_cursor(spark):
+    from wikistow.operators import listing
+    rows = [fx.batch(1, 0, 0, 0, fx.listing_body([(1, "A")], cont="-||", apcontinue="A b*~é")),
+            fx.batch(1, 0, 0, 1, fx.listing_body([(2, "B")], cont=None))]
+    m = fx.model(spark, [fx.run(limit=10)], rows, [])
+    urls = {(r.kind, r.batch_no, r.pos): r.url for r in listing.request_urls(m.cutoff, m.limited).collect()}
+    base = f"{fx.API}?action=query&format=json&list=allpages&apnamespace=0&aplimit=max"
+    assert urls[("listing", 0, None)] == base
+    assert urls[("listing", 1, None)] == base + "&continue=-%7C%7C&apcontinue=A+b%2A~%C3%A9"
+    assert urls[("revision", 1, 0)].startswith(f"{fx.API}?action=query&format=json&titles=B&prop=revisions")
