@@ -55,3 +55,19 @@ def test_rows_and_rejects_partition_kept_entries(case):
     assert not rows & rejects
     assert rows | rejects == expected["kept"]
     assert rows == {slot for slot, *_ in expected["rows"]}
+
+
+def test_result_does_not_depend_on_partitioning(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    expected = simulate(folder)
+    want = {k: {c: v[c] for c in schemas.ARCHIVE_COLUMNS} for k, v in expected["archive"].items()}
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        for adaptive, parts in (("false", "3"), ("true", "17")):
+            spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            got = {r["page_id"]: r.asDict() for r in ArchiveModel.at(spark, folder).archive.collect()}
+            assert got == want, (adaptive, parts)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
