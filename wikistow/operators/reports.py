@@ -55,10 +55,12 @@ def request_counts(runs: DataFrame, listing: DataFrame, revisions: DataFrame) ->
     Every distinct landed response is one request, used by the job or not.
     """
     def per_run(df: DataFrame, requests: str) -> DataFrame:
-        distinct = df.select("response_id", "run_id", "status", "body").dropDuplicates(["response_id"])
+        # Byte lengths are taken before the dedup, so bodies never enter the shuffle.
+        distinct = df.select("response_id", "run_id", "status", F.octet_length("body").alias("_bytes")) \
+            .dropDuplicates(["response_id"])
         return distinct.groupBy("run_id").agg(
             F.count("*").alias(requests),
-            F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("long").alias(f"{requests}_bytes"),
+            F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias(f"{requests}_bytes"),
             F.count(F.when(F.col("status").isNull(), True)).alias(f"{requests}_failures"))
     lst, rev = per_run(listing, "listing_requests"), per_run(revisions, "revision_requests")
     out = runs.select("run_id").join(lst, "run_id", "left").join(rev, "run_id", "left")
