@@ -77,7 +77,7 @@ def text_measures(documents: DataFrame, text: str = "text") -> DataFrame:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_capitals": F.regexp_count(whole, F.lit(r"\p{Lu}")),
-            "n_letters": F.regexp_count(whole, F.lit(r"\p{L}")),
+            "n_letters": F.length(F.regexp_replace(whole, r"\P{L}+", "")),
             "n_plain": F.regexp_count(whole, F.lit(r"(?<![^\x20\x09-\x0D])\p{L}[\p{L}'-]*[.,;:!?]?(?![^\x20\x09-\x0D])")),
         }
         return F.struct(*[c.cast("long").alias(name) for name, c in counts.items()])

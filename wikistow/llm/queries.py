@@ -6,10 +6,13 @@ the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikistow.llm import fingerprints, near_dedup
+from wikistow.llm import fingerprints, near_dedup, quality
+from wikistow.llm.bpe import Bpe
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +27,22 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document, on shingles of four words."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"), shingle_words=4)
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's token ids, and of the text that they decode to.
+
+    ``tokenizer`` is a vocabulary file, by default ``byte_bpe_50k.json`` in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    bpe = Bpe(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = _table(spark, folder, "documents").select("doc_id", bpe.encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("ids").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Text measures and the quality verdict of every document."""
+    return quality.quality_report(_table(spark, folder, "documents"))
