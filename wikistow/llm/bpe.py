@@ -19,6 +19,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import uuid
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
@@ -26,6 +27,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -293,18 +295,19 @@ def gather(pool: np.ndarray, at: np.ndarray, length: np.ndarray) -> tuple[np.nda
     return pool[np.repeat(at - ends[:-1], length) + np.arange(ends[-1])], ends
 
 
-_codecs: dict[int, Codec] = {}
+_codecs: dict[str, Codec] = {}
 
 
-def _codec(shared) -> Codec:
-    if shared.id not in _codecs:
+def _codec(key: str, shared: Broadcast) -> Codec:
+    """This worker's codec; only the vocabulary used last is kept."""
+    if key not in _codecs:
         _codecs.clear()
-        _codecs[shared.id] = Codec(shared.value)
-    return _codecs[shared.id]
+        _codecs[key] = Codec(shared.value)
+    return _codecs[key]
 
 
 #: Texts that are encoded or decoded together, to bound a worker's memory.
-_TOGETHER = 256
+_TOGETHER = 1024
 
 
 class Bpe:
@@ -312,14 +315,15 @@ class Bpe:
 
     def __init__(self, spark: SparkSession, path: str):
         ship_package(spark)
+        self._key = uuid.uuid4().hex
         self._shared = spark.sparkContext.broadcast(read_vocabulary(path))
 
     def encode(self, text: str | Column) -> Column:
         """Token ids (array<int>) of a text column; NULL counts as the empty text."""
-        shared = self._shared
+        key, shared = self._key, self._shared
 
         def run(texts: pa.Array) -> pa.Array:
-            codec, lists = _codec(shared), []
+            codec, lists = _codec(key, shared), []
             for start in range(0, len(texts), _TOGETHER):
                 flat, bounds = codec.encode(texts.slice(start, _TOGETHER).to_pylist())
                 lists.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat)))
@@ -329,10 +333,10 @@ class Bpe:
 
     def decode(self, ids: str | Column) -> Column:
         """The text of a column of token ids; NULL gives the empty text."""
-        shared = self._shared
+        key, shared = self._key, self._shared
 
         def run(lists: pa.Array) -> pa.Array:
-            codec, texts = _codec(shared), []
+            codec, texts = _codec(key, shared), []
             for start in range(0, len(lists), _TOGETHER):
                 part = lists.slice(start, _TOGETHER)
                 if part.null_count:
