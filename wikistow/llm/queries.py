@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikistow.llm import fingerprints, near_dedup, quality
+from wikistow.llm import fingerprints, near_dedup, quality, secret_scan, url_filter
 from wikistow.llm.bpe import Bpe
 
 
@@ -46,3 +46,13 @@ def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures and the quality verdict of every document."""
     return quality.quality_report(_table(spark, folder, "documents"))
+
+
+def secret_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets found in every document."""
+    return secret_scan.secret_report(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path and verdict of every page's URL."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"))
