@@ -26,6 +26,16 @@ _BASE = 0x9E3779B97F4A7C15
 _powers = (np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64))
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes separate words."""
+    return _SPACE[data]
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (a bijection)."""
     x = x ^ (x >> np.uint64(33))

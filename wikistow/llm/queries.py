@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikistow.llm import fingerprints, near_dedup, quality, secret_scan, url_filter
+from wikistow.llm import fingerprints, near_dedup, quality, secret_scan, toxicity, url_filter
 from wikistow.llm.bpe import Bpe
 
 
@@ -56,3 +56,8 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path and verdict of every page's URL."""
     return url_filter.judge_urls(_table(spark, folder, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model trained on three quarters of the labels."""
+    return toxicity.toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
