@@ -255,3 +255,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     return (sketch.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                         percent: int = LIKENESS_PERCENT) -> DataFrame:
+    """``documents`` without the near duplicates of a document with a smaller ``doc_id``."""
+    dropped = near_duplicates(documents, shingle_words, percent).where("not kept").select("doc_id")
+    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)

@@ -133,14 +133,15 @@ def fit_rules(patterns: list[tuple[tuple[bool, ...], int]], rounds: int = 200) -
     return prior, weights
 
 
-def judge_quality(documents: DataFrame, text: str = "text") -> DataFrame:
+def judge_quality(documents: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:
     """Add ``_q`` (the measures) and ``_good``, the posterior probability that the text is good.
 
-    The measures and votes are taken in one pass over the texts, which are not
-    carried along: pass only the other columns that the caller needs.
+    The measures and votes are taken in one pass over the texts and staged,
+    with all other columns of ``documents`` and, if asked for, the text itself.
     """
     votes = rule_votes()
-    measured = text_measures(documents, text).drop(text)
+    measured = text_measures(documents, text)
+    measured = measured if keep_text else measured.drop(text)
     voted = stage(measured.withColumns({f"_vote_{name}": vote for name, vote in votes.items()}), "quality-votes")
     names = [f"_vote_{name}" for name in votes]
     patterns = [(tuple(r[n] for n in names), r["count"]) for r in voted.groupBy(*names).count().collect()]
@@ -156,6 +157,12 @@ def base_failed(q: str = "_q") -> Column:
             | (100 * F.col(f"{q}.n_repeat_words") > MAX_REPEATED_PERCENT * F.col(f"{q}.n_words")))
 
 
+def keep_good(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that pass the base rules and are more likely good than bad."""
+    judged = judge_quality(documents, keep_text=True)
+    return judged.where(~base_failed() & (F.col("_good") >= 0.5)).select(*documents.columns)
+
+
 def quality_report(documents: DataFrame) -> DataFrame:
     """Measures and verdict of every document: one row per input row, whatever its ``doc_id``."""
     judged = judge_quality(documents.select("doc_id", "text"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikistow.llm import fingerprints, near_dedup, quality, secret_scan, toxicity, url_filter
+from wikistow.llm import fingerprints, main_text, mixing, near_dedup, quality, secret_scan, toxicity, url_filter
 from wikistow.llm.bpe import Bpe
 
 
@@ -61,3 +61,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model trained on three quarters of the labels."""
     return toxicity.toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.page_texts(_table(spark, folder, "pages"))
+
+
+def mixing_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document the source mix takes in which pass."""
+    return mixing.mixing_schedule(_table(spark, folder, "documents"))
