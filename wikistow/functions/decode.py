@@ -3,28 +3,20 @@
 Bodies are parsed by ``from_json`` with an explicit schema, so only the
 fields the archive uses are materialised and unknown keys are ignored.  Keys
 match exactly (case matters).  A body is undecodable when the parser flags it
-as a corrupt record (HTML, truncated JSON, a non-object top level, an integer
-field holding a string or a fraction) or when a known text field holds a
-number, boolean, array or object; Spark would quietly turn such a value into
-text, while the archive job treats it as a broken response.
+as a corrupt record (HTML, truncated JSON, single quotes, a non-object top
+level, an integer field holding a string or a fraction) or when a text field
+holds something else than text or null.  Text fields are parsed as variants,
+which keep their JSON type, so each is checked at its own place in the body.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wikistow import schemas
 
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
-
-
-def _non_text_value(keys: str) -> str:
-    # A known key at object level ("{" or "," before it, never an escaped quote
-    # inside a string) whose value is neither a string nor null.
-    return r'[{,]\s*"(?:' + keys + r')"\s*:\s*(?!null\b)[^"\s]'
-
-
-LISTING_TEXT_KEYS = _non_text_value("title")
-REVISION_TEXT_KEYS = _non_text_value(r"title|timestamp|sha1|\*|contentmodel|contentformat")
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT, "allowSingleQuotes": "false"}
 
 
 def parse_listing(body: Column) -> Column:
@@ -38,11 +30,44 @@ def parse_revision(body: Column) -> Column:
     return F.from_json(fixed, schemas.REVISION_BODY, _OPTIONS)
 
 
-def undecodable(body: Column, parsed: Column, text_keys: str) -> Column:
-    """True when a present body could not be decoded into the schema."""
-    return (parsed.isNull()
-            | parsed.getField(schemas.CORRUPT).isNotNull()
-            | F.coalesce(body.rlike(text_keys), F.lit(False)))
+def text(field: Column) -> Column:
+    """A parsed text field as a string; NULL where it is absent or null."""
+    return F.try_variant_get(field, "$", "string")
+
+
+def length(items: Column) -> Column:
+    """The number of items of an array or map, 0 if it is NULL."""
+    return F.when(items.isNull(), 0).otherwise(F.size(items))
+
+
+def _not_text(*fields: Column) -> Column:
+    """True if a field is present with another JSON type than text or null."""
+    return reduce(lambda a, b: a | b, [
+        ~F.coalesce(F.schema_of_variant(f), F.lit("VOID")).isin("STRING", "VOID") for f in fields])
+
+
+def _any(items: Column, test) -> Column:
+    return F.coalesce(F.exists(items, test), F.lit(False))
+
+
+def _broken(body: Column, parsed: Column) -> Column:
+    return parsed.isNull() | parsed.getField(schemas.CORRUPT).isNotNull() | (F.trim(body) == "")
+
+
+def undecodable_listing(body: Column, parsed: Column) -> Column:
+    """True when a present body is not of the listing shape.  The cursor may hold any JSON value."""
+    return _broken(body, parsed) | _any(parsed["query"]["allpages"], lambda entry: _not_text(entry["title"]))
+
+
+def undecodable_revision(body: Column, parsed: Column) -> Column:
+    """True when a present body is not of the revision shape."""
+    def revision_broken(revision: Column) -> Column:
+        main = revision["slots"]["main"]
+        return _not_text(revision["timestamp"], revision["sha1"], main["*"], main["contentmodel"],
+                         main["contentformat"])
+
+    return _broken(body, parsed) | _any(F.map_values(parsed["query"]["pages"]), lambda page: (
+        _not_text(page["title"]) | _any(page["revisions"], revision_broken)))
 
 
 def transport_failed(status: Column, error: Column, body: Column | None = None) -> Column:
@@ -62,7 +87,7 @@ def chosen_page(pages: Column) -> Column:
         F.coalesce(e["value"]["pageid"], F.lit(0)).alias("order_id"),
         e["key"].alias("key"),
         e["value"].alias("page")))
-    with_revisions = F.filter(keyed, lambda p: F.coalesce(F.size(p["page"]["revisions"]), F.lit(0)) > 0)
+    with_revisions = F.filter(keyed, lambda p: length(p["page"]["revisions"]) > 0)
     ordered = F.array_sort(with_revisions, lambda a, b: _compare_pages(a, b))
     return F.get(ordered, 0)["page"]
 

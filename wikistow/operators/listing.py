@@ -37,7 +37,7 @@ def decode_listing_rows(responses: DataFrame) -> DataFrame:
     parsed = decode.parse_listing(F.col("body"))
     failure = (F.when(decode.transport_failed(F.col("status"), F.col("error")), F.lit("transport"))
                .when(F.col("status") != 200, F.lit("status"))
-               .when(decode.undecodable(F.col("body"), parsed, decode.LISTING_TEXT_KEYS), F.lit("decode")))
+               .when(decode.undecodable_listing(F.col("body"), parsed), F.lit("decode")))
     decoded = responses.select(
         "response_id", "run_id", "ns_ord", "namespace", "batch_no", parsed.alias("_p"), failure.alias("failure"),
         F.json_object_keys("body").alias("_keys"))
@@ -46,10 +46,11 @@ def decode_listing_rows(responses: DataFrame) -> DataFrame:
     return (decoded.select(
         "response_id", "run_id", "ns_ord", "namespace", "batch_no", "failure",
         F.when(ok, F.coalesce(F.array_contains("_keys", "query"), F.lit(False))).alias("has_query"),
-        F.when(ok, F.coalesce(F.size(query["allpages"]), F.lit(0))).cast("int").alias("entries"),
-        F.when(ok, F.col("_p")["continue"]["continue"]).alias("cont"),
-        F.when(ok, F.col("_p")["continue"]["apcontinue"]).alias("apcontinue"),
-        F.when(ok, query["allpages"]).alias("allpages")))
+        F.when(ok, decode.length(query["allpages"])).cast("int").alias("entries"),
+        F.when(ok, decode.text(F.col("_p")["continue"]["continue"])).alias("cont"),
+        F.when(ok, decode.text(F.col("_p")["continue"]["apcontinue"])).alias("apcontinue"),
+        F.when(ok, F.transform(query["allpages"], lambda e: F.struct(
+            e["pageid"].alias("pageid"), e["ns"].alias("ns"), decode.text(e["title"]).alias("title")))).alias("allpages")))
 
 
 def _latest_per_batch(decoded: DataFrame) -> DataFrame:

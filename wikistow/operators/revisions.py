@@ -49,7 +49,7 @@ def revision_decode(responses: DataFrame) -> DataFrame:
     """
     parsed = decode.parse_revision(F.col("body"))
     transport = decode.transport_failed(F.col("status"), F.col("error"), F.col("body"))
-    bad = decode.undecodable(F.col("body"), parsed, decode.REVISION_TEXT_KEYS)
+    bad = decode.undecodable_revision(F.col("body"), parsed)
     pages = parsed["query"]["pages"]
     page = decode.chosen_page(pages)
     revision = F.get(page["revisions"], 0)
@@ -58,15 +58,15 @@ def revision_decode(responses: DataFrame) -> DataFrame:
                .when(page.isNull(), F.lit("no_revision")).otherwise(F.lit("ok")))
     usable = outcome == "ok"
     fields = {
-        "page_id": page["pageid"], "page_ns": page["ns"], "title": page["title"], "text": main["*"],
-        "rev_id": revision["revid"], "parent_id": revision["parentid"], "rev_timestamp": revision["timestamp"],
-        "rev_sha1": revision["sha1"], "rev_size": revision["size"],
-        "content_model": main["contentmodel"], "content_format": main["contentformat"],
+        "page_id": page["pageid"], "page_ns": page["ns"], "title": decode.text(page["title"]), "text": decode.text(main["*"]),
+        "rev_id": revision["revid"], "parent_id": revision["parentid"], "rev_timestamp": decode.text(revision["timestamp"]),
+        "rev_sha1": decode.text(revision["sha1"]), "rev_size": revision["size"],
+        "content_model": decode.text(main["contentmodel"]), "content_format": decode.text(main["contentformat"]),
     }
     return responses.select(
         "response_id", *SLOT, "namespace", "listed_page_id", "listed_title", "status", "fetched_at",
         outcome.alias("outcome"),
-        F.when(~transport & ~bad, F.coalesce(F.size(pages), F.lit(0))).cast("int").alias("pages"),
+        F.when(~transport & ~bad, decode.length(pages)).cast("int").alias("pages"),
         *[F.when(usable, v).alias(k) for k, v in fields.items()],
         F.when(usable, F.size(page["revisions"])).cast("int").alias("revisions"))
 

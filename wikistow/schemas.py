@@ -7,6 +7,8 @@ whose types drift fails loudly instead of silently widening a column.
 from pyspark.sql import types as T
 
 _L, _I, _S, _B, _TS = T.LongType(), T.IntegerType(), T.StringType(), T.BooleanType(), T.TimestampType()
+# A text field of a JSON body.  Parsed as a variant, it keeps the type that the server sent.
+_TEXT = T.VariantType()
 
 
 def _struct(*fields):
@@ -65,17 +67,17 @@ CORRUPT = "_corrupt"
 
 # Body of an ``list=allpages`` response.
 LISTING_BODY = _struct(
-    ("query", _struct(("allpages", T.ArrayType(_struct(("pageid", _L), ("ns", _I), ("title", _S)))))),
-    ("continue", _struct(("continue", _S), ("apcontinue", _S))),
+    ("query", _struct(("allpages", T.ArrayType(_struct(("pageid", _L), ("ns", _I), ("title", _TEXT)))))),
+    ("continue", _struct(("continue", _TEXT), ("apcontinue", _TEXT))),
     (CORRUPT, _S),
 )
 
-MAIN_SLOT = _struct(("*", _S), ("contentmodel", _S), ("contentformat", _S))
+MAIN_SLOT = _struct(("*", _TEXT), ("contentmodel", _TEXT), ("contentformat", _TEXT))
 REVISION = _struct(
-    ("revid", _L), ("parentid", _L), ("timestamp", _S), ("size", _L), ("sha1", _S),
+    ("revid", _L), ("parentid", _L), ("timestamp", _TEXT), ("size", _L), ("sha1", _TEXT),
     ("slots", _struct(("main", MAIN_SLOT))),
 )
-PAGE = _struct(("pageid", _L), ("ns", _I), ("title", _S), ("revisions", T.ArrayType(REVISION)))
+PAGE = _struct(("pageid", _L), ("ns", _I), ("title", _TEXT), ("revisions", T.ArrayType(REVISION)))
 
 # Body of a ``prop=revisions`` response: pages keyed by page id.
 REVISION_BODY = _struct(
