@@ -12,6 +12,16 @@ API = "https://wiki.example.test/w/api.php"
 CLOCK = dt.datetime(2024, 2, 4, 4, 0, tzinfo=dt.timezone.utc)
 
 
+class Recorded:
+    """Answers requests from recorded ``url -> (status, body, error)`` responses."""
+
+    def __init__(self, responses):
+        self.responses = responses
+
+    def get(self, url, user_agent, context=None):
+        return self.responses.get(url, (None, None, f"no recorded response for {url}"))
+
+
 def _listing(entries, cont=None):
     body = {"query": {"allpages": [{"pageid": p, "ns": 0, "title": t} for p, t in entries]}}
     if cont:
@@ -37,7 +47,7 @@ def _recorded():
         mediawiki.revision_request(API, "Beta"): _page(3, "Beta", 31),
         mediawiki.revision_request(API, "Gamma b"): (503, "<html>", None),
     }
-    return mediawiki.ReplayTransport(rec)
+    return Recorded(rec)
 
 
 def test_request_escaping_matches_go():
@@ -74,22 +84,3 @@ def test_archive_site_end_to_end(spark, tmp_path):
     result = archive_site(spark, runs, base, str(tmp_path / "landing"), str(tmp_path / "store"), _recorded(), 2)
     assert sorted(r.page_id for r in result.archive().collect()) == [3, 7, 99]
     assert result.rejects().count() == 1
-
-
-def test_landed_replay_reproduces_the_job(spark, data_dir):
-    import os
-    from wikistow.plans import jobs
-    folder = os.path.join(data_dir, "sf0.001")
-    scanned = jobs.listing_scan(spark, folder)
-    landed = {(r.run_id, r.ns_ord, r.batch_no) for r in jobs.continuation_cutoff(spark, folder).collect()}
-    got = {(r.run_id, r.ns_ord, r.batch_no) for r in scanned.collect()}
-    assert landed <= got
-    fetched = jobs.revision_fetch(spark, folder)
-    model = ArchiveModel(LandedTables(spark, folder).with_tables(
-        listing_responses=spark.createDataFrame(scanned.collect(), schemas.LISTING_RESPONSES),
-        revision_responses=spark.createDataFrame(fetched.collect(), schemas.REVISION_RESPONSES)))
-    # The replayed fetch is stamped with the time of the replay, so only the
-    # retrieval stamp may differ.
-    cols = [c for c in schemas.ARCHIVE_COLUMNS if c != "retrieved_at"]
-    got, want = model.archive.select(*cols), jobs.archive_after_runs(spark, folder).select(*cols)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

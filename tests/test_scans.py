@@ -56,30 +56,12 @@ def test_overlapping_runs_match_all_pairs(spark):
     assert got == want
 
 
-def test_global_running_sum_folds_many_chunks(spark, monkeypatch):
-    from wikistow.functions import scans
-    monkeypatch.setattr(scans, "_DRIVER_CHUNKS", 3)
+def test_global_running_sum(spark):
     rows = [(o, o % 7) for o in range(1, 200)]
     df = spark.createDataFrame(rows, "o long, v long")
-    got = {r.o: r.s for r in scans.running_sum(df, [], "o", {"s": "v"}, chunk_bits=2).collect()}
+    got = {r.o: r.s for r in running_sum(df, [], "o", {"s": "v"}).collect()}
     total, want = 0, {}
     for o, v in rows:
         total += v
         want[o] = total
     assert got == want
-
-
-def test_skewed_join_equals_plain_join(spark):
-    from wikistow.functions.joins import skewed_join
-    big = spark.createDataFrame([(k if i % 3 else 1, i) for i, k in enumerate(range(300))], "k long, i long")
-    small = spark.createDataFrame([(k, f"v{k}") for k in range(0, 300, 2)], "k long, v string")
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        want = sorted(map(tuple, big.join(small, ["k"], how).collect()))
-        got = sorted(map(tuple, skewed_join(big, small, ["k"], how, hot_rows=5).collect()))
-        assert got == want, how
-
-
-def test_overlapping_runs_on_the_hot_key_path(spark, monkeypatch):
-    from wikistow.functions import joins
-    monkeypatch.setattr(joins, "HOT_ROWS", 2)
-    test_overlapping_runs_match_all_pairs(spark)

@@ -9,7 +9,7 @@ scans into bounded pieces:
   partitions before it (a table with one row per partition, so it is safe to
   broadcast).  The range-partitioned rows are checkpointed first so that the
   partition numbers stay fixed between the two passes.
-* ``running_sum`` splits an integral order into chunks of ``2**chunk_bits``
+* ``running_sum`` without groups works the same way.  With groups it splits an integral order into chunks of ``2**chunk_bits``
   consecutive values, scans each chunk, and offsets it by the sum of the
   chunks before it.  A window group never holds more than one chunk.
 """
@@ -101,6 +101,8 @@ def running_sum(df: DataFrame, group: Sequence[str], order: str, values: dict[st
     ``values`` maps each output column to the column it sums.  ``order`` must
     be unique within a group.
     """
+    if not group:
+        return _global_running_sum(df, order, values)
     chunk = "_sum_chunk"
     keyed = df.withColumn(chunk, F.shiftright(F.col(order).cast("long"), chunk_bits))
     in_chunk = Window.partitionBy(*group, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
@@ -109,36 +111,22 @@ def running_sum(df: DataFrame, group: Sequence[str], order: str, values: dict[st
     # The chunk totals come from the windowed rows themselves, so both sides of
     # the join below share one scan and one shuffle of the input.
     totals = keyed.groupBy(*group, chunk).agg(*[F.sum(v).alias(f"_total_{o}") for o, v in values.items()])
-    if group:
-        earlier = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-        totals = totals.select(*group, chunk, *[
-            F.coalesce(F.sum(f"_total_{o}").over(earlier), F.lit(0)).alias(f"_before_{o}") for o in values])
-    else:
-        totals = _global_chunk_offsets(totals, chunk, list(values), chunk_bits)
-    result = keyed.join(F.broadcast(totals) if not group and totals.isLocal() else totals, [*group, chunk])
+    earlier = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*group, chunk, *[
+        F.coalesce(F.sum(f"_total_{o}").over(earlier), F.lit(0)).alias(f"_before_{o}") for o in values])
+    result = keyed.join(totals, [*group, chunk])
     for out in values:
         result = result.withColumn(out, F.col(f"_before_{out}") + F.col(f"_in_{out}"))
     return result.drop(chunk, *[f"_in_{o}" for o in values], *[f"_before_{o}" for o in values])
 
 
-_DRIVER_CHUNKS = 4096
-
-
-def _global_chunk_offsets(totals: DataFrame, chunk: str, outs: list[str], chunk_bits: int) -> DataFrame:
-    """Exclusive running sums over chunk totals without grouping.
-
-    Up to a few thousand chunks are combined on the driver (their number is
-    checked first); more chunks are folded again, one level up.
-    """
-    if totals.count() <= _DRIVER_CHUNKS:
-        rows, running = [], {o: 0 for o in outs}
-        for r in sorted(totals.collect(), key=lambda r: r[chunk]):
-            rows.append((r[chunk], *[running[o] for o in outs]))
-            for o in outs:
-                running[o] += r[f"_total_{o}"] or 0
-        schema = f"{chunk} long, " + ", ".join(f"_before_{o} long" for o in outs)
-        return totals.sparkSession.createDataFrame(rows, schema)
-    level = totals.withColumnRenamed(chunk, "_sum_upper")
-    upper = running_sum(level, [], "_sum_upper", {f"_before_{o}": f"_total_{o}" for o in outs}, chunk_bits)
-    return upper.select(F.col("_sum_upper").alias(chunk),
-                        *[(F.col(f"_before_{o}") - F.col(f"_total_{o}")).alias(f"_before_{o}") for o in outs])
+def _global_running_sum(df: DataFrame, order: str, values: dict[str, str]) -> DataFrame:
+    """Running sums over all rows: one per range partition, plus the total of the partitions before it."""
+    result = range_scan_frame(df, [order])
+    within = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    for out, value in values.items():
+        before = _partition_offsets(result, F.col(value), "sum")
+        result = (result.join(F.broadcast(before), _PART)
+                  .withColumn(out, F.coalesce("_scan_before", F.lit(0)) + F.sum(value).over(within))
+                  .drop("_scan_before"))
+    return result.drop(_PART, _POS)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from wikistow import schemas
 from wikistow.functions import stamps
-from wikistow.functions.joins import skewed_join
 
 SLOT = list(schemas.SLOT)
 
@@ -39,7 +38,7 @@ def blanked_pages(history: DataFrame, archive: DataFrame) -> DataFrame:
     """Writes that replaced stored non-empty text with empty text."""
     blanked = history.where((F.col("text") == "") & F.coalesce(F.col("old_text_nonempty"), F.lit(False)))
     final = archive.select("page_id", (F.col("text") == "").alias("still_blank"))
-    return skewed_join(blanked, final, ["page_id"], "left").select(
+    return blanked.join(final, ["page_id"], "left").select(
         "run_id", "page_id", F.col("old_text_bytes").alias("old_bytes"), "still_blank")
 
 
@@ -123,7 +122,7 @@ def listed_in_archive(limited: DataFrame, base: DataFrame) -> DataFrame:
     """Match kept listing entries against the prior archive by namespace and exact title."""
     archived = base.select("namespace", F.col("title").alias("listed_title"), "page_id", "rev_id")
     # A title listed by every run (a sandbox page) is a hot key on the listing side.
-    matched = skewed_join(limited, archived, ["namespace", "listed_title"], "left")
+    matched = limited.join(archived, ["namespace", "listed_title"], "left")
     return matched.select(*SLOT, "listed_page_id", "page_id", "rev_id",
                           F.when(F.col("page_id").isNotNull(),
                                  F.col("page_id") == F.col("listed_page_id")).alias("same_id"))
@@ -133,7 +132,7 @@ def resume_stopped_runs(limited: DataFrame, settings: DataFrame, responses: Data
     """Kept entries of stopped runs that were never fetched, for a restart to fetch."""
     stopped = settings.where(F.col("finished_at").isNull()).select("run_id")
     fetched = responses.select(*SLOT).distinct()
-    return (skewed_join(limited, stopped, ["run_id"], "left_semi").join(fetched, SLOT, "left_anti")
+    return (limited.join(stopped, ["run_id"], "left_semi").join(fetched, SLOT, "left_anti")
             .select("run_id", "ns_ord", "namespace", "batch_no", "pos", "listed_page_id", "listed_title"))
 
 
@@ -243,6 +242,6 @@ def overlapping_runs(periods: DataFrame, levels: int) -> DataFrame:
     points = points.withColumn("k", F.expr("shiftright(_t0, level)")).drop("_t0")
     # Starts of many runs share a high-level block, so the points side can be
     # heavy on one key while few periods have a block there.
-    pairs = skewed_join(points, blocks, ["level", "k"])
+    pairs = points.join(blocks, ["level", "k"])
     earlier = F.struct(F.col("_a_start"), F.col("first_run_id")) < F.struct(F.col("_b_start"), F.col("second_run_id"))
     return pairs.where(earlier).select("first_run_id", "second_run_id")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikistow.functions import decode, escape
-from wikistow.functions.joins import skewed_join
 from wikistow.functions.scans import running_sum
 
 SCAN = ("run_id", "ns_ord")
@@ -78,8 +77,8 @@ def continuation_cutoff(decoded: DataFrame, namespaces: DataFrame, settings: Dat
     page limit, API URL, run start, decoded entries).
     """
     run = settings.select("run_id", "page_limit", "api_url", "started_at")
-    batches = skewed_join(_latest_per_batch(decoded.where(F.col("batch_no") >= 0)).drop("namespace")
-                          .join(namespaces, list(SCAN)), run, ["run_id"])
+    batches = (_latest_per_batch(decoded.where(F.col("batch_no") >= 0)).drop("namespace")
+               .join(namespaces, list(SCAN)).join(run, ["run_id"]))
     failed = F.col("failure").isNotNull()
     hard_stop = failed | F.col("cont").isNull() | (F.col("cont") == "")
     batches = batches.select(
@@ -172,7 +171,7 @@ def cursor_cycles(decoded: DataFrame) -> DataFrame:
     usable = _latest_per_batch(decoded.where(F.col("failure").isNull())) \
         .where(F.col("apcontinue").isNotNull()).select(*BATCH, "apcontinue")
     first = usable.groupBy(*SCAN, "apcontinue").agg(F.min("batch_no").alias("first_batch_no"))
-    return (skewed_join(usable, first, [*SCAN, "apcontinue"])
+    return (usable.join(first, [*SCAN, "apcontinue"])
             .where(F.col("batch_no") > F.col("first_batch_no"))
             .select(*BATCH, "apcontinue", "first_batch_no"))
 
@@ -197,3 +196,28 @@ def request_urls(cutoff: DataFrame, limited: DataFrame) -> DataFrame:
         *BATCH, "pos", F.lit("revision").alias("kind"),
         escape.revision_url(F.col("api_url"), F.col("listed_title")).alias("url"))
     return listing.unionByName(revision)
+
+
+def run_failures(namespaces: DataFrame, guard: DataFrame, cutoff: DataFrame, responses: DataFrame) -> DataFrame:
+    """One row per run that a listing failure ended.
+
+    ``ns_ord``, ``namespace`` and ``batch_no`` say where; ``reason`` and
+    ``message`` why (the transport error, or the HTTP status with the body);
+    ``undone`` lists the failed namespace and all after it, in order.
+    """
+    failed = guard.where("state = 'failed'").select("run_id", "ns_ord", "namespace")
+    batch = cutoff.where("failed").select("run_id", "ns_ord", "batch_no", "response_id")
+    answers = responses.select("response_id", "status", "body", "error").dropDuplicates(["response_id"])
+    reason = (F.when(decode.transport_failed(F.col("status"), F.col("error")), "transport")
+              .when(F.col("status") != 200, "status").otherwise("decode"))
+    message = (F.when(F.col("reason") == "transport", F.col("error"))
+               .when(F.col("reason") == "status", F.concat(F.lit("unexpected status code: "), F.col("status").cast("string"),
+                                                           F.lit(", "), F.coalesce("body", F.lit("")))))
+    # A run's namespaces are one row of its settings, so this list is as short as that array.
+    later = (namespaces.select("run_id", F.col("ns_ord").alias("_ord"), F.col("namespace").alias("_ns"))
+             .join(failed.select("run_id", "ns_ord"), "run_id").where("_ord >= ns_ord")
+             .groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("_ord", "_ns"))).alias("_later")))
+    return (failed.join(batch, ["run_id", "ns_ord"]).join(answers, "response_id").join(later, "run_id")
+            .withColumn("reason", reason).withColumn("message", message)
+            .select("run_id", "ns_ord", "namespace", "batch_no", "reason", "message",
+                    F.col("_later._ns").alias("undone")))

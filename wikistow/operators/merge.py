@@ -6,10 +6,10 @@ The archive applies writes unconditionally in write order: runs in
 columns of its page id even when its revision is older; ids never written
 keep their prior row, and no row is ever deleted.
 
-Write order is data here (Spark has no row order), and every fold is an
-aggregate with ``max_by`` over that order.  Aggregates combine on the map
-side before the shuffle, so a page fetched in a large share of all rows
-still reaches the reducer as one row per map task.
+Write order is data here (Spark has no row order), and every fold takes the
+greatest order per page.  That aggregate combines on the map side before the
+shuffle, so a page fetched in a large share of all rows still reaches the
+reducer as one row per map task.
 """
 
 from __future__ import annotations
@@ -23,13 +23,12 @@ VALUES = schemas.ARCHIVE_VALUES
 COLUMNS = schemas.ARCHIVE_COLUMNS
 
 
-def write_order(*, base: bool = False) -> Column:
-    """Sort key of a write.  Prior archive rows sort before every run's writes."""
-    if base:
-        return F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("started_at"),
-                        F.lit(None).cast("long").alias("run_id"), F.lit(None).cast("int").alias("ns_ord"),
-                        F.lit(None).cast("int").alias("batch_no"), F.lit(None).cast("int").alias("pos"))
-    return F.struct(F.lit(1).alias("src"), "started_at", "run_id", "ns_ord", "batch_no", "pos")
+SLOT = list(schemas.SLOT)
+
+
+def write_order() -> Column:
+    """Sort key of a write."""
+    return F.struct("started_at", *SLOT)
 
 
 def last_write_wins(rows: DataFrame) -> DataFrame:
@@ -44,11 +43,10 @@ def last_write_wins(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(last)).where("_rn = 1").drop("_rn")
 
 
-def _fold(frame: DataFrame, keep: list[str]) -> DataFrame:
-    # One row per page id: the values of its greatest write order.
-    packed = F.struct(*[F.col(c) for c in keep]).alias("_row")
-    winners = frame.groupBy("page_id").agg(F.max_by(packed, F.col("_order")).alias("_row"))
-    return winners.select("page_id", *[F.col("_row")[c].alias(c) for c in keep])
+def _winners(rows: DataFrame) -> DataFrame:
+    """The slot of each page's last write, from narrow columns only."""
+    last = rows.groupBy("page_id").agg(F.max(write_order()).alias("_last"))
+    return last.select("page_id", *[F.col("_last")[c].alias(c) for c in SLOT])
 
 
 def run_compaction(rows: DataFrame) -> DataFrame:
@@ -57,20 +55,18 @@ def run_compaction(rows: DataFrame) -> DataFrame:
     One row per page id written by any run, taken from the last run that
     wrote it and that run's last write; ``run_id`` names that run.
     """
-    frame = rows.select(write_order().alias("_order"), "page_id", "run_id", *VALUES)
-    folded = _fold(frame, ["run_id", *VALUES])
-    return folded.select("run_id", *COLUMNS)
+    return rows.join(_winners(rows), ["page_id", *SLOT], "left_semi").select("run_id", *COLUMNS)
 
 
 def apply_writes(base: DataFrame, rows: DataFrame) -> DataFrame:
     """The archive after applying ``rows`` (archive rows with write order columns) to ``base``.
 
-    Prior rows and writes go through one aggregate: each page id keeps the
-    values of its last write, or its prior row when nothing wrote it.
+    Each page id keeps the values of its last write, or its prior row when
+    nothing wrote it.  The last writes are found without the page texts, so
+    texts are moved once and only by plans that need them.
     """
-    prior = base.select(write_order(base=True).alias("_order"), *COLUMNS)
-    writes = rows.select(write_order().alias("_order"), *COLUMNS)
-    return _fold(prior.unionByName(writes), VALUES).select(*COLUMNS)
+    kept = base.join(rows.select("page_id").distinct(), "page_id", "left_anti")
+    return kept.select(*COLUMNS).unionByName(run_compaction(rows).select(*COLUMNS))
 
 
 def upsert(archive: DataFrame, incoming: DataFrame) -> DataFrame:

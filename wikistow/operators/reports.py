@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikistow.functions import stamps
-from wikistow.functions.joins import skewed_join
 from wikistow.functions.scans import running_sum
 
 SCAN = ["run_id", "ns_ord"]
@@ -104,7 +103,7 @@ def archive_growth(ranked_runs: DataFrame, lww: DataFrame, base: DataFrame, base
     other write is a rewrite.  The size after a run is the prior size plus the
     running total of inserts, a chunked running sum over run positions.
     """
-    writes = skewed_join(lww.select("run_id", "page_id"), ranked_runs.select("run_id", "seq"), ["run_id"])
+    writes = lww.select("run_id", "page_id").join(ranked_runs.select("run_id", "seq"), ["run_id"])
     first = writes.groupBy("page_id").agg(F.min("seq").alias("seq"))
     inserted = (first.join(base.select("page_id"), "page_id", "left_anti")
                 .groupBy("seq").agg(F.count("*").alias("inserted")))

@@ -6,7 +6,8 @@ table, and upserts the successful fetches into the prior archive by page id.
 The new archive is written as a new store version, checked for key and NOT
 NULL violations, and only then marked committed, so readers never see a
 version that breaks the archive's rules.  Runs whose listing failed keep the
-namespaces they stored before the failure; the job's summary marks them.
+namespaces they stored before the failure; the job writes them, with the
+reason, to a run-status table that its result gives to the caller.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wikistow.operators import audits, revisions
 from wikistow.plans.model import ArchiveModel
@@ -30,6 +30,7 @@ class JobResult:
     store: ArchiveStore
     version: int
     rejects_path: str
+    failures_path: str
 
     def archive(self) -> DataFrame:
         return self.store.read(self.version)
@@ -37,6 +38,10 @@ class JobResult:
     def rejects(self) -> DataFrame:
         return self.store.spark.read.parquet(self.rejects_path)
 
+    def failed_runs(self) -> DataFrame:
+        """Runs that a listing failure ended; empty if all went well."""
+        return self.store.spark.read.parquet(self.failures_path)
+
 
 def check_constraints(archive: DataFrame) -> None:
     """Raise when the archive breaks the key or NOT NULL rules."""
@@ -52,13 +57,10 @@ def run_archive_job(model: ArchiveModel, store_path: str, rejects_path: str | No
     store = ArchiveStore(model.spark, store_path)
     rejects_path = rejects_path or f"{store.root}/_rejects/{tag or 'job'}-{len(store.versions()) + 1:06d}"
     model.rejects.select(*revisions.REJECT_COLUMNS).write.mode("errorifexists").parquet(rejects_path)
+    failures_path = f"{rejects_path}-failed-runs"
+    model.failures.write.mode("errorifexists").parquet(failures_path)
     version = store.commit(model.archive if archive is None else archive, tag=tag, check=check_constraints)
-    return JobResult(store, version, rejects_path)
-
-
-def failed_runs(model: ArchiveModel) -> DataFrame:
-    """Runs marked failed because a namespace listing failed (earlier namespaces were kept)."""
-    return model.report.where(F.col("state") == "listing_failed").select("run_id", "failed_ns_ord")
+    return JobResult(store, version, rejects_path, failures_path)
 
 
 def archive_job(spark: SparkSession, root: str, store_path: str, **kw) -> JobResult:

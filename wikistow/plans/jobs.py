@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wikistow import schemas
 from wikistow.operators import audits, listing, reports, revisions, settings
-from wikistow.plans.model import ArchiveModel
+from wikistow.plans.model import ArchiveModel, run_order, run_point
 
 ARCHIVE = schemas.ARCHIVE_COLUMNS
 SLOT = list(schemas.SLOT)
@@ -170,13 +170,8 @@ def archive_as_of_run(spark: SparkSession, root: str, run_id: int | None = None)
 
 
 def page_lookup(spark: SparkSession, root: str, page_id: int = 5) -> DataFrame:
-    """The archived row of one page id (zero or one row), read from the committed archive.
-
-    Committed versions are sorted by page id within each file, so the filter
-    reaches the Parquet scan and skips the row groups that cannot hold the id.
-    """
-    from wikistow.sources import layout
-    return layout.lookup_page(_model(spark, root).committed.read(), page_id)
+    """The row that the archive after all runs holds for one page id (zero or one row); nothing is written."""
+    return _model(spark, root).page(page_id)
 
 
 # -- audits ---------------------------------------------------------------------------
@@ -361,12 +356,11 @@ def snapshot_export(spark: SparkSession, root: str, snapshot_root: str | None =
     return snapshots.read_snapshot(spark, out_root, tag, name)
 
 
-def sqlite_export(spark: SparkSession, root: str, shards: int = 1, path: str | None = None) -> DataFrame:
+def sqlite_export(spark: SparkSession, root: str, shards: int | None = None, path: str | None = None) -> DataFrame:
     """Write the archive as SQLite shards by page-id range and read all shards back.
 
-    With more than one shard, the range boundaries come from Spark's sampling
-    of page ids, so which shard holds a page depends on the run; one shard
-    (the default) is the single-file format.
+    Without ``shards`` there is one for every ``sqlite.SHARD_ROWS`` rows.
+    ``path`` must be a mount that all executors share.
     """
     from wikistow.sources import sqlite
     target = path or _scratch(spark, "sqlite-shards")
@@ -374,6 +368,11 @@ def sqlite_export(spark: SparkSession, root: str, shards: int = 1, path: str | N
     return sqlite.read_sqlite(spark, target)
 
 
+def run_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Runs that a listing failure ended: where, why, and which namespaces they left undone."""
+    return _model(spark, root).failures
+
+
 def snapshot_publish(spark: SparkSession, root: str, snapshot_root: str | None = None) -> DataFrame:
     """Decide each publishing run's snapshot and write the uploaded and replaced ones.
 
@@ -388,20 +387,19 @@ def snapshot_publish(spark: SparkSession, root: str, snapshot_root: str | None =
     from wikistow.sources.archive_store import ArchiveStore
     m = _model(spark, root)
     decisions = reports.snapshot_publish(m.settings, m.report, m.tables.archive_runs, m.tables.release_assets)
-    decisions = decisions.join(m.ranked_runs.select("run_id", "started_at", "seq"), "run_id").orderBy("seq")
+    decisions = decisions.join(m.ranked_runs.select("run_id", F.unix_micros("started_at").alias("at"), "seq"), "run_id").orderBy("seq")
     out_root = snapshot_root or _scratch(spark, "snapshots")
     store = ArchiveStore(spark, _scratch(spark, "publish-store"))
-    order = F.struct("started_at", "run_id")
+    order = run_order()
     previous, after = m.base, None
     for row in decisions.where(F.col("action").isin("uploaded", "replaced")).toLocalIterator():
-        bound = F.struct(F.lit(row["started_at"]).cast("timestamp").alias("started_at"),
-                         F.lit(row["run_id"]).cast("long").alias("run_id"))
+        bound = run_point(row["at"], row["run_id"])
         since = m.rows.where(order <= bound) if after is None else m.rows.where((order > after) & (order <= bound))
         version = store.commit(merge.apply_writes(previous, since), tag=f"run-{row['run_id']}")
         previous, after = store.read(version), bound
         snapshots.export_snapshot(store, out_root, row["release_tag"], row["asset_name"],
                                   overwrite=row["action"] == "replaced")
-    return decisions.drop("seq", "started_at")
+    return decisions.drop("seq", "at")
 
 
 def incremental_refresh(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
@@ -414,25 +412,24 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str | None =
                                  f"{base}/revision_responses.parquet", state, f"{state}/_checkpoint")
 
 
-def listing_scan(spark: SparkSession, root: str, transport=None) -> DataFrame:
+def listing_scan(spark: SparkSession, root: str, transport) -> DataFrame:
     """Scan every run's configured namespaces and land one row per listing response.
 
-    Without a transport the scan replays the responses landed under ``root``
-    (no network); pass ``mediawiki.HttpTransport()`` to scan the live site.
+    ``transport`` makes the requests, for example ``mediawiki.HttpTransport()``.
     """
     from wikistow.sources import mediawiki
     m = _model(spark, root)
-    return mediawiki.scan_listing(m.namespaces, m.settings, transport or mediawiki.LandedReplay(root))
+    return mediawiki.scan_listing(m.namespaces, m.settings, transport)
 
 
-def revision_fetch(spark: SparkSession, root: str, transport=None) -> DataFrame:
+def revision_fetch(spark: SparkSession, root: str, transport) -> DataFrame:
     """Fetch the latest revision of every kept entry's title; one landed row per slot.
 
-    Without a transport the fetch replays the responses landed under ``root``.
+    ``transport`` makes the requests, for example ``mediawiki.HttpTransport()``.
     """
     from wikistow.sources import mediawiki
     m = _model(spark, root)
-    return mediawiki.fetch_revisions(m.limited, m.settings, transport or mediawiki.LandedReplay(root))
+    return mediawiki.fetch_revisions(m.limited, m.settings, transport)
 
 
 def overlapping_runs(spark: SparkSession, root: str) -> DataFrame:

@@ -21,16 +21,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikistow import schemas
-from wikistow.functions.joins import skewed_join
 from wikistow.functions.scans import global_rank, running_max_before
 from wikistow.operators import history, listing, merge, reports, revisions, settings
-from wikistow.session import spread, stage
+from wikistow.session import stage
 from wikistow.sources.tables import LandedTables
 
 
 _SHARED: dict = {}
 
 
+def run_order():
+    """The order of runs.  Times count as microseconds, which no time zone changes."""
+    return F.struct(F.unix_micros("started_at").alias("at"), F.col("run_id").alias("run_id"))
+
+
+def run_point(micros: int, run_id: int):
+    """One run's place in that order."""
+    return F.struct(F.lit(micros).cast("long").alias("at"), F.lit(run_id).cast("long").alias("run_id"))
+
+
 class ArchiveModel:
     """Lazy steps of the archive job over one set of landed tables."""
 
@@ -93,6 +102,11 @@ class ArchiveModel:
     def guard(self) -> DataFrame:
         return listing.listing_guard(self.namespaces, self.cutoff)
 
+    @cached_property
+    def failures(self) -> DataFrame:
+        """Runs that a listing failure ended."""
+        return listing.run_failures(self.namespaces, self.guard, self.cutoff, self.tables.listing_responses)
+
     @cached_property
     def union(self) -> DataFrame:
         return listing.listing_union(self.cutoff, self.guard)
@@ -106,7 +120,7 @@ class ArchiveModel:
     @cached_property
     def decoded(self) -> DataFrame:
         """Every landed revision response decoded, copies included."""
-        return revisions.revision_decode(spread(self.tables.revision_responses))
+        return revisions.revision_decode(self.tables.revision_responses)
 
     @cached_property
     def revisions(self) -> DataFrame:
@@ -159,18 +173,21 @@ class ArchiveModel:
 
     def archive_through(self, run_id: int) -> DataFrame:
         """The archive just after run ``run_id``: only it and the runs ordered before it apply."""
-        last = self.tables.archive_runs.where(F.col("run_id") == F.lit(run_id)).select("started_at").first()
+        last = self.tables.archive_runs.where(F.col("run_id") == F.lit(run_id)).select(
+            F.unix_micros("started_at").alias("at")).first()
         if last is None:
             raise ValueError(f"run {run_id} is not in archive_runs")
-        order = F.struct("started_at", "run_id")
-        bound = F.struct(F.lit(last["started_at"]).cast("timestamp").alias("started_at"),
-                         F.lit(run_id).cast("long").alias("run_id"))
-        return merge.apply_writes(self.base, self.rows.where(order <= bound))
+        return merge.apply_writes(self.base, self.rows.where(run_order() <= run_point(last["at"], run_id)))
+
+    def page(self, page_id: int) -> DataFrame:
+        """The archive's row of one page id, from that page's rows alone."""
+        own = F.col("page_id") == F.lit(page_id)
+        return merge.apply_writes(self.base.where(own), self.rows.where(own))
 
     @cached_property
     def history(self) -> DataFrame:
         """Last writes per (run, page) with the state stored just before each run."""
-        ranked = skewed_join(self.lww, self.ranked_runs.select("run_id", "seq"), ["run_id"])
+        ranked = self.lww.join(self.ranked_runs.select("run_id", "seq"), ["run_id"])
         return history.previous_state(ranked, self.base)
 
     # -- reports -------------------------------------------------------------
@@ -183,7 +200,7 @@ class ArchiveModel:
         seqs = self.ranked_runs.select("run_id", "seq")
         listed = self.tables.listing_responses.select("response_id", "run_id", F.lit(False).alias("is_revision"))
         fetched = self.tables.revision_responses.select("response_id", "run_id", F.lit(True).alias("is_revision"))
-        landed = skewed_join(listed.unionByName(fetched).dropDuplicates(["response_id"]), seqs, ["run_id"], "left")
+        landed = listed.unionByName(fetched).dropDuplicates(["response_id"]).join(seqs, ["run_id"], "left")
         return running_max_before(landed, ["response_id"], "seq", "max_seq_before")
 
     def latest_fetch(self):

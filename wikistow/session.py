@@ -27,8 +27,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and the
-    job keeps its intermediate tables there.  Only when the session has none
-    (a local session) is a fresh local folder created and set.
+    job keeps its intermediate tables there.  Only a local session without one
+    gets a fresh local folder; on a cluster each machine would write to its own
+    disk, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -38,6 +39,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="wikistow-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
@@ -88,17 +91,3 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
-
-    A landed table written as a single row group reads as one or two
-    partitions, which would leave most cores idle during decoding.  Large
-    tables already read as many partitions and pass through unchanged, so the
-    extra shuffle only ever happens on small inputs.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

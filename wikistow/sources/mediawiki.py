@@ -12,11 +12,9 @@ verbatim, failures as data) in the layout of the landed tables:
 
 Requests go through a transport object: ``HttpTransport`` (timeout, bounded
 retries, a minimum interval between requests per task, the run's User-Agent)
-or any object with the same ``get(url, user_agent, context)`` method:
-``ReplayTransport`` answers from recorded responses, and ``LandedReplay``
-answers each request with the response an earlier run landed for the same
-request slot, which re-runs a scan or fetch offline.  The landed rows should be written out right away: fetching
-has side effects, and Spark may re-run a task.
+or any object with the same ``get(url, user_agent, context)`` method.  The
+landed rows should be written out right away: fetching has side effects, and
+Spark may re-run a task.
 """
 
 from __future__ import annotations
@@ -80,86 +78,6 @@ class HttpTransport:
         return None, None, error
 
 
-class ReplayTransport:
-    """Answers requests from recorded ``url -> (status, body, error)`` responses."""
-
-    def __init__(self, responses: dict[str, tuple]):
-        self.responses = responses
-
-    def get(self, url: str, user_agent: str | None, context: tuple | None = None):
-        return self.responses.get(url, (None, None, f"no recorded response for {url}"))
-
-
-class LandedReplay:
-    """Answers requests from landed response tables instead of the site.
-
-    ``context`` names the request slot: ``("listing", run_id, ns_ord,
-    batch_no)`` or ``("revision", run_id, listed_title)``.  A request reads
-    only its own landed row (a filtered Arrow scan of the table under
-    ``root``); ``prefetch`` loads the answers to a chunk of revision requests
-    in one read.  The greatest response_id wins when several were landed for
-    a slot.  ``root`` must be
-    readable from every executor.
-    """
-
-    def __init__(self, root: str):
-        self.root = root[len("file:"):] if root.startswith("file:") else root
-        self._open = {}
-
-    def __getstate__(self):
-        return {"root": self.root}
-
-    def __setstate__(self, state):
-        self.root, self._open = state["root"], {}
-
-    def _lookup(self, table: str, condition):
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-        if table not in self._open:
-            self._open[table] = ds.dataset(f"{self.root}/{table}.parquet", format="parquet")
-        rows = self._open[table].to_table(columns=["response_id", "status", "body", "error"], filter=condition)
-        if rows.num_rows == 0:
-            return None, None, "no landed response for this request"
-        best = pc.index(rows["response_id"], pc.max(rows["response_id"])).as_py()
-        return tuple(rows[c][best].as_py() for c in ("status", "body", "error"))
-
-    def prefetch(self, contexts: list[tuple]) -> None:
-        """Load the answers to a chunk of revision requests with one filtered read."""
-        import pyarrow.dataset as ds
-        wanted = [c for c in contexts if c[0] == "revision"]
-        self._ready = {}
-        if not wanted:
-            return
-        if "revision_responses" not in self._open:
-            self._open["revision_responses"] = ds.dataset(f"{self.root}/revision_responses.parquet", format="parquet")
-        runs = sorted({c[1] for c in wanted})
-        titles = sorted({c[2] for c in wanted})
-        rows = self._open["revision_responses"].to_table(
-            columns=["response_id", "run_id", "listed_title", "status", "body", "error"],
-            filter=ds.field("run_id").isin(runs) & ds.field("listed_title").isin(titles)).to_pylist()
-        best = {}
-        for r in rows:
-            key = ("revision", r["run_id"], r["listed_title"])
-            if key in best and best[key]["response_id"] >= r["response_id"]:
-                continue
-            best[key] = r
-        self._ready = {k: (r["status"], r["body"], r["error"]) for k, r in best.items()}
-
-    def get(self, url: str, user_agent: str | None, context: tuple | None = None):
-        import pyarrow.dataset as ds
-        if context is None:
-            return None, None, "a landed replay needs the request slot"
-        ready = getattr(self, "_ready", {})
-        if context in ready:
-            return ready[context]
-        if context[0] == "listing":
-            _, run_id, ns_ord, batch_no = context
-            return self._lookup("listing_responses", (ds.field("run_id") == run_id)
-                                & (ds.field("ns_ord") == ns_ord) & (ds.field("batch_no") == batch_no))
-        _, run_id, title = context
-        return self._lookup("revision_responses", (ds.field("run_id") == run_id) & (ds.field("listed_title") == title))
-
-
 def response_id(*key) -> int:
     """A stable 63-bit id for the response landed for one request slot."""
     return xxhash.xxh64_intdigest(json.dumps(key)) >> 1

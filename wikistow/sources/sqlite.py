@@ -23,6 +23,8 @@ from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWrit
                                     WriterCommitMessage)
 
 from wikistow import schemas
+from wikistow.functions.scans import global_rank
+from wikistow.session import stage
 
 FORMAT = "wikistow_sqlite"
 
@@ -194,12 +196,29 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(SqliteArchiveSource)
 
 
-def write_sqlite_shards(archive: DataFrame, path: str, shards: int) -> None:
-    """Write the archive as ``shards`` SQLite files, each holding one page-id range."""
+#: Rows per SQLite file if the number of shards is not given.
+SHARD_ROWS = 250_000
+
+
+def write_sqlite_shards(archive: DataFrame, path: str, shards: int | None = None) -> None:
+    """Write the archive as SQLite files, each holding one page-id range of equal size.
+
+    The ranges follow from the ranks of the page ids alone, so a repeated
+    export puts each page into the same file.
+    """
+    if shards is None:
+        shards = max(1, -(-archive.count() // SHARD_ROWS))
     if shards < 1:
         raise ValueError("shards must be at least 1")
     register(archive.sparkSession)
-    ranged = archive.select(*COLUMNS).repartitionByRange(shards, "page_id")
+    staged = stage(archive.select(*COLUMNS), "sqlite-rows")
+    if shards > 1:
+        step = -(-staged.count() // shards)
+        place = global_rank(staged.select("page_id"), ["page_id"], "_rank").select(
+            "page_id", F.floor((F.col("_rank") - 1) / step).cast("int").alias("_shard"))
+        ranged = staged.join(place, "page_id").repartitionById(shards, "_shard").select(*COLUMNS)
+    else:
+        ranged = staged.coalesce(1)
     ranged.write.format(FORMAT).option("shards", str(shards)).mode("append").save(path)
 
 

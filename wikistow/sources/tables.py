@@ -26,6 +26,7 @@ class LandedTables:
     def __init__(self, spark: SparkSession, root: str | None = None, **frames: DataFrame):
         self.spark = spark
         self.root = root
+        self._supplied = dict(frames)
         self._frames = dict(frames)
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -39,6 +40,8 @@ class LandedTables:
 
     def with_tables(self, **frames: DataFrame) -> "LandedTables":
         """A copy with some tables replaced."""
-        merged = dict(self._frames)
-        merged.update(frames)
-        return LandedTables(self.spark, self.root, **merged)
+        return LandedTables(self.spark, self.root, **{**self._supplied, **frames})
+
+    def refreshed(self) -> "LandedTables":
+        """A copy that sees files landed since the tables were first read."""
+        return self.with_tables()

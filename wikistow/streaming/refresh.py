@@ -11,8 +11,8 @@ micro-batches by ``foreachBatch``.  Each micro-batch:
    landed so far for those runs, and replaces those runs' rows in the writes
    table (a versioned table of ``last_write_wins`` rows of all runs);
 4. folds the writes table onto the prior archive in run order and commits the
-   result as a new archive version tagged with the batch id, then writes the
-   rejects of the touched runs.
+   result as a new archive version tagged with the batch id.  The rejects of
+   the touched runs are written before that, so a crash can't lose them.
 
 Because every fold orders writes by ``(started_at, run_id)`` and slot, a late
 row of an earlier run never overrides a later run, and the archive after the
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from wikistow import schemas
 from wikistow.operators import merge, revisions
 from wikistow.plans.model import ArchiveModel
+from wikistow.session import stage
 from wikistow.sources.archive_store import ArchiveStore
 from wikistow.sources.tables import LandedTables
 
@@ -70,6 +71,20 @@ class ArchiveRefresh:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
+    def _due(self, batch: DataFrame) -> DataFrame:
+        """Registered runs with rows in this batch, or with landed rows that no batch has applied.
+
+        Responses can land before their run is registered.  Such a run is applied
+        by the first batch after its registration.
+        """
+        from wikistow.sources import fs
+        landed = self._landed("listing", schemas.LISTING_RESPONSES).select("run_id").distinct()
+        applied = f"{self.root}/applied"
+        if fs.exists(self.spark, applied):
+            landed = landed.join(self.spark.read.parquet(applied).select("run_id"), "run_id", "left_anti")
+        runs = self.static.refreshed().archive_runs.select("run_id")
+        return batch.select("run_id").unionByName(landed).distinct().join(runs, "run_id", "left_semi")
+
     def apply_batch(self, batch: DataFrame, batch_id: int, commit: bool = True) -> None:
         """Apply one micro-batch; ``commit=False`` stops before the archive commit."""
         tag = f"batch-{batch_id}"
@@ -81,19 +96,21 @@ class ArchiveRefresh:
         for kind, schema in (("listing", schemas.LISTING_RESPONSES), ("revision", schemas.REVISION_RESPONSES)):
             rows = batch.where(F.col("kind") == kind).select(*schema.fieldNames())
             rows.write.parquet(f"{self.root}/landed/{kind}/batch_id={batch_id}/attempt={attempt}")
-        touched = batch.select("run_id").distinct()
+        touched = stage(self._due(batch), "refresh-runs")
         listing = self._landed("listing", schemas.LISTING_RESPONSES).join(touched, "run_id", "left_semi")
         fetched = self._landed("revision", schemas.REVISION_RESPONSES).join(touched, "run_id", "left_semi")
-        model = ArchiveModel(self.static.with_tables(listing_responses=listing, revision_responses=fetched))
+        model = ArchiveModel(self.static.refreshed().with_tables(listing_responses=listing, revision_responses=fetched))
         fresh = model.lww.select(*WRITE_COLUMNS)
+        # Rejects go first: a crash before the commit repeats the batch, one after it would lose them.
+        model.rejects.select(*revisions.REJECT_COLUMNS).write.parquet(
+            f"{self.root}/rejects/batch_id={batch_id}/attempt={attempt}")
         kept = self.writes.read(WRITE_COLUMNS).join(touched, "run_id", "left_anti")
         writes = self.writes.commit(kept.unionByName(fresh))
         if not commit:
             return
         archive = merge.apply_writes(self.static.archive_base.select(*schemas.ARCHIVE_COLUMNS), writes)
+        touched.write.parquet(f"{self.root}/applied/batch_id={batch_id}/attempt={attempt}")
         self.store.commit(archive, tag=tag)
-        model.rejects.select(*revisions.REJECT_COLUMNS).write.parquet(
-            f"{self.root}/rejects/batch_id={batch_id}/attempt={attempt}")
 
     def archive(self) -> DataFrame:
         return self.store.read()
