@@ -129,7 +129,7 @@ def with_next(df: DataFrame, key: str, columns: dict[str, str], buckets: int | N
     """
     buckets = buckets or 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = df.approxQuantile(key, [i / buckets for i in range(1, buckets)], 1 / (4 * buckets)) if buckets > 1 else []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
 
     def dealt(frame: DataFrame) -> DataFrame:
         cut = Bucketizer(splits=splits, inputCol="_key", outputCol="_range", handleInvalid="keep")

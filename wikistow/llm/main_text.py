@@ -35,7 +35,7 @@ _MARKS = frozenset("""ad ads adslot advert advertisement advertising adverts ban
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets""".split())
 _SEPARATOR = re.compile(r"[^a-z0-9]+")
 #: Weight of a word or tag that no labelled page shows, and the doubt about the counts.
-WORD, LINK_WORD, TAG = 1.0, -1.0, -0.5
+WORD, LINK_WORD, TAG = 1.0, -1.0, -0.25
 PRIOR = 20
 
 
@@ -67,11 +67,10 @@ class _Blocks(HTMLParser):
         if tag == "body":
             self.open = []
         left_out, content = self.open[-1][1:] if self.open else (False, False)
-        if not left_out:
-            self.tags[tag] += 1
         if tag == "br":
             self.text.append(" ")
         if tag in _VOID:
+            self.tags[tag] += not left_out
             return
         marks = {m for name, value in attrs if name in ("class", "id", "role") and value
                  for m in _SEPARATOR.split(value.lower())}
@@ -79,6 +78,7 @@ class _Blocks(HTMLParser):
         # A header inside an article holds its title.
         left_out = (left_out or tag in _LEFT_OUT or hidden or (tag == "header" and not content)
                     or (tag not in ("html", "body", *_CONTENT) and not marks.isdisjoint(_MARKS)))
+        self.tags[tag] += not left_out
         self.open.append((tag, left_out, not left_out and (content or tag in _CONTENT or "main" in marks)))
 
     def handle_endtag(self, tag: str) -> None:
