@@ -57,20 +57,26 @@ class ArchiveModel:
         """The session's model over ``root``, reused while the landed files stay the same.
 
         Reports built from one model share its staged tables (kept batches,
-        kept entries, fetched slots) instead of recomputing them.  The model is
-        keyed by the size and modification time of every landed file, so a new
-        landing gets a new model.
+        kept entries, fetched slots) instead of recomputing them.  A change in
+        the size or modification time of any landed file gives a new model in
+        place of the old one.
         """
         from wikistow import schemas as _schemas
         from wikistow.sources import fs
         base = root.rstrip("/")
-        key = (spark.sparkContext.applicationId, base,
-               tuple(fs.fingerprint(spark, f"{base}/{name}.parquet") for name in _schemas.TABLES))
-        model = _SHARED.get(key)
-        if model is None:
-            model = _SHARED[key] = cls.at(spark, root)
+        key = (spark.sparkContext.applicationId, base)
+        files = tuple(fs.fingerprint(spark, f"{base}/{name}.parquet") for name in _schemas.TABLES)
+        known, model = _SHARED.get(key, (None, None))
+        if known != files:
+            model = cls.at(spark, root)
+            _SHARED[key] = files, model
         return model
 
+    @staticmethod
+    def forget_shared() -> None:
+        """Let the next report stage its tables anew."""
+        _SHARED.clear()
+
     # -- settings ---------------------------------------------------------
     @cached_property
     def settings(self) -> DataFrame:
