@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikistow import schemas
-from wikistow.operators import audits, listing, reports, revisions, settings
+from wikistow.operators import audits, links, listing, reports, revisions, settings
 from wikistow.plans.model import ArchiveModel, run_order, run_point
 
 ARCHIVE = schemas.ARCHIVE_COLUMNS
@@ -373,6 +373,19 @@ def run_failures(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).failures
 
 
+def page_links(spark: SparkSession, root: str) -> DataFrame:
+    """The link graph of the archive after all runs."""
+    return links.page_links(_model(spark, root).archive)
+
+
+def archive_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Listed pages that the archive after all runs lacks, with the number of pages linking to them."""
+    m = _model(spark, root)
+    landed = m.tables.listing_responses.select("response_id", "received_at").dropDuplicates(["response_id"])
+    return links.archive_backlog(m.listing_decoded.join(landed, "response_id"), m.tables.revision_responses,
+                                 m.archive, links.page_links(m.archive))
+
+
 def snapshot_publish(spark: SparkSession, root: str, snapshot_root: str | None = None) -> DataFrame:
     """Decide each publishing run's snapshot and write the uploaded and replaced ones.
 
