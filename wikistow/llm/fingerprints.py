@@ -118,17 +118,19 @@ def likeness(a: str, b: str):
     return F.arrow_udf(_likeness, T.DoubleType())(a, b)
 
 
-def with_next(df: DataFrame, key: str, columns: dict[str, str], buckets: int | None = None) -> DataFrame:
+def with_next(df: DataFrame, key: str, columns: dict[str, str], buckets: int | None = None,
+              keys: DataFrame | None = None) -> DataFrame:
     """Add the values of the following row in descending ``key`` order; the last row is followed by the first.
 
     ``columns`` maps each new column to the column it takes from the following
     row.  Rows are dealt into key ranges of equal size.  The first row of each
     range is also copied to the range before it, so every range can be scanned
     on its own.  Rows with equal keys follow one another in the order of the
-    taken columns.
+    taken columns.  ``keys`` may give the same keys from a cheaper plan than ``df``.
     """
+    keys = df.select(key) if keys is None else keys
     buckets = buckets or 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = df.approxQuantile(key, [i / buckets for i in range(1, buckets)], 1 / (4 * buckets)) if buckets > 1 else []
+    cuts = keys.approxQuantile(key, [i / buckets for i in range(1, buckets)], 1 / (4 * buckets)) if buckets > 1 else []
     splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
 
     def dealt(frame: DataFrame) -> DataFrame:
@@ -137,7 +139,7 @@ def with_next(df: DataFrame, key: str, columns: dict[str, str], buckets: int | N
                 .withColumn("_range", F.col("_range").cast("int")).drop("_key"))
 
     heads = sorted(((r["_range"], r["_head"]) for r in
-                    dealt(df.select(key)).groupBy("_range").agg(F.max(key).alias("_head")).collect()), reverse=True)
+                    dealt(keys).groupBy("_range").agg(F.max(key).alias("_head")).collect()), reverse=True)
     guests = [(head, heads[i - 1][0], i == 0) for i, (_, head) in enumerate(heads)]
     kind = df.schema[key].dataType.simpleString()
     table = df.sparkSession.createDataFrame(guests, f"_head {kind}, _to int, _wraps boolean")
@@ -160,7 +162,8 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
     next document (descending ``doc_id``, the first after the last).
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(add_fingerprints(texts, {"fp": "text"}), "doc_id", {"next_text": "text", "next_fp": "fp"})
+    pairs = with_next(add_fingerprints(texts, {"fp": "text"}), "doc_id", {"next_text": "text", "next_fp": "fp"},
+                      keys=documents.select("doc_id"))
     cut = F.floor(F.col("n_chars") / 3).cast("int")
     edited = (pairs.withColumn("n_chars", F.char_length("text").cast("long"))
               .select("doc_id", "n_chars", "fp", "next_fp",
