@@ -12,6 +12,9 @@ PAGES = [
     (f"<body><div class='site-header'><a>One</a> <a>Two</a></div><div id=content><p>{WORDS}</p><p>{WORDS}</p></div>"
      f"<div class='comments'><p>{WORDS}</p></div><script>var t='</p>'</script>", f"{WORDS}\n{WORDS}"),
     ("<main><form>Your name</form><aside>Side</aside><p>Short.</p><div class='ad'>Buy</div></main>", "Short."),
+    (f"<div class='banner'><article class='post'><p>{WORDS}</p></article><article class='comment'><p>No!</p></article>"
+     f"</div>", WORDS),
+    (f"<div class='page has-sidebar'><p>{WORDS}</p><div class='left sidebar'><p>{WORDS}</p></div></div>", WORDS),
     ("<p>" + "long " * 20000, ("long " * 20000).strip()),
     ("", ""), (None, ""), ("<nav>Menu</nav>", ""),
 ]

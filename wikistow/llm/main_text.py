@@ -33,6 +33,7 @@ _MARKS = frozenset("""ad ads adslot advert advertisement advertising adverts ban
     commentlist comments complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu menubar
     nav navbar navigation newsletter notice notices pager pagination popup promo promotion related respond search
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets""".split())
+_ABOUT = frozenset(("has", "no", "with", "without"))
 _SEPARATOR = re.compile(r"[^a-z0-9]+")
 #: Weight of a word or tag that no labelled page shows, and the doubt about the counts.
 WORD, LINK_WORD, TAG = 1.0, -1.0, -0.25
@@ -46,6 +47,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, Counter, Counter, bool]] = []
         self.open: list[tuple[str, bool, bool]] = []
+        self.found = False
         self._new()
 
     def _new(self) -> None:
@@ -72,12 +74,20 @@ class _Blocks(HTMLParser):
         if tag in _VOID:
             self.tags[tag] += not left_out
             return
-        marks = {m for name, value in attrs if name in ("class", "id", "role") and value
-                 for m in _SEPARATOR.split(value.lower())}
+        marks: set[str] = set()
+        for name, value in attrs:
+            if name in ("class", "id", "role"):
+                for label in (value or "").lower().split():
+                    parts = _SEPARATOR.split(label)
+                    # "has-sidebar" tells about the page, not about this element.
+                    marks.update(parts if _ABOUT.isdisjoint(parts) else ())
         hidden = any(name == "hidden" for name, _ in attrs)
+        if tag in _CONTENT and not self.found:
+            # The page's own content counts even in a wrapper with a misleading name.
+            left_out, self.found = False, True
         # A header inside an article holds its title.
         left_out = (left_out or tag in _LEFT_OUT or hidden or (tag == "header" and not content)
-                    or (tag not in ("html", "body", *_CONTENT) and not marks.isdisjoint(_MARKS)))
+                    or (tag not in ("html", "body", "main") and not marks.isdisjoint(_MARKS)))
         self.tags[tag] += not left_out
         self.open.append((tag, left_out, not left_out and (content or tag in _CONTENT or "main" in marks)))
 
