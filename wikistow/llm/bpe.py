@@ -32,12 +32,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wikistow.llm import hashing
 from wikistow.session import ship_package
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces of text that a worker remembers at most; then it starts afresh.
 REMEMBERED_CHUNKS = 600_000
-#: Bytes up to which words are merged together; a longer one is merged alone, in n log n steps.
+#: Bytes up to which words are guessed and merged together; a longer one is merged alone, in n log n steps.
 SHORT_WORD = 64
 _NEVER = np.int64(1) << 40
 
@@ -97,7 +98,7 @@ class Codec:
         self.byte_ids = {t[0]: i for i, t in enumerate(self.tokens) if len(t) == 1 and i not in self.special.values()}
         self.byte_table = np.array([self.byte_ids[b] for b in range(256)], dtype=np.int64)
         self.made_by = merges[:, 2]
-        self.longest = max(map(len, self.ids))
+        self.begins, self.begun = self._spelling_hashes()
         self.pattern = regex.compile(WORD_PATTERN)
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         # A space after white space may belong to the same word, so the text is cut only before other spaces.
@@ -142,15 +143,59 @@ class Codec:
             b, b_end = np.where(split_a, b, self.left[b]), np.where(split_a, b_end, b_made)
         return stable
 
-    def _guess(self, word: bytes) -> list[int]:
-        ids, longest, out, at, end = self.ids, self.longest, [], 0, len(word)
-        while at < end:
-            stop = min(end, at + longest)
-            while word[at:stop] not in ids:
-                stop -= 1
-            out.append(ids[word[at:stop]])
-            at = stop
-        return out
+    def _spelling_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted hashes of all beginnings of usable tokens, and the token that each spells (-1 if none)."""
+        powers = [int(p) for p in hashing.power_tables(max(map(len, self.ids)))[0]]
+        found: dict[int, int] = {}
+        for token, i in self.ids.items():
+            total = 0
+            for b, power in zip(token, powers):
+                total = (total + (b + 1) * power) & 0xFFFFFFFFFFFFFFFF
+                found.setdefault(total, -1)
+            found[total] = i
+        hashes = np.fromiter(found, dtype=np.uint64, count=len(found))
+        order = np.argsort(hashes)
+        return hashes[order], np.fromiter(found.values(), dtype=np.int64, count=len(found))[order]
+
+    def _guess(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The longest tokens from left to right: ids in a row, their number per word, and which words failed.
+
+        All words move on together, and a token grows by one byte while it
+        still begins a longer one.  Tokens are found by hash, so each guess is
+        spelled out and compared in the end.
+        """
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        data = np.frombuffer(b"".join(words), dtype=np.uint8)
+        powers, inverses = hashing.power_tables(len(data) + 1)
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1], out=sums[1:])
+        ends = np.cumsum(sizes)
+        word, at = np.arange(len(words)), ends - sizes
+        ids, owners = [], []
+        while len(word):
+            best, size = self.byte_table[data[at]], np.ones(len(at), dtype=np.int64)
+            row, length = np.flatnonzero(at + 1 < ends[word]), 2
+            while len(row):
+                start = at[row]
+                keys = (sums[start + length] - sums[start]) * inverses[start]
+                place = np.minimum(np.searchsorted(self.begins, keys), len(self.begins) - 1)
+                known = self.begins[place] == keys
+                row, token = row[known], self.begun[place[known]]
+                whole = token >= 0
+                best[row[whole]], size[row[whole]] = token[whole], length
+                length += 1
+                row = row[at[row] + length <= ends[word[row]]]
+            ids.append(best)
+            owners.append(word)
+            at = at + size
+            going = at < ends[word]
+            word, at = word[going], at[going]
+        owner = np.concatenate(owners)
+        flat = np.concatenate(ids)[np.argsort(owner, kind="stable")]
+        counts = np.bincount(owner, minlength=len(words))
+        spelled, _ = gather(self.spelled, self.spelled_at[flat], self.spelled_len[flat])
+        wrong = np.unique(np.searchsorted(ends, np.flatnonzero(spelled != data), side="right"))
+        return flat, counts, wrong
 
     def merge(self, word: bytes) -> list[int]:
         """Encode one word merge by merge."""
@@ -174,8 +219,11 @@ class Codec:
                     heapq.heappush(queue, (ranks[p][0], x, p, ranks[p][1]))
         return [i for i in ids if i >= 0]
 
-    def _merge_together(self, words: list[bytes]) -> list[np.ndarray]:
-        """Encode many short words merge by merge, each round merging the best pair of every word."""
+    def _merge_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many short words merge by merge, each round merging the best pair of every word.
+
+        Returns the ids in a row and their number per word.
+        """
         n, lengths = len(words), [len(w) for w in words]
         ids = self.byte_table[np.frombuffer(b"".join(words), dtype=np.uint8)]
         owner = np.repeat(np.arange(n), lengths)
@@ -209,27 +257,28 @@ class Codec:
                 rank[i] = np.where(joined, self._rank(ids[i], ids[after]), _NEVER)
         all_ids, all_owner = np.concatenate(done_ids), np.concatenate(done_owner)
         order = np.argsort(all_owner, kind="stable")
-        return np.split(all_ids[order], np.searchsorted(all_owner[order], np.arange(1, n)))
+        return all_ids[order], np.bincount(all_owner, minlength=n)
 
     def _learn(self, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of new words in a row, and their number per word."""
         spelled = [w.encode() for w in words]
-        guesses: list = [self._guess(w) for w in spelled]
-        lengths = np.fromiter(map(len, guesses), dtype=np.int64, count=len(guesses))
-        flat = np.fromiter(chain.from_iterable(guesses), dtype=np.int64, count=int(lengths.sum()))
-        owner = np.repeat(np.arange(len(guesses)), lengths)
+        if not spelled:
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        long = [i for i, w in enumerate(spelled) if len(w) > SHORT_WORD]
+        alone = {i: self.merge(spelled[i]) for i in long}
+        flat, lengths, wrong = self._guess([b" " if i in alone else w for i, w in enumerate(spelled)] if long else spelled)
+        owner = np.repeat(np.arange(len(spelled)), lengths)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
-        failed = np.unique(owner[inner[~self._stable(flat[inner], flat[inner + 1])]]).tolist()
-        if failed:
-            short = [i for i in failed if len(spelled[i]) <= SHORT_WORD]
-            for i, ids in zip(short, self._merge_together([spelled[i] for i in short]) if short else []):
-                guesses[i] = ids
-            for i in failed:
-                if len(spelled[i]) > SHORT_WORD:
-                    guesses[i] = self.merge(spelled[i])
-            lengths = np.fromiter(map(len, guesses), dtype=np.int64, count=len(guesses))
-            flat = np.fromiter(chain.from_iterable(guesses), dtype=np.int64, count=int(lengths.sum()))
-        return flat, lengths
+        failed = np.union1d(owner[inner[~self._stable(flat[inner], flat[inner + 1])]], wrong)
+        if not len(failed) and not alone:
+            return flat, lengths
+        kept = np.ones(len(spelled), dtype=bool)
+        kept[failed], kept[long] = False, False
+        merged, counts = self._merge_together([spelled[i] for i in failed.tolist()]) if len(failed) else (flat[:0], lengths[:0])
+        flat = np.concatenate([flat[kept[owner]], merged, *[np.array(ids) for ids in alone.values()]])
+        owner = np.concatenate([owner[kept[owner]], np.repeat(failed, counts),
+                                np.repeat(np.array(long, dtype=np.int64), [len(ids) for ids in alone.values()])])
+        return flat[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(spelled))
 
     def _chunks(self, text: str) -> list[str]:
         """Cut a text before single spaces, where the pattern always ends a word."""

@@ -46,7 +46,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse modulo 2**64."""
     global _powers
     if len(_powers[0]) < n:
@@ -120,7 +120,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> t
         after = np.empty_like(word)
         after[-1], after[:-1] = False, word[1:]
         closes = np.flatnonzero(word & (~after | starts_text[a + 1:b + 1])) + 1
-        powers, inverses = _power_tables(b - a)
+        powers, inverses = power_tables(b - a)
         sums = np.zeros(b - a + 1, dtype=np.uint64)
         np.cumsum((data[a:b].astype(np.uint64) + np.uint64(1)) * powers, out=sums[1:])
         found.append(mix((sums[closes] - sums[opens]) * inverses[opens]))
