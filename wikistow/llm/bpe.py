@@ -37,7 +37,7 @@ from wikistow.session import ship_package
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces of text that a worker remembers at most; then it starts afresh.
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS = 300_000
 #: Bytes up to which words are guessed and merged together; a longer one is merged alone, in n log n steps.
 SHORT_WORD = 64
 _NEVER = np.int64(1) << 40
@@ -356,7 +356,7 @@ def _codec(key: str, shared: Broadcast) -> Codec:
 
 
 #: Texts that are encoded or decoded together, to bound a worker's memory.
-_TOGETHER = 1024
+_TOGETHER = 512
 
 
 class Bpe:
