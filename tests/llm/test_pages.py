@@ -15,6 +15,10 @@ PAGES = [
     (f"<div class='banner'><article class='post'><p>{WORDS}</p></article><article class='comment'><p>No!</p></article>"
      f"</div>", WORDS),
     (f"<div class='page has-sidebar'><p>{WORDS}</p><div class='left sidebar'><p>{WORDS}</p></div></div>", WORDS),
+    (f"<article><h1 id=social-impact>Impact</h1><p>{WORDS}<h2 id='related-work'>Work</h2><section id=search-methods><p>{WORDS}"
+     f"</section><div class='share-buttons'>Share!</div><p class=notice>Note!<p>{WORDS}<ul><li class=ad>Buy!<li>One</ul></article>",
+     f"Impact\n{WORDS}\nWork\n{WORDS}\n{WORDS}\nOne"),
+    (f"<div><h2 id=search>Search</h2><p id=notice>{WORDS}<p>{WORDS}</div>", f"Search\n{WORDS}\n{WORDS}"),
     ("<p>" + "long " * 20000, ("long " * 20000).strip()),
     ("", ""), (None, ""), ("<nav>Menu</nav>", ""),
 ]

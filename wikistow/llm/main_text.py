@@ -33,6 +33,18 @@ _MARKS = frozenset("""ad ads adslot advert advertisement advertising adverts ban
     commentlist comments complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu menubar
     nav navbar navigation newsletter notice notices pager pagination popup promo promotion related respond search
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets""".split())
+#: Words that only say what kind of part a mark names, as in "share-buttons".
+_PARTS = frozenset("""area bar block bottom box button buttons container content icons inner item items left link links
+    list main outer page panel post posts right section site top wrap wrapper""".split())
+#: Elements of running text.  Their ids are anchors made from headings, so they tell what the text is about.
+_TEXT = frozenset("article blockquote dd dt figure h1 h2 h3 h4 h5 h6 li p pre table td th tr".split())
+#: Elements whose start closes an open paragraph.
+_END_P = frozenset("""address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul li dd dt""".split())
+#: Elements that close an open one of the same kind, and where the search for it ends.
+_END_SAME = {"p": (("p",), ("button", "caption", "object", "table", "td", "template", "th")),
+             "li": (("li",), ("menu", "ol", "ul")), "dt": (("dd", "dt"), ("dl",)), "dd": (("dd", "dt"), ("dl",)),
+             "td": (("td", "th"), ("table", "tr")), "th": (("td", "th"), ("table", "tr")), "tr": (("tr",), ("table",))}
 _ABOUT = frozenset(("has", "no", "with", "without"))
 _SEPARATOR = re.compile(r"[^a-z0-9]+")
 #: Weight of a word or tag that no labelled page shows, and the doubt about the counts.
@@ -40,6 +52,24 @@ WORD, LINK_WORD, TAG = 1.0, -1.0, -0.25
 PRIOR = 20
 
 
+def _is_marked(tag: str, labels: list[tuple[str, list[str]]], content: bool) -> bool:
+    """Whether an element's names say that it is not part of the text.
+
+    Inside labelled content a name counts only as a whole, and the ids of
+    sections are anchors like those of headings.
+    """
+    section = tag == "section" or ("class", ["section"]) in labels
+    for name, parts in labels:
+        if name == "id" and (tag in _TEXT or (section and content)):
+            continue
+        marks = _MARKS.intersection(parts)
+        # "has-sidebar" tells about the page, not about this element.
+        if marks and _ABOUT.isdisjoint(parts) and (
+                not (content or (name == "id" and section)) or _PARTS.union(marks).issuperset(parts)):
+            return True
+    return False
+
+
 class _Blocks(HTMLParser):
     """Collects a page's blocks: text, words by element, tags, and whether they are labelled as content."""
 
@@ -63,9 +93,23 @@ class _Blocks(HTMLParser):
         else:
             self.text = []
 
+    def _close(self, kind: str) -> None:
+        """Close an open element whose end tag may be left out."""
+        same, ends = _END_SAME[kind]
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in same:
+                del self.open[i:]
+            elif self.open[i][0] not in ends:
+                continue
+            return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
             self._end_block()
+        if tag in _END_P:
+            self._close("p")
+        if tag in _END_SAME and tag != "p":
+            self._close(tag)
         if tag == "body":
             self.open = []
         left_out, content = self.open[-1][1:] if self.open else (False, False)
@@ -74,22 +118,18 @@ class _Blocks(HTMLParser):
         if tag in _VOID:
             self.tags[tag] += not left_out
             return
-        marks: set[str] = set()
-        for name, value in attrs:
-            if name in ("class", "id", "role"):
-                for label in (value or "").lower().split():
-                    parts = _SEPARATOR.split(label)
-                    # "has-sidebar" tells about the page, not about this element.
-                    marks.update(parts if _ABOUT.isdisjoint(parts) else ())
+        labels = [(name, [part for part in _SEPARATOR.split(label) if part]) for name, value in attrs
+                  if name in ("class", "id", "role") for label in (value or "").lower().split()]
         hidden = any(name == "hidden" for name, _ in attrs)
         if tag in _CONTENT and not self.found:
             # The page's own content counts even in a wrapper with a misleading name.
             left_out, self.found = False, True
         # A header inside an article holds its title.
         left_out = (left_out or tag in _LEFT_OUT or hidden or (tag == "header" and not content)
-                    or (tag not in ("html", "body", "main") and not marks.isdisjoint(_MARKS)))
+                    or (tag not in ("html", "body", "main") and _is_marked(tag, labels, content or tag in _CONTENT)))
         self.tags[tag] += not left_out
-        self.open.append((tag, left_out, not left_out and (content or tag in _CONTENT or "main" in marks)))
+        self.open.append((tag, left_out, not left_out and (
+            content or tag in _CONTENT or any("main" in parts and _ABOUT.isdisjoint(parts) for _, parts in labels))))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
