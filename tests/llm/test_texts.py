@@ -72,6 +72,16 @@ def test_secrets(spark):
     assert masked[0] == 'é [secret]" and [secret]' and masked[1] == "see [secret] here" and masked[5] is None
 
 
+def test_random_letters_are_secrets():
+    allowed = re.compile("|".join(secret_scan.ALLOWED))
+    # Keys made up for this test: letters only, in one case, with a separator, and with a last digit.
+    for key in ("qRzLmXvTbKsWyNcJpHdFgQtB", "xqzjvkwpbnmtrlghcdfsyqkx", "qRzLmXvTbKsW/yNcJpHdFgQt", "qRzLmXvTbKsWyNcJpHdFgQt7"):
+        assert secret_scan.find_secrets(f"see {key} here", allowed) == [(4, 3, 4 + len(key))]
+    for name in ("Rechtsschutzversicherungsgesellschaften", "HTTPServerConnectionPoolManager", "MAX_RETRY_COUNT_PER_REQUEST",
+                 "home/user/Documents/Projects/2024", "z" * 50, "abcdefghijklmnopqrstuvwxyz", "1" + "z" * 50):
+        assert secret_scan.find_secrets(name, allowed) == []
+
+
 def test_window_entropy_matches_direct_computation():
     rng = random.Random(4)
     for _ in range(50):

@@ -4,9 +4,10 @@ Known forms are assignments to secret-like names, cloud access keys and long
 hexadecimal strings.  Further candidates are unbroken runs of key characters.
 A window of ``WINDOW`` characters slides over each candidate, and the Shannon
 entropy of the characters in it is kept up to date from their counts.  Windows
-above the limit of the run's character class (hexadecimal, letters and digits,
-or base 64) are joined to a span.  The allow-list suppresses candidates that are
-random only in looks, such as UUIDs, plain words, numbers and paths.
+above the limit of the run's character class (hexadecimal, one case, letters and
+digits, or base 64) are joined to a span.  The allow-list suppresses candidates
+that are random only in looks, such as UUIDs and numbers.  Names and paths are
+suppressed if their letters are paired and capitalised as in words.
 """
 
 from __future__ import annotations
@@ -26,24 +27,35 @@ WINDOW = 20
 #: Bits of entropy per character from which a window counts as random, by class.
 LIMITS = (
     (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 2.9),
+    (re.compile(r"[a-z]+|[A-Z]+"), 3.3),
     (re.compile(r"[0-9A-Za-z]+"), 3.7),
     (re.compile(r"[0-9A-Za-z+/_=-]+"), 3.8),
 )
 #: Candidates that match one of these as a whole are no secrets.
 ALLOWED = (
-    r"[^0-9]+",
     r"[0-9=_+/-]+",
+    r"(?:abcdefghijklmnopqrstuvwxyz|ABCDEFGHIJKLMNOPQRSTUVWXYZ|0123456789|[=_+/-])+",
     r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
-    r"(?:[A-Za-z]+|[0-9]{1,8})(?:[/_=+-]+(?:[A-Za-z]+|[0-9]{1,8}))+[/_=-]*",
-    r"[A-Za-z]+[0-9]{1,4}",
 )
+#: Candidates of this form are no secrets if their letters look like words.
+_NAME = re.compile(r"[^0-9]+|(?:[A-Za-z]+|[0-9]{1,8})(?:[/_=+-]+(?:[A-Za-z]+|[0-9]{1,8}))+[/_=-]*|[A-Za-z]+[0-9]{1,4}")
+_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+#: The letters that often follow each letter in words of European languages.
+_FOLLOWERS = """abcdefghiklmnprstuvwxyz abcdeijlmnoprstuy acehiklmoqrstuyz abcdefgilmnoprstuvwy abcdefghiklmnopqrstuvwxyz
+    aefilnorstuy aeghiklmnoprstuy aeilmnorstuwy abcdefghklmnopqrstuvxz aeou aeiklnorstuwy abcdefgiklmnoprstuvyz
+    abeilmnopstuy abcdefghijklmnoqrstuvwyz abcdefghijklmnopqrstuvwxyz aefhilnoprstuy u abcdefghiklmnopqrstuvwyz
+    acehiklmnopqrstuvwy abcefhilmorstuvwyz abcdefghiklmnoprstvxz aeior aehilnorsu aceipt adegilmnoprst aeilotuwz""".split()
+_USUAL = frozenset(a + b for a, found in zip("abcdefghijklmnopqrstuvwxyz", _FOLLOWERS, strict=True) for b in found)
+#: Unusual pairs and changes of case that a window of words has at most.
+ODD_PAIRS, CASE_CHANGES = 3, 5
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
-_PART = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
+#: A character that enters a window is counted before the one that leaves it.
+_PART = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 2))]
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -81,12 +93,32 @@ def random_spans(run: str) -> list[tuple[int, int]]:
     return spans
 
 
+def looks_like_words(run: str) -> bool:
+    """Whether no window has many unusual letter pairs, or many words that begin by a change of case alone."""
+    odd, changes = [0] * len(run), [0] * len(run)
+    for m in _WORD.finditer(run):
+        word, at = m[0].lower(), m.start()
+        changes[at] = at > 0 and run[at - 1].isalpha()
+        for i in range(1, len(word)):
+            odd[at + i] = word[i - 1:i + 1] not in _USUAL
+    for marks, most in ((odd, ODD_PAIRS), (changes, CASE_CHANGES)):
+        # The first letter of a window has no pair and no change within it.
+        seen = sum(marks[1:WINDOW])
+        if seen > most:
+            return False
+        for i in range(WINDOW, len(run)):
+            seen += marks[i] - marks[i - WINDOW + 1]
+            if seen > most:
+                return False
+    return True
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """All spans in order of start and kind; random ones inside a known form are left out."""
     known = known_secrets(text)
     found = list(known)
     for m in _CANDIDATE.finditer(text):
-        if not allowed.fullmatch(m[0]):
+        if not allowed.fullmatch(m[0]) and not (_NAME.fullmatch(m[0]) and looks_like_words(m[0])):
             for a, b in random_spans(m[0]):
                 a, b = a + m.start(), b + m.start()
                 if not any(s <= a and b <= e for s, _, e in known):
@@ -97,7 +129,8 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
 def secret_spans(df: DataFrame, text: str, allowed: Iterable[str] = ALLOWED) -> Column:
     """A column of all secrets in ``text``: array of ``kind``, ``start``, ``end`` (code points, end exclusive).
 
-    NULL and empty texts have none.  ``allowed`` holds patterns of candidates to suppress.
+    NULL and empty texts have none.  ``allowed`` holds patterns of candidates to suppress
+    besides names and paths.
     """
     ship_package(df.sparkSession)
     rules = "|".join(f"(?:{p})" for p in allowed) or r"(?!)"
