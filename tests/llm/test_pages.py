@@ -38,7 +38,12 @@ URLS = [
     ("https://notexample.org/es/1", "notexample.org", "/es/1", "org/", "allow"),
     ("http://a.com/fr/casino", "a.com", "/fr/casino", "com/fr/", "allow"),
     ("http://casino.net", "casino.net", "", None, "block"),
-    ("http://occasions.net/casinos", "occasions.net", "/casinos", None, "allow"),
+    ("http://occasions.net/casinoesque", "occasions.net", "/casinoesque", None, "allow"),
+    ("http://occasions.net/casinos", "occasions.net", "/casinos", None, "block"),
+    ("http://ads-track.net/1", "ads-track.net", "/1", None, "block"),
+    ("http://adserver.net/x", "adserver.net", "/x", None, "block"),
+    ("http://farm.net/farms", "farm.net", "/farms", None, "allow"),
+    ("http://rail.net/track/9?utm_source=a", "rail.net", "/track/9", None, "allow"),
     ("http://free.net/free-free", "free.net", "/free-free", None, "allow"),
     ("http://free.net/bets", "free.net", "/bets", None, "block"),
     ("no url", "", "", None, "allow"),

@@ -4,7 +4,7 @@ Rules name a host, with all its subdomains, and the start of a path; the
 longest rule that fits a URL decides.  All other URLs are judged by the terms
 in them.  One automaton finds all terms in a single pass; a term counts only
 where no letter or digit touches it, and once per URL.  A strict term weighs
-as much as a rejection needs, a soft term half of it.
+as much as a rejection needs, a soft term half of it.  A plural next to its singular does not count again.
 """
 
 from __future__ import annotations
@@ -19,10 +19,25 @@ from pyspark.sql import functions as F
 from wikistow.session import ship_package
 
 REJECT_AT = 1.0
-STRICT = ("adult", "casino", "escort", "hentai", "porn", "porno", "sex", "viagra", "xxx")
-SOFT = ("bet", "bets", "cams", "cheap", "dating", "farm", "free", "gambling", "hot", "jackpot", "loan", "loans",
-        "lottery", "nude", "pill", "pills", "poker", "slots", "spam", "win", "warez")
-VOCABULARY = dict.fromkeys(STRICT, REJECT_AT) | dict.fromkeys(SOFT, REJECT_AT / 2)
+#: Terms by category, with their plurals.  Strict ones hardly occur in other URLs.
+STRICT = {
+    "adult": "adult adults escort escorts hentai porn porno pornos pornography sex xxx",
+    "gambling": "casino casinos sportsbook sportsbooks",
+    "medicines": "cialis levitra viagra",
+    "advertising": "adclick adclicks adserver adservers adserving popunder popunders",
+    "tracking": "adtracker adtrackers adtracking clicktracker clicktrackers clicktracking spyware",
+}
+SOFT = {
+    "adult": "cam cams dating hot nude nudes",
+    "gambling": "bet bets betting gamble gambling jackpot jackpots lotteries lottery poker roulette slot slots win wins",
+    "medicines": "pill pills",
+    "offers": "cheap free loan loans payday",
+    "spam": "farm farms spam spammer spammers spamming warez",
+    "advertising": "ad ads advert adverts advertisement advertisements advertiser advertisers advertising",
+    "tracking": "track tracker trackers tracking",
+}
+VOCABULARY = {term: weight for kinds, weight in ((SOFT, REJECT_AT / 2), (STRICT, REJECT_AT))
+              for terms in kinds.values() for term in terms.split()}
 #: (verdict, host, start of the path)
 RULES = (
     ("allow", "org", "/"),
@@ -63,7 +78,7 @@ def term_weight(df: DataFrame, url: str, vocabulary: Mapping[str, float] = VOCAB
         def weight(url: str) -> float:
             hits = {term for end, term in automaton.iter(url)
                     if not url[end + 1:end + 2].isalnum() and not url[max(0, end - len(term)):end - len(term) + 1].isalnum()}
-            return sum(terms[h] for h in hits)
+            return sum(terms[h] for h in hits if not (h[-1] == "s" and h[:-1] in hits))
 
         return pa.array([weight((u.as_py() or "").lower()) if terms else 0.0 for u in urls], pa.float64())
 
