@@ -71,3 +71,12 @@ def test_chat_lines(spark):
     assert got[2].line == ('{"content":"","role":"assistant","tool_call":'
                            '{"arguments":{"a":1,"b":[1,2]},"id":"x","name":"add"}}')
     assert all(chat.canonical_json(json.loads(r.line)) == r.line for r in got)
+
+
+def test_results_follow_their_own_calls(spark):
+    # Made-up messages: one turn makes three calls, and call b has two results.
+    rows = [(1, 2, "assistant", "", c, "add", "{}") for c in "cab"] + [(1, 3, "tool", t, t[0], None, None) for t in ("b2", "c1", "a1", "b1")]
+    rows.append((1, 2, "assistant", "Let me see.", None, None, None))
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, call_id string, tool string, arguments string")
+    lines = [json.loads(r.line) for r in chat.chat_lines(df.repartition(3), {"add": {}}).collect()]
+    assert [x["content"] or x["tool_call"]["id"] for x in lines] == ["Let me see.", "a", "a1", "b", "b1", "b2", "c", "c1"]

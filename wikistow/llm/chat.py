@@ -6,8 +6,8 @@ right after the message that made its call, so every line comes after what it
 depends on.  Arguments are checked against the tool's schema, and each line is
 written as canonical JSON: sorted keys, no spare white space, plain UTF-8.
 
-The output is one row per line of a transcript, in the order of ``turn`` and
-``step``.  No conversation is ever gathered in one place, however long it is.
+The output is one row per line of a transcript, sorted by ``conv_id``, ``turn``,
+``call_id`` and ``step``, so each result follows its own call.  No conversation is ever gathered in one place, however long it is.
 """
 
 from __future__ import annotations
@@ -106,7 +106,9 @@ def chat_lines(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
               .withColumn("turn", F.coalesce("_turn", "turn")).drop("_turn"))
     asked = calls.join(answered, key, "left").withColumn("step", F.lit(0))
     rest = base.where(~has_call).withColumns({"linked": F.lit(False), "step": F.lit(0)})
-    rows = rest.unionByName(asked).unionByName(placed)
+    # The texts only settle the order of repeated calls, of repeated results and of messages in one turn.
+    rows = rest.unionByName(asked).unionByName(placed).orderBy(
+        "conv_id", "turn", "call_id", "step", "role", "text", "tool", "arguments")
 
     def run(batch: pa.Array) -> pa.Array:
         lines = [_line(row.as_py(), tools) for row in batch]
