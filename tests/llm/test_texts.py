@@ -21,7 +21,8 @@ def test_bpe_matches_the_reference_library(tokenizer):
     texts = ["", None, " ", "a  b", "\n x\t \n y ", "aaaaaaa" * 300, "<|endoftext|>a <|endoftext|>", "I'll don't 're",
              "日本語 text ½²3", "🙂🙂 é  x"]
     texts += ["".join(rng.choice("abcdehinorst  '1\né.") for _ in range(rng.randrange(150))) for _ in range(2000)]
-    ids, bounds = codec.encode(texts)
+    texts += ["ab" * 20000, "the" * 3000 + " x"]  # words far beyond the length that is guessed step by step
+    ids, bounds = codec.encode(pa.array(texts, pa.string()))
     want = [e.ids for e in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == want
     assert codec.decode(ids.astype(np.int64), bounds) == [t or "" for t in texts]

@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding, by guess and check.
 
-A text is cut into words by the tokenizer's pattern, and each new word is
-encoded once per worker:
+Texts are cut into words for whole batches at once (``pretokens``).  Each new
+word is encoded once per worker:
 
 1. Guess: the longest vocabulary entry at each place, from left to right.
 2. Check: a token sequence is the one that merging would give if every
@@ -18,27 +18,22 @@ from __future__ import annotations
 
 import heapq
 import json
-import re
 import uuid
-from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wikistow.llm import hashing
+from wikistow.llm import hashing, pretokens
 from wikistow.session import ship_package
 
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Pieces of text that a worker remembers at most; then it starts afresh.
-REMEMBERED_CHUNKS = 300_000
-#: Bytes up to which words are guessed and merged together; a longer one is merged alone, in n log n steps.
+#: Words that a worker remembers at most; then it forgets those that it has not met for longest.
+REMEMBERED_WORDS = 400_000
+#: Bytes up to which words are guessed and merged together, step by step; a longer one takes its steps alone.
 SHORT_WORD = 64
 _NEVER = np.int64(1) << 40
 
@@ -99,19 +94,17 @@ class Codec:
         self.byte_table = np.array([self.byte_ids[b] for b in range(256)], dtype=np.int64)
         self.made_by = merges[:, 2]
         self.begins, self.begun = self._spelling_hashes()
-        self.pattern = regex.compile(WORD_PATTERN)
-        self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        # A space after white space may belong to the same word, so the text is cut only before other spaces.
-        self.wide_space, self.border = re.compile(r"\s "), re.compile(r"(?<=\S)(?= \S)")
         lengths = np.array([len(t) for t in self.tokens])
         self.spelled = np.frombuffer(b"".join(self.tokens), dtype=np.uint8)
         self.spelled_at, self.spelled_len = np.cumsum(lengths) - lengths, lengths
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[str, int] = {}
+        """Start without remembered words: hashes in order, and where each word's ids lie in ``known``."""
+        self.words = np.zeros(0, dtype=np.uint64)
         self.known = np.zeros(0, dtype=np.int32)
-        self.known_at, self.known_len = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self.known_at, self.known_len, self.met = (np.zeros(0, dtype=np.int64) for _ in range(3))
+        self.block = 0
 
     def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         keys = a * len(self.tokens) + b
@@ -157,34 +150,51 @@ class Codec:
         order = np.argsort(hashes)
         return hashes[order], np.fromiter(found.values(), dtype=np.int64, count=len(found))[order]
 
-    def _guess(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _longest(self, sums: np.ndarray, inverses: np.ndarray, data: np.ndarray, at: np.ndarray,
+                 ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The longest token that starts at each place and does not pass its end, and its size.
+
+        A token grows by one byte while it still begins a longer one.
+        """
+        best, size = self.byte_table[data[at]], np.ones(len(at), dtype=np.int64)
+        row, length = np.flatnonzero(at + 1 < ends), 2
+        while len(row):
+            start = at[row]
+            keys = (sums[start + length] - sums[start]) * inverses[start]
+            place = np.minimum(np.searchsorted(self.begins, keys), len(self.begins) - 1)
+            known = self.begins[place] == keys
+            row, token = row[known], self.begun[place[known]]
+            whole = token >= 0
+            best[row[whole]], size[row[whole]] = token[whole], length
+            length += 1
+            row = row[at[row] + length <= ends[row]]
+        return best, size
+
+    def _guess(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The longest tokens from left to right: ids in a row, their number per word, and which words failed.
 
-        All words move on together, and a token grows by one byte while it
-        still begins a longer one.  Tokens are found by hash, so each guess is
+        Short words all move on together.  For a long one the tokens of all its
+        places are found at once.  Tokens are found by hash, so each guess is
         spelled out and compared in the end.
         """
-        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        data = np.frombuffer(b"".join(words), dtype=np.uint8)
         powers, inverses = hashing.power_tables(len(data) + 1)
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1], out=sums[1:])
         ends = np.cumsum(sizes)
-        word, at = np.arange(len(words)), ends - sizes
         ids, owners = [], []
+        for i in np.flatnonzero(sizes > SHORT_WORD).tolist():
+            places = np.arange(ends[i] - sizes[i], ends[i])
+            best, size = self._longest(sums, inverses, data, places, np.broadcast_to(ends[i], places.shape))
+            steps, place, taken = size.tolist(), 0, []
+            while place < len(steps):
+                taken.append(place)
+                place += steps[place]
+            ids.append(best[taken])
+            owners.append(np.full(len(taken), i))
+        word = np.flatnonzero(sizes <= SHORT_WORD)
+        at = (ends - sizes)[word]
         while len(word):
-            best, size = self.byte_table[data[at]], np.ones(len(at), dtype=np.int64)
-            row, length = np.flatnonzero(at + 1 < ends[word]), 2
-            while len(row):
-                start = at[row]
-                keys = (sums[start + length] - sums[start]) * inverses[start]
-                place = np.minimum(np.searchsorted(self.begins, keys), len(self.begins) - 1)
-                known = self.begins[place] == keys
-                row, token = row[known], self.begun[place[known]]
-                whole = token >= 0
-                best[row[whole]], size[row[whole]] = token[whole], length
-                length += 1
-                row = row[at[row] + length <= ends[word[row]]]
+            best, size = self._longest(sums, inverses, data, at, ends[word])
             ids.append(best)
             owners.append(word)
             at = at + size
@@ -192,7 +202,7 @@ class Codec:
             word, at = word[going], at[going]
         owner = np.concatenate(owners)
         flat = np.concatenate(ids)[np.argsort(owner, kind="stable")]
-        counts = np.bincount(owner, minlength=len(words))
+        counts = np.bincount(owner, minlength=len(sizes))
         spelled, _ = gather(self.spelled, self.spelled_at[flat], self.spelled_len[flat])
         wrong = np.unique(np.searchsorted(ends, np.flatnonzero(spelled != data), side="right"))
         return flat, counts, wrong
@@ -219,13 +229,12 @@ class Codec:
                     heapq.heappush(queue, (ranks[p][0], x, p, ranks[p][1]))
         return [i for i in ids if i >= 0]
 
-    def _merge_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _merge_together(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode many short words merge by merge, each round merging the best pair of every word.
 
         Returns the ids in a row and their number per word.
         """
-        n, lengths = len(words), [len(w) for w in words]
-        ids = self.byte_table[np.frombuffer(b"".join(words), dtype=np.uint8)]
+        n, ids = len(lengths), self.byte_table[data]
         owner = np.repeat(np.arange(n), lengths)
         rank = np.full(len(ids), _NEVER)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
@@ -259,77 +268,85 @@ class Codec:
         order = np.argsort(all_owner, kind="stable")
         return all_ids[order], np.bincount(all_owner, minlength=n)
 
-    def _learn(self, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _learn(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of new words in a row, and their number per word."""
-        spelled = [w.encode() for w in words]
-        if not spelled:
-            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        long = [i for i, w in enumerate(spelled) if len(w) > SHORT_WORD]
-        alone = {i: self.merge(spelled[i]) for i in long}
-        flat, lengths, wrong = self._guess([b" " if i in alone else w for i, w in enumerate(spelled)] if long else spelled)
-        owner = np.repeat(np.arange(len(spelled)), lengths)
+        flat, lengths, wrong = self._guess(data, sizes)
+        owner = np.repeat(np.arange(len(sizes)), lengths)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         failed = np.union1d(owner[inner[~self._stable(flat[inner], flat[inner + 1])]], wrong)
-        if not len(failed) and not alone:
+        if not len(failed):
             return flat, lengths
-        kept = np.ones(len(spelled), dtype=bool)
-        kept[failed], kept[long] = False, False
-        merged, counts = self._merge_together([spelled[i] for i in failed.tolist()]) if len(failed) else (flat[:0], lengths[:0])
-        flat = np.concatenate([flat[kept[owner]], merged, *[np.array(ids) for ids in alone.values()]])
-        owner = np.concatenate([owner[kept[owner]], np.repeat(failed, counts),
-                                np.repeat(np.array(long, dtype=np.int64), [len(ids) for ids in alone.values()])])
-        return flat[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(spelled))
-
-    def _chunks(self, text: str) -> list[str]:
-        """Cut a text before single spaces, where the pattern always ends a word."""
-        if self.wide_space.search(text):
-            return self.border.split(text)
-        first, *rest = text.split(" ")
-        return [first, *map(" ".__add__, rest)] if first else list(map(" ".__add__, rest))
-
-    def _cut(self, text: str) -> list[str]:
-        if not any(s in text for s in self.special):
-            return self._chunks(text)
-        parts = self.special_pattern.split(text)
-        return [c for i, part in enumerate(parts) for c in ([part] if i % 2 else self._chunks(part))]
-
-    def _remember(self, chunks: list[str]) -> None:
-        """Encode new chunks of text by their words."""
-        words = [[c] if c in self.special else self.pattern.findall(c) for c in chunks]
-        number = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(words)))}
-        flat, lengths = self._learn([w for w in number if w not in self.special])
-        plain = np.array([w not in self.special for w in number])
-        if not plain.all():
-            at, size = np.zeros(len(plain), dtype=np.int64), np.ones(len(plain), dtype=np.int64)
-            size[plain], at[plain] = lengths, np.cumsum(lengths) - lengths
-            at[~plain] = len(flat) + np.arange(np.count_nonzero(~plain))
-            flat = np.append(flat, [self.special[w] for w in number if w in self.special])
-        else:
-            at, size = np.cumsum(lengths) - lengths, lengths
-        counts = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        which = np.fromiter(map(number.__getitem__, chain.from_iterable(words)), dtype=np.int64, count=int(counts.sum()))
-        ids, ends = gather(flat, at[which], size[which])
-        cuts = ends[np.concatenate([[0], np.cumsum(counts)])]
-        self.places.update(zip(chunks, range(len(self.places), len(self.places) + len(chunks))))
-        self.known_at = np.concatenate([self.known_at, len(self.known) + cuts[:-1]])
-        self.known_len = np.concatenate([self.known_len, np.diff(cuts)])
-        self.known = np.concatenate([self.known, ids.astype(np.int32)])
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        kept = np.ones(len(sizes), dtype=bool)
+        kept[failed] = False
+        starts = np.cumsum(sizes) - sizes
+        short, long = failed[sizes[failed] <= SHORT_WORD], failed[sizes[failed] > SHORT_WORD].tolist()
+        parts, owners = [flat[kept[owner]]], [owner[kept[owner]]]
+        if len(short):
+            spelled, _ = gather(data, starts[short], sizes[short])
+            merged, counts = self._merge_together(spelled, sizes[short])
+            parts.append(merged)
+            owners.append(np.repeat(short, counts))
+        for i in long:
+            merged = self.merge(data[starts[i]:starts[i] + sizes[i]].tobytes())
+            parts.append(np.array(merged))
+            owners.append(np.full(len(merged), i))
+        owner = np.concatenate(owners)
+        return np.concatenate(parts)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(sizes))
+
+    def _remember(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        """Encode new words, given their sorted hashes and where they stand in ``data``."""
+        flat, counts = np.zeros(0, dtype=np.int64), np.ones(len(keys), dtype=np.int64)
+        special = np.zeros(len(keys), dtype=np.int64)
+        for text, i in self.special.items():
+            for at in np.flatnonzero(sizes == len(text.encode())).tolist():
+                if data[starts[at]:starts[at] + sizes[at]].tobytes() == text.encode():
+                    special[at] = i + 1
+        plain = special == 0
+        if plain.any():
+            spelled, _ = gather(data, starts[plain], sizes[plain])
+            flat, counts[plain] = self._learn(spelled, sizes[plain])
+        at = np.zeros(len(keys), dtype=np.int64)
+        at[plain] = np.cumsum(counts[plain]) - counts[plain]
+        at[~plain] = len(flat) + np.arange(np.count_nonzero(~plain))
+        flat = np.append(flat, special[~plain] - 1)
+        if len(self.words) + len(keys) > REMEMBERED_WORDS:
+            kept = np.sort(np.argsort(-self.met, kind="stable")[:REMEMBERED_WORDS // 2])
+            self.known, ends = gather(self.known, self.known_at[kept], self.known_len[kept])
+            self.words, self.met = self.words[kept], self.met[kept]
+            self.known_at, self.known_len = ends[:-1], self.known_len[kept]
+        place = np.searchsorted(self.words, keys)
+        self.words = np.insert(self.words, place, keys)
+        self.known_at = np.insert(self.known_at, place, len(self.known) + at)
+        self.known_len = np.insert(self.known_len, place, counts)
+        self.met = np.insert(self.met, place, self.block)
+        self.known = np.concatenate([self.known, flat.astype(np.int32)])
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where remembered words stand, and which of the hashes are known."""
+        if not len(self.words):
+            return np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
+        place = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
+        return place, self.words[place] == keys
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' token ids in a row, and the texts' bounds in them."""
-        if len(self.places) > REMEMBERED_CHUNKS:
-            self._forget()
-        chunks, bounds, places = [], [0], self.places
-        for text in texts:
-            if text:
-                chunks += self._cut(text)
-            bounds.append(len(chunks))
-        new = [c for c in dict.fromkeys(chunks) if c not in places]
-        if new:
-            self._remember(new)
-        which = np.fromiter(map(places.__getitem__, chunks), dtype=np.int64, count=len(chunks))
-        flat, ends = gather(self.known, self.known_at[which], self.known_len[which])
-        return flat, ends[bounds]
+        found, bounds, total = [], [np.zeros(1, dtype=np.int64)], 0
+        for _, _, data, offsets in hashing.text_blocks(texts):
+            self.block += 1
+            starts = pretokens.cut(data, offsets, tuple(self.special))
+            # Words are looked up in the order of their hashes, which is fast and shows repeats.
+            keys, first, which = np.unique(pretokens.piece_hashes(data, starts), return_index=True, return_inverse=True)
+            place, known = self._find(keys)
+            self.met[place[known]] = self.block
+            if not known.all():
+                new = first[~known]
+                self._remember(keys[~known], data, starts[new], np.append(starts[1:], len(data))[new] - starts[new])
+                place, known = self._find(keys)
+            ids, ends = gather(self.known, self.known_at[place[which]], self.known_len[place[which]])
+            found.append(ids)
+            bounds.append(total + ends[np.searchsorted(starts, offsets[1:])])
+            total += len(ids)
+        return np.concatenate([*found, self.known[:0]]), np.concatenate(bounds)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The texts of token ids in a row; bytes that are not UTF-8 become U+FFFD."""
@@ -374,7 +391,7 @@ class Bpe:
         def run(texts: pa.Array) -> pa.Array:
             codec, lists = _codec(key, shared), []
             for start in range(0, len(texts), _TOGETHER):
-                flat, bounds = codec.encode(texts.slice(start, _TOGETHER).to_pylist())
+                flat, bounds = codec.encode(texts.slice(start, _TOGETHER))
                 lists.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat)))
             return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
 

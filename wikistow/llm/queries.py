@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikistow.llm import fingerprints, main_text, mixing, near_dedup, quality, secret_scan, toxicity, url_filter
+from wikistow.llm import (fingerprints, main_text, mixing, near_dedup, quality, secret_scan, source_audit, spelling, token_counts,
+                          toxicity, url_filter)
 from wikistow.llm.bpe import Bpe
 
 
@@ -19,6 +20,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy of it, with their likeness."""
     return fingerprints.edited_fingerprints(_table(spark, folder, "documents"))
@@ -35,7 +40,7 @@ def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None
     ``tokenizer`` is a vocabulary file, by default ``byte_bpe_50k.json`` in the
     folder that the environment variable TOKENIZER_DIR names.
     """
-    bpe = Bpe(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    bpe = Bpe(spark, tokenizer or _vocabulary())
     encoded = _table(spark, folder, "documents").select("doc_id", bpe.encode("text").alias("ids"))
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -71,3 +76,18 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def mixing_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Which document the source mix takes in which pass."""
     return mixing.mixing_schedule(_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 1024 tokens.  ``tokenizer`` as above."""
+    return token_counts.token_counts(_table(spark, folder, "documents"), tokenizer or _vocabulary())
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the documents with its near words and its most common form."""
+    return spelling.spelling_variants(_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_audit.divergence(_table(spark, folder, "documents"))
