@@ -159,16 +159,17 @@ def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
     return out.distinct()
 
 
-def late_responses(stamped: DataFrame) -> DataFrame:
-    """Revision responses that landed after responses of a later run.
+def late_responses(stamped: DataFrame, runs: DataFrame) -> DataFrame:
+    """Responses that landed after responses of a later run: ``source, response_id, run_id, landed_after_run_id``.
 
-    ``stamped`` has one row per distinct landed response of either table with
-    ``response_id``, ``run_id``, ``seq`` (run position), ``max_seq_before``
-    (the greatest run position among responses that landed earlier) and
-    ``is_revision``.
+    ``stamped`` has one row per distinct landed response with ``source``,
+    ``response_id``, ``run_id``, ``seq`` (run position) and ``max_seq_before`` (the greatest
+    run position among responses of the same table that landed earlier).
+    ``landed_after_run_id`` names that run.  ``runs`` has ``run_id, seq``.
     """
-    late = stamped.where(F.col("is_revision") & (F.col("max_seq_before") > F.col("seq")))
-    return late.select("response_id", "run_id", F.col("max_seq_before").alias("_after_seq"))
+    late = stamped.where(F.col("max_seq_before") > F.col("seq"))
+    after = runs.select(F.col("seq").alias("max_seq_before"), F.col("run_id").alias("landed_after_run_id"))
+    return late.join(after, "max_seq_before").select("source", "response_id", "run_id", "landed_after_run_id")
 
 
 def archive_freshness(archive: DataFrame, now: F.Column) -> DataFrame:

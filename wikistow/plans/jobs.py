@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikistow import schemas
-from wikistow.operators import audits, links, listing, reports, revisions, settings
+from wikistow.operators import (audits, links, listing, ranking, reports, revisions, schedule, search, settings,
+                                timeline)
 from wikistow.plans.model import ArchiveModel, run_order, run_point
 
 ARCHIVE = schemas.ARCHIVE_COLUMNS
@@ -242,11 +243,9 @@ def resume_stopped_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Revision responses that landed after responses of a later run."""
+    """Listing and revision responses that landed after responses of a later run."""
     m = _model(spark, root)
-    late = audits.late_responses(m.landing_order())
-    runs = m.ranked_runs.select(F.col("seq").alias("_after_seq"), F.col("run_id").alias("landed_after_run_id"))
-    return late.join(runs, "_after_seq").select("response_id", "run_id", "landed_after_run_id")
+    return audits.late_responses(m.landing_order(), m.ranked_runs)
 
 
 def archive_freshness(spark: SparkSession, root: str, now=None) -> DataFrame:
@@ -386,6 +385,34 @@ def archive_backlog(spark: SparkSession, root: str) -> DataFrame:
                                  m.archive, links.page_links(m.archive))
 
 
+def page_rank(spark: SparkSession, root: str) -> DataFrame:
+    """All titles of the wiki, archived or only linked to, ranked by its links."""
+    archive = _model(spark, root).archive
+    return ranking.page_rank(archive, links.page_links(archive))
+
+
+def search_index(spark: SparkSession, root: str) -> DataFrame:
+    """The full-text index of the archive after all runs."""
+    return search.search_index(_model(spark, root).archive)
+
+
+def request_schedule(spark: SparkSession, root: str, gap_micros: int = 1_000_000) -> DataFrame:
+    """When each request of all runs may go out, with ``gap_micros`` between any two."""
+    m = _model(spark, root)
+    return schedule.request_schedule(m.ranked_runs, m.cutoff, m.limited, gap_micros)
+
+
+def archive_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every row that the archive ever held, with the runs between which it was current."""
+    return _model(spark, root).timeline
+
+
+def page_text_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that each run's writes added to or removed from pages already archived."""
+    m = _model(spark, root)
+    return timeline.page_text_changes(m.timeline, m.ranked_runs)
+
+
 def snapshot_publish(spark: SparkSession, root: str, snapshot_root: str | None = None) -> DataFrame:
     """Decide each publishing run's snapshot and write the uploaded and replaced ones.
 

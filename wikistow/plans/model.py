@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wikistow import schemas
 from wikistow.functions.scans import global_rank, running_max_before
-from wikistow.operators import history, listing, merge, reports, revisions, settings
+from wikistow.operators import history, listing, merge, reports, revisions, settings, timeline
 from wikistow.session import stage
 from wikistow.sources.tables import LandedTables
 
@@ -202,12 +202,19 @@ class ArchiveModel:
         return reports.run_report(self.settings, self.guard, self.limited, self.rows, self.rejects)
 
     def landing_order(self) -> DataFrame:
-        """Distinct responses of both tables with the greatest run position landed before each."""
+        """Distinct responses with the greatest run position that landed before each in its own table."""
         seqs = self.ranked_runs.select("run_id", "seq")
-        listed = self.tables.listing_responses.select("response_id", "run_id", F.lit(False).alias("is_revision"))
-        fetched = self.tables.revision_responses.select("response_id", "run_id", F.lit(True).alias("is_revision"))
-        landed = listed.unionByName(fetched).dropDuplicates(["response_id"]).join(seqs, ["run_id"], "left")
-        return running_max_before(landed, ["response_id"], "seq", "max_seq_before")
+        tables = {"listing": self.tables.listing_responses, "revision": self.tables.revision_responses}
+        stamped = [running_max_before(landed.select(F.lit(source).alias("source"), "response_id", "run_id")
+                                      .dropDuplicates(["response_id"]).join(seqs, "run_id"),
+                                      ["response_id"], "seq", "max_seq_before") for source, landed in tables.items()]
+        return stamped[0].unionByName(stamped[1])
+
+    @cached_property
+    def timeline(self) -> DataFrame:
+        """Every past state of the archive (staged; holds page text)."""
+        writes = self.lww.join(self.ranked_runs.select("run_id", "seq"), "run_id")
+        return stage(timeline.archive_timeline(writes, self.base), "timeline")
 
     def latest_fetch(self):
         return self.tables.revision_responses.agg(F.max("fetched_at")).first()[0]
