@@ -14,7 +14,7 @@ reducer as one row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikistow import schemas
@@ -35,18 +35,15 @@ def last_write_wins(rows: DataFrame) -> DataFrame:
     """Reduce each run's repeated writes of one page id to the last one.
 
     The last write is the one with the greatest ``(ns_ord, batch_no, pos)``,
-    whatever its revision id.  The key ``(run_id, page_id)`` is near-unique,
-    so the window groups stay small.
+    whatever its revision id.  It is found without the page texts.
     """
-    last = Window.partitionBy("run_id", "page_id").orderBy(
-        F.col("ns_ord").desc(), F.col("batch_no").desc(), F.col("pos").desc())
-    return rows.withColumn("_rn", F.row_number().over(last)).where("_rn = 1").drop("_rn")
+    return rows.join(_winners(rows, "run_id", "page_id"), ["page_id", *SLOT], "left_semi")
 
 
-def _winners(rows: DataFrame) -> DataFrame:
-    """The slot of each page's last write, from narrow columns only."""
-    last = rows.groupBy("page_id").agg(F.max(write_order()).alias("_last"))
-    return last.select("page_id", *[F.col("_last")[c].alias(c) for c in SLOT])
+def _winners(rows: DataFrame, *group: str) -> DataFrame:
+    """The page and slot of each group's last write, from narrow columns only."""
+    last = rows.groupBy(*group).agg(F.max(F.struct(write_order().alias("at"), "page_id")).alias("_last"))
+    return last.select("_last.page_id", *[F.col("_last.at")[c].alias(c) for c in SLOT])
 
 
 def run_compaction(rows: DataFrame) -> DataFrame:
@@ -55,7 +52,7 @@ def run_compaction(rows: DataFrame) -> DataFrame:
     One row per page id written by any run, taken from the last run that
     wrote it and that run's last write; ``run_id`` names that run.
     """
-    return rows.join(_winners(rows), ["page_id", *SLOT], "left_semi").select("run_id", *COLUMNS)
+    return rows.join(_winners(rows, "page_id"), ["page_id", *SLOT], "left_semi").select("run_id", *COLUMNS)
 
 
 def apply_writes(base: DataFrame, rows: DataFrame) -> DataFrame:

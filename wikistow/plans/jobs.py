@@ -407,6 +407,22 @@ def archive_timeline(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).timeline
 
 
+def _weekly_store(m: ArchiveModel, store_path: str | None, buckets: int):
+    from wikistow.plans.weekly import keep_weekly
+    from wikistow.sources.bucket_store import BucketStore
+    return keep_weekly(m, BucketStore(m.spark, store_path or _scratch(m.spark, "bucket-store"), buckets))
+
+
+def archive_version_history(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Keep the archive by weekly refreshes and list its versions: tag, rows and the runs each applied."""
+    return _weekly_store(_model(spark, root), store_path, 64).history()
+
+
+def archive_manifest(spark: SparkSession, root: str, store_path: str | None = None, buckets: int = 64) -> DataFrame:
+    """Keep the archive by weekly refreshes and list which stored parts make up each version."""
+    return _weekly_store(_model(spark, root), store_path, buckets).stored_parts()
+
+
 def page_text_changes(spark: SparkSession, root: str) -> DataFrame:
     """Lines that each run's writes added to or removed from pages already archived."""
     m = _model(spark, root)
@@ -442,6 +458,14 @@ def snapshot_publish(spark: SparkSession, root: str, snapshot_root: str | None =
     return decisions.drop("seq", "at")
 
 
+def response_landing(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Land the responses of both tables in committed chunks; with the same ``store_path`` a later call goes on."""
+    from wikistow.streaming.landing import ResponseStore, land_responses
+    path = store_path or _scratch(spark, "responses")
+    tables = {source: f"{root.rstrip('/')}/{source}_responses.parquet" for source in ("listing", "revision")}
+    return land_responses(ResponseStore(spark, path), tables, f"{path}/_checkpoint")
+
+
 def incremental_refresh(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
     """Stream the landed responses into the archive and return it once every landed row is applied."""
     from wikistow.sources.tables import LandedTables
