@@ -32,6 +32,16 @@ def test_main_text(spark):
     assert main_text.page_texts(pages.limit(0)).count() == 0
 
 
+def test_links_at_the_borders_of_an_article_stay(spark):
+    words, tags = main_text.fit_weights(spark.createDataFrame([(html,) for html, _ in PAGES], "html string"))
+    assert words.get("a", main_text.LINK_WORD) < 0
+    html = (f"<nav><a>Home</a> <a>News</a></nav><main><article><p><a href=x>All about the river and the old mill</a><p>{WORDS}"
+            f"<x-{'y' * 60}>{WORDS}</x-{'y' * 60}><ul><li><a>First of the links</a><li><a>Second of the links</a></ul></article>"
+            f"<div><a>Read</a> <a>next</a></div></main><footer><a>Terms</a></footer>")
+    assert main_text.main_text(html, words, tags).split("\n") == [
+        "All about the river and the old mill", WORDS, WORDS, "First of the links", "Second of the links"]
+
+
 URLS = [
     ("http://EXAMPLE.org/es/1?x#y", "example.org", "/es/1", "example.org/es/", "block"),
     ("https://www.example.org/en/17", "www.example.org", "/en/17", "example.org/en/1", "block"),
@@ -80,3 +90,15 @@ def test_results_follow_their_own_calls(spark):
     df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, call_id string, tool string, arguments string")
     lines = [json.loads(r.line) for r in chat.chat_lines(df.repartition(3), {"add": {}}).collect()]
     assert [x["content"] or x["tool_call"]["id"] for x in lines] == ["Let me see.", "a", "a1", "b", "b1", "b2", "c", "c1"]
+
+
+def test_arguments_that_cannot_be_written(spark):
+    # Made-up calls: a number out of range, half a surrogate pair, deep nesting, and a schema with two types.
+    tools = {"set": {"type": "object", "properties": {"n": {"type": ["integer", "null"]}}}}
+    arguments = ['{"n":1e999}', '{"m":"\\ud800"}', "[" * 100000, '{"n":null}', '{"n":"x"}', None]
+    rows = [(1, i, "assistant", "", str(i), "set", a) for i, a in enumerate(arguments)]
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, call_id string, tool string, arguments string")
+    got = chat.chat_lines(df, tools).collect()
+    assert [r.problem for r in got] == ["arguments: not JSON"] * 3 + [
+        "call without a result", "arguments.n: not of type integer or null", "arguments: not JSON"]
+    assert json.loads(got[0].line)["tool_call"]["arguments"] == arguments[0]

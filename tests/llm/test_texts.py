@@ -134,3 +134,23 @@ def test_mixing(spark, documents):
     assert abs(-(parts * np.log2(parts)).sum() - 1.4) < 1e-3
     exponent = mixing.find_exponent(shares, max_repeats=3)
     assert abs((0.1 / 0.7) ** (exponent - 1) - 3) < 1e-3
+
+
+def test_repeats_have_places_of_their_own(spark, documents):
+    # Columns named like those of the plan do no harm.
+    named = documents.selectExpr("*", "1 AS copies", "2 AS pass", "3 AS at", "4 AS block")
+    rows = mixing.in_order(mixing.mix_sources(named)).collect()
+    assert {r.copies for r in rows} == {1} and [r._at for r in rows] == sorted(r._at for r in rows)
+    places = defaultdict(set)
+    for r in rows:
+        places[r.doc_id].add((r._pass, r._at))
+    assert any(len(p) == 2 for p in places.values())
+    assert all(len({at for _, at in p}) == len(p) and sorted(p) == sorted(p, key=lambda x: x[1]) for p in places.values())
+
+
+def test_mixing_meets_a_budget(spark):
+    # 64 blocks with about 16 documents of 10 words per source.
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('word ', 10) AS text", "if(id % 3 = 0, 'small', 'large') AS source")
+    for budget in (6000, 30000, 90000):
+        taken = mixing.mix_sources(docs, budget=budget, max_repeats=1).groupBy("source").count().collect()
+        assert abs(sum(r["count"] for r in taken) * 10 - budget) < 0.03 * 30000 and len(taken) == 2

@@ -24,17 +24,20 @@ from wikistow.session import ship_package
 _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None)}
 
 
-def _has_type(value: object, kind: str) -> bool:
+def _has_type(value: object, kind: str | list[str]) -> bool:
+    if isinstance(kind, list):
+        return any(_has_type(value, k) for k in kind)
     if kind in ("number", "integer"):
         number = isinstance(value, (int, float)) and not isinstance(value, bool)
         return number and (kind == "number" or value == int(value))
-    return isinstance(value, _TYPES[kind])
+    return isinstance(value, _TYPES.get(kind, ()))
 
 
 def schema_problem(value: object, schema: Mapping, at: str = "arguments") -> str | None:
     """The first place where ``value`` breaks a schema of ``type, enum, required, properties, additionalProperties, items``."""
     if "type" in schema and not _has_type(value, schema["type"]):
-        return f"{at}: not of type {schema['type']}"
+        kinds = schema["type"]
+        return f"{at}: not of type {kinds if isinstance(kinds, str) else ' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at}: not an allowed value"
     if isinstance(value, dict):
@@ -64,7 +67,11 @@ def canonical_json(value: object) -> str:
 
 
 def _line(row: dict, tools: Mapping[str, Mapping]) -> tuple[str, str | None]:
-    """One line and the problem with its call, if any.  Arguments that can't be parsed stay text."""
+    """One line and the problem with its call, if any.
+
+    Arguments stay text if they can't be parsed or written again, as numbers
+    beyond the range of a double and half surrogate pairs.
+    """
     line, problem = {"role": row["role"], "content": row["text"] or ""}, None
     if row["role"] == "tool":
         line["tool_call_id"] = row["call_id"]
@@ -72,8 +79,10 @@ def _line(row: dict, tools: Mapping[str, Mapping]) -> tuple[str, str | None]:
     elif row["call_id"] is not None:
         arguments = row["arguments"]
         try:
-            arguments = json.loads(arguments or "", parse_constant=_refuse)
-            problem = schema_problem(arguments, tools[row["tool"]]) if row["tool"] in tools else "unknown tool"
+            parsed = json.loads(arguments or "", parse_constant=_refuse)
+            canonical_json(parsed).encode()
+            problem = schema_problem(parsed, tools[row["tool"]]) if row["tool"] in tools else "unknown tool"
+            arguments = parsed
         except (ValueError, RecursionError):
             problem = "arguments: not JSON"
         line["tool_call"] = {"id": row["call_id"], "name": row["tool"], "arguments": arguments}

@@ -45,6 +45,9 @@ _END_P = frozenset("""address article aside blockquote center details dialog dir
 _END_SAME = {"p": (("p",), ("button", "caption", "object", "table", "td", "template", "th")),
              "li": (("li",), ("menu", "ol", "ul")), "dt": (("dd", "dt"), ("dl",)), "dd": (("dd", "dt"), ("dl",)),
              "td": (("td", "th"), ("table", "tr")), "th": (("td", "th"), ("table", "tr")), "tr": (("tr",), ("table",))}
+#: Elements with weights of their own; names that authors made up share one.
+_KNOWN = _VOID | _INLINE | _LEFT_OUT | _CONTENT | _TEXT | _END_P | frozenset(
+    "audio body caption canvas colgroup hgroup html legend map meter output picture progress tbody tfoot thead video".split())
 _ABOUT = frozenset(("has", "no", "with", "without"))
 _SEPARATOR = re.compile(r"[^a-z0-9]+")
 #: Weight of a word or tag that no labelled page shows, and the doubt about the counts.
@@ -70,14 +73,21 @@ def _is_marked(tag: str, labels: list[tuple[str, list[str]]], content: bool) ->
     return False
 
 
+def _name(tag: str) -> str:
+    return tag if tag in _KNOWN or not tag else "other"
+
+
 class _Blocks(HTMLParser):
-    """Collects a page's blocks: text, words by element, tags, and whether they are labelled as content."""
+    """Collects a page's blocks: text, words by element, tags, and the number of the labelled content they are in.
+
+    Articles have positive numbers, other content negative ones, and 0 is none.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, Counter, Counter, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []
-        self.found = False
+        self.blocks: list[tuple[str, Counter, Counter, int]] = []
+        self.open: list[tuple[str, bool, int]] = []
+        self.found, self.contents = False, 0
         self._new()
 
     def _new(self) -> None:
@@ -88,7 +98,7 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.words, self.tags, bool(self.open) and self.open[-1][2]))
+            self.blocks.append((text, self.words, self.tags, self.open[-1][2] if self.open else 0))
             self._new()
         else:
             self.text = []
@@ -112,11 +122,11 @@ class _Blocks(HTMLParser):
             self._close(tag)
         if tag == "body":
             self.open = []
-        left_out, content = self.open[-1][1:] if self.open else (False, False)
+        left_out, content = self.open[-1][1:] if self.open else (False, 0)
         if tag == "br":
             self.text.append(" ")
         if tag in _VOID:
-            self.tags[tag] += not left_out
+            self.tags[_name(tag)] += not left_out
             return
         labels = [(name, [part for part in _SEPARATOR.split(label) if part]) for name, value in attrs
                   if name in ("class", "id", "role") for label in (value or "").lower().split()]
@@ -126,10 +136,15 @@ class _Blocks(HTMLParser):
             left_out, self.found = False, True
         # A header inside an article holds its title.
         left_out = (left_out or tag in _LEFT_OUT or hidden or (tag == "header" and not content)
-                    or (tag not in ("html", "body", "main") and _is_marked(tag, labels, content or tag in _CONTENT)))
-        self.tags[tag] += not left_out
-        self.open.append((tag, left_out, not left_out and (
-            content or tag in _CONTENT or any("main" in parts and _ABOUT.isdisjoint(parts) for _, parts in labels))))
+                    or (tag not in ("html", "body", "main") and _is_marked(tag, labels, bool(content) or tag in _CONTENT)))
+        self.tags[_name(tag)] += not left_out
+        if tag == "article" and content <= 0:
+            self.contents += 1
+            content = self.contents
+        elif not content and (tag in _CONTENT or any("main" in parts and _ABOUT.isdisjoint(parts) for _, parts in labels)):
+            self.contents += 1
+            content = -self.contents
+        self.open.append((tag, left_out, 0 if left_out else content))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -144,10 +159,10 @@ class _Blocks(HTMLParser):
             return
         self.text.append(data)
         inside = next((t for t, _, _ in reversed(self.open) if t == "a" or t not in _INLINE), "")
-        self.words[inside] += len(data.split())
+        self.words[_name(inside)] += len(data.split())
 
 
-def page_blocks(html: str) -> list[tuple[str, Counter, Counter, bool]]:
+def page_blocks(html: str) -> list[tuple[str, Counter, Counter, int]]:
     """The blocks of a page in order, without those in elements that are left out."""
     parser = _Blocks()
     parser.feed(html)
@@ -157,7 +172,11 @@ def page_blocks(html: str) -> list[tuple[str, Counter, Counter, bool]]:
 
 
 def main_text(html: str, words: dict[str, float], tags: dict[str, float]) -> str:
-    """The run of blocks with the highest score, one block per line."""
+    """The run of blocks with the highest score, one block per line.
+
+    A run that ends inside an article, or other labelled content, goes on to its
+    border, so that links at its beginning or end stay.
+    """
     blocks = page_blocks(html)
     best, found, total, start = 0.0, (0, 0), 0.0, 0
     for i, (_, by_element, by_tag, _) in enumerate(blocks):
@@ -167,7 +186,12 @@ def main_text(html: str, words: dict[str, float], tags: dict[str, float]) -> str
         total += sum(n * tags.get(t, TAG) for t, n in by_tag.items())
         if total > best:
             best, found = total, (start, i + 1)
-    return "\n".join(text for text, _, _, _ in blocks[slice(*found)])
+    start, end = found
+    while 0 < start < end and blocks[start][3] and blocks[start - 1][3] == blocks[start][3]:
+        start -= 1
+    while start < end < len(blocks) and blocks[end][3] and blocks[end][3] == blocks[end - 1][3]:
+        end += 1
+    return "\n".join(text for text, _, _, _ in blocks[start:end])
 
 
 def fit_weights(pages: DataFrame, html: str = "html") -> tuple[dict[str, float], dict[str, float]]:
@@ -175,8 +199,8 @@ def fit_weights(pages: DataFrame, html: str = "html") -> tuple[dict[str, float],
 
     Each is the log odds of standing inside the labelled content; a word's
     weight is not below that of an unknown link word, and a tag's not above 0.
-    Counts are added up by Spark, one row per element name.  Authors can make up
-    element names, so only the 500 most frequent get a weight of their own.
+    Counts are added up by Spark, one row per element of HTML and one for all
+    names that authors made up.
     """
     ship_package(pages.sparkSession)
     schema = "kind string, name string, inside long, outside long"
@@ -190,7 +214,7 @@ def fit_weights(pages: DataFrame, html: str = "html") -> tuple[dict[str, float],
                     for _, words, tags, content in blocks:
                         for kind, counts in (("word", words), ("tag", tags)):
                             for name, n in counts.items():
-                                seen[kind, name[:40], content] += n
+                                seen[kind, name, bool(content)] += n
         names = sorted({key[:2] for key in seen})
         yield pa.RecordBatch.from_pydict({
             "kind": pa.array([k for k, _ in names], pa.string()), "name": pa.array([n for _, n in names], pa.string()),
@@ -198,8 +222,7 @@ def fit_weights(pages: DataFrame, html: str = "html") -> tuple[dict[str, float],
             "outside": pa.array([seen[k, n, False] for k, n in names], pa.int64())})
 
     totals = (pages.select(html).mapInArrow(count, schema).groupBy("kind", "name")
-              .agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-              .orderBy(F.desc(F.col("inside") + F.col("outside")), "name").limit(500).collect())
+              .agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect())
     weights: dict[str, dict[str, float]] = {"word": {}, "tag": {}}
     for r in totals:
         prior = TAG if r["kind"] == "tag" else LINK_WORD if r["name"] == "a" else WORD

@@ -9,7 +9,7 @@ one repeated least.
 The weights are then realised within a token budget.  Each source's documents
 lie in ``BLOCKS`` blocks by a hash.  Every pass over a source takes its blocks
 in a new random order and stops when the source's part of the budget is used
-up.  Only token sums per source and block are ordered, never documents, so a
+up.  A block's place in a pass is its place in the whole mix.  Only token sums per source and block are ordered, never documents, so a
 source of any size is mixed alike.
 """
 
@@ -65,36 +65,38 @@ def find_exponent(shares: DataFrame, entropy: float | None = None, max_repeats:
 
 
 def mixing_plan(blocks: DataFrame, exponent: float, budget: int | None = None, seed: int = 0) -> DataFrame:
-    """How often every block is taken: ``source, block, copies, first_at``.
+    """Which pass takes which block, and where in the mix: ``source, block, pass, at``.
 
     ``blocks`` has ``source, block, tokens``.  Without a ``budget`` (in tokens)
-    the smallest one is used that takes every document once.  ``first_at`` (0 to
-    1) is where in the mix the block first comes.
+    the smallest one is used that takes every document once.  ``at`` (0 to 1) is the
+    part of the source's own share that comes before the block in that pass.
     """
     sources = blocks.groupBy("source").agg(F.sum("tokens").alias("total"))
     power = F.pow("total", F.lit(exponent))
     scale = sources.agg(F.sum(power), F.max(F.col("total") / power)).first()
     factor = scale[1] if budget is None else budget / (scale[0] or 1)
-    passes = sources.withColumn("quota", power * F.lit(float(factor or 0)))
-    known = blocks.join(passes, blocks.source.eqNullSafe(passes.source)).drop(passes.source)
     # Whole passes take every block; the last pass takes blocks in its own order up to the quota.
-    whole = F.floor(F.col("quota") / F.col("total") + 1e-9)
-    rest = F.col("quota") - whole * F.col("total")
-    order = Window.partitionBy("source").orderBy(F.xxhash64("block", whole, F.lit(seed)), "block")
-    before = F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens") / 2
-    first = Window.partitionBy("source").orderBy(F.xxhash64("block", F.lit(0).cast("long"), F.lit(seed)), "block")
-    start = F.sum("tokens").over(first.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")
-    return known.select("source", "block", (whole + (before <= rest).cast("int")).cast("int").alias("copies"),
-                        (start / F.greatest("quota", "total")).alias("first_at"))
+    quotas = (sources.withColumn("quota", power * F.lit(float(factor or 0)))
+              .withColumn("whole", F.floor(F.col("quota") / F.col("total") + 1e-9)))
+    known = blocks.join(quotas, blocks.source.eqNullSafe(quotas.source)).drop(quotas.source)
+    passes = known.withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("whole").cast("int") + 1)))
+    order = Window.partitionBy("source", "pass").orderBy(F.xxhash64("block", "pass", F.lit(seed)), "block")
+    before = F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")
+    rest = F.col("quota") - F.col("whole") * F.col("total")
+    placed = passes.withColumn("before", before).where(
+        (F.col("pass") <= F.col("whole")) | (F.col("before") + F.col("tokens") / 2 <= rest))
+    return placed.select("source", "block", "pass", (
+        ((F.col("pass") - 1) * F.col("total") + F.col("before")) / F.greatest("quota", "total")).alias("at"))
 
 
 def mix_sources(documents: DataFrame, budget: int | None = None, entropy: float | None = None,
                 max_repeats: float = MAX_REPEATS, seed: int = 0) -> DataFrame:
-    """``documents`` with each row repeated as often as the mix takes it, in column ``_pass`` from 1.
+    """``documents`` with each row repeated as often as the mix takes it, with ``_pass`` (from 1), ``_block`` and ``_at``.
 
-    NULL is a source of its own.  Documents without tokens count as one token,
-    so that they are mixed like the others.  With a budget below one pass, rows
-    are left out; the budget is met to within half a block per source.
+    Sorted by ``_at``, the rows are the mix.  NULL is a source of its own.  Documents
+    without tokens count as one token, so that they are mixed like the others.
+    With a budget below one pass, rows are left out; the budget is met to within
+    half a block per source.  Names that start with an underscore are reserved.
     """
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int")
     tokens = F.greatest(n_tokens("text"), F.lit(1))
@@ -103,15 +105,19 @@ def mix_sources(documents: DataFrame, budget: int | None = None, entropy: float
     total = blocks.agg(F.sum("tokens")).first()[0] or 1
     shares = blocks.groupBy("source").agg((F.sum("tokens") / total).alias("share"))
     plan = stage(mixing_plan(blocks, find_exponent(shares, entropy, max_repeats), budget, seed), "mixing-plan")
-    plan = plan.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "copies", "first_at")
-    planned = documents.withColumn("_at", block).join(
-        plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_at") == F.col("_block")))
-    return (planned.where("copies > 0").withColumn("_pass", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*documents.columns, "_pass", F.col("_block"), F.col("first_at").alias("_first_at")))
+    plan = plan.select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.col("pass").alias("_pass"), F.col("at").alias("_at"))
+    return documents.withColumn("_own", block).join(
+        plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_own") == F.col("_block"))).select(
+        *documents.columns, "_pass", "_block", "_at")
+
+
+def in_order(mixed: DataFrame) -> DataFrame:
+    """The rows of ``mix_sources`` in the order of the mix; those of one block in random order."""
+    return mixed.orderBy("_at", F.xxhash64("doc_id", "_pass"), "doc_id")
 
 
 def mixing_schedule(documents: DataFrame) -> DataFrame:
-    """Which document is taken in which pass: ``doc_id, source, pass, block, first_at``."""
+    """Which document is taken in which pass, and where in the mix: ``doc_id, source, pass, block, at``."""
     mixed = mix_sources(documents.select("doc_id", "source", "text"))
     return mixed.select("doc_id", "source", F.col("_pass").alias("pass"), F.col("_block").alias("block"),
-                        F.col("_first_at").alias("first_at"))
+                        F.col("_at").alias("at"))
