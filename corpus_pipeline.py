@@ -38,8 +38,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document at least once, those of small sources up to twice."""
-    return mixing.mix_sources(docs.select(*COLUMNS)).select(*COLUMNS)
+    """Every document at least once, those of small sources up to twice, stored in the order of the mix."""
+    return mixing.in_order(mixing.mix_sources(docs.select(*COLUMNS))).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
