@@ -9,6 +9,8 @@ features (entry counts and cursors), so page text never enters a window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,14 +26,14 @@ def listing_decode(responses: DataFrame) -> DataFrame:
     return decode_listing_rows(responses).dropDuplicates(["response_id"])
 
 
-def decode_listing_rows(responses: DataFrame) -> DataFrame:
+def decode_listing_rows(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Decode every landed listing response, landed copies included.
 
     Columns: response_id, run_id, ns_ord, namespace, batch_no, failure,
     has_query, entries, cont, apcontinue, plus ``allpages`` (the decoded
     entries) for the later steps.  ``failure`` is ``transport`` (no status or
     an error), ``status`` (not 200), ``decode`` (not one JSON object of the
-    listing shape) or NULL.
+    listing shape) or NULL.  Columns named in ``keep`` come along.
     """
     parsed = decode.parse_listing(F.col("body"))
     failure = (F.when(decode.transport_failed(F.col("status"), F.col("error")), F.lit("transport"))
@@ -39,7 +41,7 @@ def decode_listing_rows(responses: DataFrame) -> DataFrame:
                .when(decode.undecodable_listing(F.col("body"), parsed), F.lit("decode")))
     decoded = responses.select(
         "response_id", "run_id", "ns_ord", "namespace", "batch_no", parsed.alias("_p"), failure.alias("failure"),
-        F.json_object_keys("body").alias("_keys"))
+        F.json_object_keys("body").alias("_keys"), *[c for c in keep if c != "run_id"])
     ok = F.col("failure").isNull()
     query = F.col("_p.query")
     return (decoded.select(
@@ -49,7 +51,8 @@ def decode_listing_rows(responses: DataFrame) -> DataFrame:
         F.when(ok, decode.text(F.col("_p")["continue"]["continue"])).alias("cont"),
         F.when(ok, decode.text(F.col("_p")["continue"]["apcontinue"])).alias("apcontinue"),
         F.when(ok, F.transform(query["allpages"], lambda e: F.struct(
-            e["pageid"].alias("pageid"), e["ns"].alias("ns"), decode.text(e["title"]).alias("title")))).alias("allpages")))
+            e["pageid"].alias("pageid"), e["ns"].alias("ns"), decode.text(e["title"]).alias("title")))).alias("allpages"),
+        *[c for c in keep if c != "run_id"]))
 
 
 def _latest_per_batch(decoded: DataFrame) -> DataFrame:

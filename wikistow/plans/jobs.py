@@ -476,24 +476,28 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str | None =
                                  f"{base}/revision_responses.parquet", state, f"{state}/_checkpoint")
 
 
-def listing_scan(spark: SparkSession, root: str, transport) -> DataFrame:
-    """Scan every run's configured namespaces and land one row per listing response.
-
-    ``transport`` makes the requests, for example ``mediawiki.HttpTransport()``.
-    """
-    from wikistow.sources import mediawiki
-    m = _model(spark, root)
-    return mediawiki.scan_listing(m.namespaces, m.settings, transport)
-
-
-def revision_fetch(spark: SparkSession, root: str, transport) -> DataFrame:
-    """Fetch the latest revision of every kept entry's title; one landed row per slot.
-
-    ``transport`` makes the requests, for example ``mediawiki.HttpTransport()``.
-    """
-    from wikistow.sources import mediawiki
-    m = _model(spark, root)
-    return mediawiki.fetch_revisions(m.limited, m.settings, transport)
+def _recorded_site(spark: SparkSession, root: str, log_path: str | None):
+    """The recorded site of a folder behind a request log, and the scans to run against it."""
+    from wikistow.sources.request_log import RequestLog
+    from wikistow.sources.site import RecordedSite
+    exchanges = spark.read.parquet(f"{root.rstrip('/')}/recorded_exchanges.parquet").withColumnRenamed("scan_id", "run_id")
+    scans = spark.read.parquet(f"{root.rstrip('/')}/recorded_scans.parquet").select(
+        F.col("scan_id").alias("run_id"), "api_url", F.lit(None).cast("string").alias("user_agent"), "namespaces", "page_limit")
+    return RequestLog(spark, log_path or _scratch(spark, "request-log"), RecordedSite(exchanges)), scans
+
+
+def recorded_listings(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
+    """List the pages of a recorded site through the live job's requests: one row per batch asked for."""
+    from wikistow.plans.live import scan_listings
+    return scan_listings(*_recorded_site(spark, root, log_path)).select(
+        F.col("run_id").alias("scan_id"), "ns_ord", "namespace", "batch_no", "url", "status", "body", "failure")
+
+
+def live_archive(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
+    """Archive a recorded site by the live job; a later call with the same ``log_path`` goes on where it ended."""
+    from wikistow.plans.live import archive_site
+    log, scans = _recorded_site(spark, root, log_path)
+    return archive_site(log, scans, spark.createDataFrame([], schemas.ARCHIVE)).archive
 
 
 def overlapping_runs(spark: SparkSession, root: str) -> DataFrame:
