@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wikistow import schemas
 from wikistow.operators import (audits, links, listing, ranking, reports, revisions, schedule, search, settings,
-                                timeline)
+                                templates, timeline)
 from wikistow.plans.model import ArchiveModel, run_order, run_point
 
 ARCHIVE = schemas.ARCHIVE_COLUMNS
@@ -377,6 +377,11 @@ def page_links(spark: SparkSession, root: str) -> DataFrame:
     return links.page_links(_model(spark, root).archive)
 
 
+def template_values(spark: SparkSession, root: str) -> DataFrame:
+    """The parameters of all templates in the archive after all runs."""
+    return templates.template_values(_model(spark, root).archive)
+
+
 def archive_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Listed pages that the archive after all runs lacks, with the number of pages linking to them."""
     m = _model(spark, root)
