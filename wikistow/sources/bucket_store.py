@@ -21,13 +21,11 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wikistow import schemas
 from wikistow.sources import fs
 
-#: Rows in one file of a bucket, about.
-FILE_ROWS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Part:
@@ -54,10 +52,13 @@ class Manifest:
 
 
 class BucketStore:
-    """Versions of an archive at ``root``; ``buckets`` counts for a new store only."""
+    """Versions of an archive at ``root``; ``buckets`` counts for a new store only.
+
+    ``schema`` may name other columns than the archive's, as long as ``page_id`` is one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, schema: StructType = schemas.ARCHIVE):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
         newest = self.newest()
         self.buckets = newest.buckets if newest else buckets
 
@@ -85,26 +86,30 @@ class BucketStore:
         parts = manifest.parts if manifest else {}
         folders = [part.folder for b, part in sorted(parts.items()) if buckets is None or b in buckets]
         if not folders:
-            return self.spark.createDataFrame([], schemas.ARCHIVE)
-        return self.spark.read.schema(schemas.ARCHIVE).parquet(*(f"{self.root}/parts/{folder}" for folder in folders))
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.root}/parts/{folder}" for folder in folders))
+
+    def buckets_of(self, pages: DataFrame) -> list[int]:
+        """The buckets that hold any of ``pages``."""
+        return sorted(row[0] for row in pages.select(self.bucket()).distinct().collect())
 
     def commit(self, rows: DataFrame, pages: DataFrame | None = None, tag: str | None = None,
                run_ids: Sequence[int] = ()) -> Manifest:
         """Replace the stored rows of ``pages`` (by default those of ``rows``) by ``rows``, as a new version.
 
-        ``rows`` has one row per page.  Only the buckets of those pages are written.
+        Only the buckets of those pages are written.
         """
         last = self.newest()
         version, parts = (last.version + 1, dict(last.parts)) if last else (0, {})
         pages = (rows if pages is None else pages).select("page_id")
-        touched = sorted(row[0] for row in pages.select(self.bucket()).distinct().collect())
+        touched = self.buckets_of(pages)
         if touched:
             kept = self.read(last.version, touched).join(pages, "page_id", "left_anti") if last else rows.limit(0)
-            merged = kept.select(*schemas.ARCHIVE_COLUMNS).unionByName(rows.select(*schemas.ARCHIVE_COLUMNS))
+            merged = kept.select(*self.schema.names).unionByName(rows.select(*self.schema.names))
             folder = f"{version:06d}-{uuid.uuid4().hex[:12]}"
-            files = 1 + (last.rows if last else 0) // (self.buckets * FILE_ROWS)
-            (merged.withColumn("bucket", self.bucket())
-             .repartition("bucket", F.pmod(F.xxhash64("page_id"), F.lit(files))).sortWithinPartitions("bucket", "page_id")
+            # Splits large buckets over several tasks, even if one page has most of the rows, and joins small ones.
+            (merged.withColumn("bucket", self.bucket()).hint("rebalance", F.col("bucket"))
+             .sortWithinPartitions("bucket", "page_id")
              .write.partitionBy("bucket").parquet(f"{self.root}/parts/{folder}"))
             written = self.spark.read.schema("page_id long, bucket int").parquet(f"{self.root}/parts/{folder}")
             counts = {row["bucket"]: row["count"] for row in written.groupBy("bucket").count().collect()}

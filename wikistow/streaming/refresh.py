@@ -3,18 +3,20 @@
 Listing and revision responses are read as file streams and handled in
 micro-batches by ``foreachBatch``.  Each micro-batch:
 
-1. is skipped when an archive version tagged with its batch id is already
-   committed (a replayed batch changes nothing);
+1. is skipped when it is already committed (a replayed batch changes nothing);
 2. appends its rows to the landed staging tables (one folder per batch id
    and attempt; a replay lands copies, which collapse by response id);
 3. recomputes the last writes of every run the batch touched, from all rows
-   landed so far for those runs, and replaces those runs' rows in the writes
-   table (a versioned table of ``last_write_wins`` rows of all runs);
-4. folds the writes table onto the prior archive in run order and commits the
-   result as a new archive version tagged with the batch id.  The rejects of
-   the touched runs are written before that, so a crash can't lose them.
+   landed so far for those runs, and compares them with the stored ones;
+4. commits the pages whose writes differ as a new version tagged with the
+   batch id.  The rejects of the touched runs are written before that, so a
+   crash can't lose them.
 
-Because every fold orders writes by ``(started_at, run_id)`` and slot, a late
+The store keeps every run's last write of each page and marks the current one,
+so one commit covers the archive and its history.  It is kept in buckets of
+pages: a batch that changes one page writes one bucket.
+
+Because writes are ordered by ``(started_at, run_id)`` and slot, a late
 row of an earlier run never overrides a later run, and the archive after the
 last batch equals the batch job's archive however the rows were split into
 micro-batches.  Progress is kept in the stream's checkpoint; a restart resumes
@@ -27,17 +29,24 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wikistow import schemas
 from wikistow.operators import merge, revisions
 from wikistow.plans.model import ArchiveModel
 from wikistow.session import stage
-from wikistow.sources.archive_store import ArchiveStore
+from wikistow.sources import fs
+from wikistow.sources.bucket_store import BucketStore
 from wikistow.sources.tables import LandedTables
 
 _ENVELOPE = ["kind", "response_id", "run_id", "ns_ord", "namespace", "batch_no", "pos", "listed_page_id",
              "listed_title", "status", "body", "error", "received_at", "fetched_at"]
-WRITE_COLUMNS = ["run_id", "started_at", "ns_ord", "batch_no", "pos", *schemas.ARCHIVE_COLUMNS]
+
+#: A page as one run left it, or as the prior archive had it (no run).
+WRITES = T.StructType([
+    T.StructField("current", T.BooleanType()), T.StructField("digest", T.LongType()),
+    T.StructField("started_at", T.TimestampType()), T.StructField("run_id", T.LongType()),
+    *(T.StructField(name, T.IntegerType()) for name in schemas.SLOT[1:]), *schemas.ARCHIVE.fields])
 
 
 def _envelope(df: DataFrame, kind: str) -> DataFrame:
@@ -55,18 +64,25 @@ def _envelope(df: DataFrame, kind: str) -> DataFrame:
 
 
 class ArchiveRefresh:
-    """The state of one streaming refresh: archive store, landed staging and writes table."""
+    """The state of one streaming refresh: the stored writes and the landed staging tables."""
 
     def __init__(self, spark: SparkSession, state_root: str, static: LandedTables):
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.static = static
-        self.store = ArchiveStore(spark, f"{self.root}/archive")
-        self.writes = _VersionedTable(spark, f"{self.root}/writes")
+        self.store = BucketStore(spark, f"{self.root}/writes", schema=WRITES)
+
+    def last_batch(self) -> int:
+        """The id of the last committed micro-batch, -1 before the first."""
+        newest = self.store.newest()
+        return int(newest.tag.removeprefix("batch-")) if newest else -1
+
+    def archive(self, version: int | None = None) -> DataFrame:
+        """The archive after the last committed micro-batch, or as of an earlier version."""
+        return self.store.read(version).where("current").select(*schemas.ARCHIVE_COLUMNS)
 
     def _landed(self, kind: str, schema) -> DataFrame:
         path = f"{self.root}/landed/{kind}"
-        from wikistow.sources import fs
         if not fs.exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -77,18 +93,18 @@ class ArchiveRefresh:
         Responses can land before their run is registered.  Such a run is applied
         by the first batch after its registration.
         """
-        from wikistow.sources import fs
         landed = self._landed("listing", schemas.LISTING_RESPONSES).select("run_id").distinct()
         applied = f"{self.root}/applied"
         if fs.exists(self.spark, applied):
-            landed = landed.join(self.spark.read.parquet(applied).select("run_id"), "run_id", "left_anti")
+            # A batch that failed before its commit has applied nothing.
+            done = self.spark.read.parquet(applied).where(F.col("batch_id") <= self.last_batch())
+            landed = landed.join(done.select("run_id"), "run_id", "left_anti")
         runs = self.static.refreshed().archive_runs.select("run_id")
         return batch.select("run_id").unionByName(landed).distinct().join(runs, "run_id", "left_semi")
 
     def apply_batch(self, batch: DataFrame, batch_id: int, commit: bool = True) -> None:
-        """Apply one micro-batch; ``commit=False`` stops before the archive commit."""
-        tag = f"batch-{batch_id}"
-        if tag in self.store.tags():
+        """Apply one micro-batch; ``commit=False`` stops before the commit."""
+        if batch_id <= self.last_batch():
             return
         # Each attempt lands into its own folder; a replayed batch lands its rows
         # again, and the copies collapse because they share response ids.
@@ -100,52 +116,44 @@ class ArchiveRefresh:
         listing = self._landed("listing", schemas.LISTING_RESPONSES).join(touched, "run_id", "left_semi")
         fetched = self._landed("revision", schemas.REVISION_RESPONSES).join(touched, "run_id", "left_semi")
         model = ArchiveModel(self.static.refreshed().with_tables(listing_responses=listing, revision_responses=fetched))
-        fresh = model.lww.select(*WRITE_COLUMNS)
         # Rejects go first: a crash before the commit repeats the batch, one after it would lose them.
         model.rejects.select(*revisions.REJECT_COLUMNS).write.parquet(
             f"{self.root}/rejects/batch_id={batch_id}/attempt={attempt}")
-        kept = self.writes.read(WRITE_COLUMNS).join(touched, "run_id", "left_anti")
-        writes = self.writes.commit(kept.unionByName(fresh))
-        if not commit:
-            return
-        archive = merge.apply_writes(self.static.archive_base.select(*schemas.ARCHIVE_COLUMNS), writes)
         touched.write.parquet(f"{self.root}/applied/batch_id={batch_id}/attempt={attempt}")
-        self.store.commit(archive, tag=tag)
+        writes, pages = self._changes(stage(_stored(model.lww), "refresh-writes"), touched)
+        if commit:
+            self.store.commit(_mark_current(writes), pages, tag=f"batch-{batch_id}")
 
-    def archive(self) -> DataFrame:
-        return self.store.read()
+    def _changes(self, fresh: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """All writes of the pages that the touched runs now write differently, and those pages.
 
+        Before the first commit these are all pages, those of the prior archive included.
+        """
+        if not self.store.versions():
+            base = self.static.archive_base.select(*schemas.ARCHIVE_COLUMNS)
+            unwritten = {name: F.lit(None).cast(WRITES[name].dataType) for name in ("started_at", *schemas.SLOT)}
+            return _stored(base.withColumns(unwritten)).unionByName(fresh), None
+        before = self.store.read().join(touched, "run_id", "left_semi")
+        both = fresh.select("page_id", "digest", F.lit(1).alias("n")).unionByName(
+            before.select("page_id", "digest", F.lit(-1).alias("n")))
+        differing = both.groupBy("page_id", "digest").agg(F.sum("n").alias("n")).where("n <> 0")
+        pages = stage(differing.select("page_id").distinct(), "refresh-pages")
+        others = self.store.read(buckets=self.store.buckets_of(pages)).join(touched, "run_id", "left_anti")
+        return others.unionByName(fresh).join(pages, "page_id", "left_semi"), pages
 
-class _VersionedTable:
-    """A small versioned Parquet table: each commit writes a new folder, readers take the newest."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def _newest(self) -> int | None:
-        from wikistow.sources import fs
-        done = [int(n.split("=")[1]) for n in fs.list_dirs(self.spark, self.root)
-                if n.startswith("version=") and fs.exists(self.spark, f"{self.root}/{n}/_SUCCESS")]
-        return max(done) if done else None
-
-    def read(self, columns: list[str]) -> DataFrame:
-        newest = self._newest()
-        if newest is None:
-            schema = ", ".join(f"{c} {t}" for c, t in _WRITE_TYPES.items())
-            return self.spark.createDataFrame([], schema).select(*columns)
-        return self.spark.read.parquet(f"{self.root}/version={newest:06d}").select(*columns)
 
-    def commit(self, df: DataFrame) -> DataFrame:
-        from wikistow.sources import fs
-        existing = [int(n.split("=")[1]) for n in fs.list_dirs(self.spark, self.root) if n.startswith("version=")]
-        number = max(existing, default=0) + 1
-        path = f"{self.root}/version={number:06d}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+def _stored(writes: DataFrame) -> DataFrame:
+    """``writes`` in the store's columns; ``digest`` tells apart any two different ones without their texts."""
+    columns = ["started_at", *schemas.SLOT, *schemas.ARCHIVE_COLUMNS]
+    # The hash skips NULLs, so their places are hashed too.
+    digest = F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))
+    return writes.select(F.lit(None).cast("boolean").alias("current"), digest.alias("digest"), *columns)
 
 
-_WRITE_TYPES = {"run_id": "bigint", "started_at": "timestamp", "ns_ord": "int", "batch_no": "int", "pos": "int",
-                **{f.name: f.dataType.simpleString() for f in schemas.ARCHIVE.fields}}
+def _mark_current(writes: DataFrame) -> DataFrame:
+    """Mark each page's last write; the prior archive's row comes before all runs."""
+    last = writes.groupBy("page_id").agg(F.max(merge.write_order()).alias("_last"))
+    return writes.join(last, "page_id").withColumn("current", merge.write_order().eqNullSafe(F.col("_last"))).drop("_last")
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -155,7 +163,6 @@ def stream_path(spark: SparkSession, path: str) -> str:
     single file is turned into a pattern that matches exactly that file (its
     last character as a one-character class).
     """
-    from wikistow.sources import fs
     if fs.is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
