@@ -92,6 +92,28 @@ def test_results_follow_their_own_calls(spark):
     assert [x["content"] or x["tool_call"]["id"] for x in lines] == ["Let me see.", "a", "a1", "b", "b1", "b2", "c", "c1"]
 
 
+CHAINED = "conv_id long, turn int, role string, text string, call_id string, tool string, arguments string, waits_for string"
+
+
+def test_calls_follow_the_results_they_wait_for(spark):
+    # Made-up calls: c99 is logged first and waits for c98, and so on down to c0; each has a result.
+    rows = [(1, 99 - i, "assistant", "", f"c{i}", "add", "{}", f"c{i - 1}" if i else "none such") for i in range(100)]
+    rows += [(1, 0, "tool", "", f"c{i}", None, None, None) for i in range(100)]
+    # A circle of two with a third call behind it, one that waits for itself, and one in another conversation.
+    waits = [("a", "b"), ("b", "a"), ("c", "b"), ("d", "d"), ("e", None), ("f", "e"), ("g", "e")]
+    rows += [(2, i, "assistant", "", c, "add", "{}", w) for i, (c, w) in enumerate(waits)]
+    rows += [(3, 7, "assistant", "", "a", "add", "{}", "e"), (None, 1, "assistant", "", "a", "add", "{}", "a")]
+    got = chat.chat_lines(spark.createDataFrame(rows, CHAINED).repartition(5), {"add": {}}).collect()
+    assert [(r.call_id, r.depth, r.step) for r in got if r.conv_id == 1] == [(f"c{i}", i, s) for i in range(100) for s in (0, 1)]
+    circle, alone = "calls wait for each other", "call without a result"
+    assert [(r.turn, r.call_id, r.depth, r.problem) for r in got if r.conv_id == 2] == [
+        (0, "a", 0, circle), (1, "b", 0, circle), (2, "c", 0, circle), (3, "d", 0, circle),
+        (4, "e", 0, alone), (5, "f", 1, alone), (6, "g", 1, alone)]
+    assert [(r.turn, r.depth) for r in got if r.conv_id == 3] == [(7, 0)]
+    assert len(got) == len(rows)
+    assert chat.chat_lines(spark.createDataFrame([], CHAINED), {}).collect() == []
+
+
 def test_arguments_that_cannot_be_written(spark):
     # Made-up calls: a number out of range, half a surrogate pair, deep nesting, and a schema with two types.
     tools = {"set": {"type": "object", "properties": {"n": {"type": ["integer", "null"]}}}}
