@@ -1,5 +1,6 @@
 """Encoding, quality, secrets, toxicity and mixing."""
 
+import hashlib
 import math
 import random
 import re
@@ -73,6 +74,27 @@ def test_secrets(spark):
     assert masked[0] == 'é [secret]" and [secret]' and masked[1] == "see [secret] here" and masked[5] is None
 
 
+def test_secret_report_matches_a_plain_scan(spark):
+    # Made-up credentials, some inside others, one repeated row, and texts without any.
+    key, code = "Zq7Xw2Lp9Vt4Rk8Jm3Bn6Hd1", "0123456789abcdef01234567"
+    texts = [f"é token={code} {key} AKIA{'Q7' * 9} api_key: '{key}'", f"{key} secret={key} {key}", f"{code}, {'ab' * 11}, passwd=12345",
+             "AKIA" + "A" * 15 + " TOKEN=abcdef", "", None, f"{key} secret={key} {key}"]
+    forms = [("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
+             ("access", r"(AKIA[A-Z0-9]+)", 20), ("hex", r"([0-9a-f]+)", 24)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in secret_scan.secret_report(df).collect()}
+    assert sorted(got) == list(range(len(texts)))
+    for i, text in enumerate(texts):
+        known = sorted((m.start(), k, m.end()) for k, (_, form, least) in enumerate(forms)
+                       for m in re.finditer(form, text or "") if len(m[1]) >= least)
+        keys = [(m.start(), 3, m.end()) for m in re.finditer(key, text or "") if not any(a <= m.start() and m.end() <= b for a, _, b in known)]
+        names = [name for name, _, _ in forms] + ["entropy"]
+        base, spans = (",".join(f"{a}".join((f"{names[k]}:", f":{b}")) for a, k, b in found) for found in (known, sorted(known + keys)))
+        assert [got[i].n_assign, got[i].n_access, got[i].n_hex] == [sum(k == kind for _, k, _ in known) for kind in range(3)]
+        assert got[i].base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+        assert got[i].spans == spans
+
+
 def test_random_letters_are_secrets():
     allowed = re.compile("|".join(secret_scan.ALLOWED))
     # Keys made up for this test: letters only, in one case, with a separator, and with a last digit.

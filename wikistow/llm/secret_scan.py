@@ -117,11 +117,16 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """All spans in order of start and kind; random ones inside a known form are left out."""
     known = known_secrets(text)
     found = list(known)
+    # Both kinds of spans come by start, so one walk over the known ones finds how far they reach.
+    passed = reach = 0
     for m in _CANDIDATE.finditer(text):
         if not allowed.fullmatch(m[0]) and not (_NAME.fullmatch(m[0]) and looks_like_words(m[0])):
             for a, b in random_spans(m[0]):
                 a, b = a + m.start(), b + m.start()
-                if not any(s <= a and b <= e for s, _, e in known):
+                while passed < len(known) and known[passed][0] <= a:
+                    reach = max(reach, known[passed][2])
+                    passed += 1
+                if b > reach:
                     found.append((a, 3, b))
     return sorted(found)
 
