@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from wikistow import schemas
 from wikistow.operators import (audits, links, listing, ranking, reports, revisions, schedule, search, settings,
                                 templates, timeline)
-from wikistow.plans.model import ArchiveModel, run_order, run_point
+from wikistow.plans.model import ArchiveModel
+from wikistow.session import stage
 
 ARCHIVE = schemas.ARCHIVE_COLUMNS
 SLOT = list(schemas.SLOT)
@@ -437,30 +438,22 @@ def page_text_changes(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_publish(spark: SparkSession, root: str, snapshot_root: str | None = None) -> DataFrame:
     """Decide each publishing run's snapshot and write the uploaded and replaced ones.
 
-    Snapshots are written only from a committed archive version.  Walking the
-    publishing runs in run order, the archive as of each run is committed by
-    applying only the writes of the runs since the previous commit to that
-    commit, then exported under the decided tag and name (replacing an
-    existing one only for ``replaced``).
+    Snapshots are written only after the archive is committed.  Each one is read
+    from the table of all past states, as the archive was just after its run, and
+    written once under the decided tag and name (replacing an existing one only
+    for ``replaced``).
     """
-    from wikistow.operators import merge
     from wikistow.sources import snapshots
-    from wikistow.sources.archive_store import ArchiveStore
     m = _model(spark, root)
     decisions = reports.snapshot_publish(m.settings, m.report, m.tables.archive_runs, m.tables.release_assets)
-    decisions = decisions.join(m.ranked_runs.select("run_id", F.unix_micros("started_at").alias("at"), "seq"), "run_id").orderBy("seq")
+    decisions = stage(decisions.join(m.ranked_runs.select("run_id", "seq"), "run_id"), "snapshot-decisions")
     out_root = snapshot_root or _scratch(spark, "snapshots")
-    store = ArchiveStore(spark, _scratch(spark, "publish-store"))
-    order = run_order()
-    previous, after = m.base, None
-    for row in decisions.where(F.col("action").isin("uploaded", "replaced")).toLocalIterator():
-        bound = run_point(row["at"], row["run_id"])
-        since = m.rows.where(order <= bound) if after is None else m.rows.where((order > after) & (order <= bound))
-        version = store.commit(merge.apply_writes(previous, since), tag=f"run-{row['run_id']}")
-        previous, after = store.read(version), bound
-        snapshots.export_snapshot(store, out_root, row["release_tag"], row["asset_name"],
-                                  overwrite=row["action"] == "replaced")
-    return decisions.drop("seq", "at")
+    if m.committed.newest() is None:
+        raise snapshots.NoArchiveError("the archive is not committed")
+    for row in decisions.where(F.col("action").isin("uploaded", "replaced")).orderBy("seq").toLocalIterator():
+        snapshots.write_snapshot(timeline.archive_at(m.timeline, row["seq"]), out_root, row["release_tag"], row["asset_name"],
+                                 overwrite=row["action"] == "replaced")
+    return decisions.drop("seq")
 
 
 def response_landing(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
