@@ -32,6 +32,14 @@ def test_job_reports_failed_runs(spark, tmp_path):
     assert result.archive().count() == 6
 
 
+def test_listed_entries_are_never_broadcast(spark):
+    model = _failing(spark)
+    assert "allpages" not in model.cutoff.columns
+    assert sorted(r.listed_title for r in model.union.collect()) == list("AABCDEF")
+    plan = model.union._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[[^\]]*_answer", plan)
+
+
 def test_replay_includes_a_run_started_in_a_repeated_hour(spark):
     # 2024-11-03 01:30 happens twice in New York; the run starts in the second one.
     started = dt.datetime(2024, 11, 3, 6, 30, tzinfo=dt.timezone.utc)
