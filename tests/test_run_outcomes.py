@@ -32,6 +32,14 @@ def test_job_reports_failed_runs(spark, tmp_path):
     assert result.archive().count() == 6
 
 
+def test_failure_report_leaves_good_listings_unmoved(spark):
+    failures = _failing(spark).failures
+    assert failures.count() == 3
+    plan = failures._jdf.queryExecution().executedPlan().toString()
+    moved = re.findall(r"first\((body#\d+)", plan)
+    assert moved and all(re.search(rf"CASE WHEN NOT \(status#\d+ = 200\) THEN body#\d+ END AS {name}", plan) for name in moved)
+
+
 def test_listed_entries_are_never_broadcast(spark):
     model = _failing(spark)
     assert "allpages" not in model.cutoff.columns
