@@ -203,7 +203,8 @@ def _links(rows: DataFrame, blocks: str, find: Callable[[pa.Table], list[tuple[i
 def _candidate_links(classes: DataFrame) -> DataFrame:
     postings = classes.select("rep", F.posexplode(F.slice("signature", 1, PREFIX)).alias("coordinate", "value"))
     sizes = postings.groupBy("coordinate", "value").agg(F.count("*").alias("n")).where("n > 1")
-    met = postings.join(sizes, ["coordinate", "value"]).select(
+    # Spark counts an array as one element, so it takes the postings for a small table. They must never be broadcast.
+    met = postings.hint("merge").join(sizes, ["coordinate", "value"]).select(
         "rep", F.xxhash64("coordinate", "value").alias("group"),
         F.ceil(F.col("n") / BLOCK_CLASSES).alias("blocks"))
     return _links(met.join(classes.select("rep", "signature"), "rep"), "blocks", _agreeing)
