@@ -69,9 +69,9 @@ def test_components(spark):
     assert len(got) == len(nodes) and {r.node: r.component for r in got} == want
 
 
-def test_postings_are_never_broadcast(spark, tmp_path):
+def test_postings_and_signatures_are_never_broadcast(spark, tmp_path):
     rows = [(i, list(range(near_dedup.COORDINATES))) for i in range(3)]
     spark.createDataFrame(rows, "rep long, signature array<int>").write.parquet(f"{tmp_path}/classes")
     links = near_dedup._candidate_links(spark.read.parquet(f"{tmp_path}/classes"))
     assert {end for link in links.collect() for end in link} == {0, 1, 2}
-    assert "SortMergeJoin [coordinate" in links._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()

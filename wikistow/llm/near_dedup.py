@@ -207,7 +207,7 @@ def _candidate_links(classes: DataFrame) -> DataFrame:
     met = postings.hint("merge").join(sizes, ["coordinate", "value"]).select(
         "rep", F.xxhash64("coordinate", "value").alias("group"),
         F.ceil(F.col("n") / BLOCK_CLASSES).alias("blocks"))
-    return _links(met.join(classes.select("rep", "signature"), "rep"), "blocks", _agreeing)
+    return _links(met.join(classes.select("rep", "signature").hint("merge"), "rep"), "blocks", _agreeing)
 
 
 def _with_shingles(documents: DataFrame, shingle_words: int) -> DataFrame:
