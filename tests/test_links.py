@@ -50,3 +50,9 @@ def test_backlog(spark, data_dir, name):
     got = {r.page_id: (r.namespace, r.title, r.last_listed_at, r.listings, r.linked_from)
            for r in jobs.archive_backlog(spark, folder).collect()}
     assert got == want
+
+
+def test_ranking_takes_links_from_page_texts_once(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(jobs.ranking, "page_rank", lambda archive, links: links)
+    links = jobs.page_rank(spark, os.path.join(data_dir, "sf0.001"))
+    assert links.count() and "regexp_extract_all" not in links._jdf.queryExecution().optimizedPlan().toString()
