@@ -55,3 +55,21 @@ def test_one_page_rewrites_one_bucket(spark, tmp_path):
     assert {r.text for r in store.read(0).collect()} == {"old"}
     gone = store.commit(store.read().limit(0), pages=spark.createDataFrame([(5,)], "page_id long"))
     assert gone.rows == 11 and store.commit(store.read().limit(0)).parts == gone.parts
+
+
+def test_a_refresh_stores_only_the_changed_pages(spark, tmp_path):
+    store = BucketStore(spark, f"{tmp_path}/store", buckets=1)
+
+    def write(pages, text):
+        part = store.commit(spark.createDataFrame([fx.base_row(i, f"T{i}", text=text) for i in pages], schemas.ARCHIVE)).parts[0]
+        return part, spark.read.parquet(f"{store.root}/parts/{part.folder}").count()
+
+    write(range(10), "old")
+    part, written = write([1, 10], "new")
+    assert (part.rows, part.stored, written) == (11, 12, 2)
+    assert {r.page_id: r.text for r in store.read().collect()} == {i: "new" if i in (1, 10) else "old" for i in range(11)}
+    # Now more than half of the stored rows would be outdated, so the bucket is written whole.
+    part, written = write(range(11), "last")
+    assert (part.rows, part.earlier, part.stored, written) == (11, [], 11, 11)
+    assert [r.text for r in store.read().collect()] == ["last"] * 11
+    assert {r.text for r in store.read(0).collect()} == {"old"}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import groupby
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikistow import schemas
@@ -40,11 +40,27 @@ def keep_weekly(model: ArchiveModel, store: BucketStore) -> BucketStore:
     rows = model.rows.withColumn("due", refresh_due())
     last = rows.groupBy("due", "page_id").agg(F.max(merge.write_order()).alias("_last")).select("due", "page_id", "_last.*")
     path = scratch_path(spark, "weekly-writes")
-    (rows.join(last.drop("started_at"), ["due", "page_id", *schemas.SLOT], "left_semi").select("due", *schemas.ARCHIVE_COLUMNS)
+    (rows.join(last.drop("started_at").hint("shuffle_hash"), ["due", "page_id", *schemas.SLOT], "left_semi").select("due", *schemas.ARCHIVE_COLUMNS)
      .repartition("due", F.pmod("page_id", F.lit(store.buckets))).write.partitionBy("due").parquet(path))
     writes = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schemas.ARCHIVE.fields)}, due long").parquet(path)
     applied = max((r["due"] for r in runs if r["run_id"] in done), default=None)
+    replaced = _replaced(store, writes if applied is None else writes.where(F.col("due") > applied))
     for (due, tag), group in groupby(runs, key=lambda r: (r["due"], r["tag"])):
         if applied is None or due > applied:
-            store.commit(writes.where(F.col("due") == due).drop("due"), tag=tag, run_ids=[r["run_id"] for r in group])
+            store.commit(writes.where(F.col("due") == due).drop("due"), tag=tag, run_ids=[r["run_id"] for r in group],
+                         replaced=replaced.get(due, {}))
     return store
+
+
+def _replaced(store: BucketStore, writes: DataFrame) -> dict[int, dict[int, tuple[int, int]]]:
+    """For each refresh and bucket, how many rows it writes and how many stored ones these replace."""
+    stored = store.read().groupBy("page_id").agg(F.count("*").alias("new")).withColumn("due", F.lit(None).cast("long"))
+    states = writes.groupBy("page_id", "due").agg(F.count("*").alias("new")).unionByName(stored)
+    # At most one short row per refresh for any page; the stored state, without a refresh, comes first.
+    before = F.lag("new", 1, 0).over(Window.partitionBy("page_id").orderBy(F.col("due").asc_nulls_first()))
+    counts = states.withColumn("old", before).where("due is not null").groupBy("due", store.bucket().alias("bucket")).agg(
+        F.sum("new").alias("new"), F.sum("old").alias("old"))
+    found: dict[int, dict[int, tuple[int, int]]] = {}
+    for row in counts.collect():
+        found.setdefault(row["due"], {})[row["bucket"]] = row["new"], row["old"]
+    return found

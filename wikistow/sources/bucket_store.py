@@ -6,7 +6,11 @@ Layout under the store's root::
     <root>/versions/<version>.json
 
 A page belongs to the bucket ``page_id`` modulo the number of buckets.  A version's
-JSON file, its manifest, names the stored part of every bucket.  It is
+JSON file, its manifest, names the stored part of every bucket.  A part holds
+the whole bucket, or only its changed pages, over the earlier parts that it names.
+A bucket is written whole again once more than half of its stored rows are
+outdated, so all versions together take space in proportion to what was written.
+The manifest is
 written last, so a version is visible only once all its parts are complete, and
 parts are never changed or removed, so every version stays readable.  There
 is one writer per store.
@@ -21,7 +25,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wikistow import schemas
 from wikistow.sources import fs
@@ -29,11 +33,13 @@ from wikistow.sources import fs
 
 @dataclass(frozen=True)
 class Part:
-    """One bucket's rows as of the version that wrote them last."""
+    """One bucket as of the version that wrote it last; ``stored`` counts outdated rows too."""
 
     folder: str
     rows: int
     written_in: int
+    earlier: list[str] = field(default_factory=list)
+    stored: int = 0
 
 
 @dataclass(frozen=True)
@@ -83,40 +89,76 @@ class BucketStore:
     def read(self, version: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
         """A version (the newest one by default), or only some of its buckets."""
         manifest = self.newest() if version is None else self.manifest(version)
-        parts = manifest.parts if manifest else {}
-        folders = [part.folder for b, part in sorted(parts.items()) if buckets is None or b in buckets]
+        parts = [part for b, part in manifest.parts.items() if buckets is None or b in buckets] if manifest else []
+        whole = self._scan([part.folder for part in parts if not part.earlier])
+        layers = self._scan([folder for part in parts if part.earlier for folder in (*part.earlier, part.folder)])
+        if layers is None:
+            return self.spark.createDataFrame([], self.schema) if whole is None else whole.drop("_version")
+        # A version writes all rows of a page that it changes, so the page's newest rows are the valid ones.
+        newest = layers.groupBy("page_id").agg(F.max("_version").alias("_version")).hint("shuffle_hash")
+        valid = layers.join(newest, ["page_id", "_version"], "left_semi")
+        return (valid if whole is None else whole.unionByName(valid)).select(*self.schema.names)
+
+    def _scan(self, folders: list[str]) -> DataFrame | None:
+        """All rows stored in some parts, with the version that wrote them."""
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.root}/parts/{folder}" for folder in folders))
+            return None
+        schema = StructType([*self.schema.fields, StructField("_version", IntegerType())])
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/parts/{folder}" for folder in sorted(folders)))
+        return rows.withColumn("_version", F.coalesce("_version", F.lit(-1)))
 
     def buckets_of(self, pages: DataFrame) -> list[int]:
         """The buckets that hold any of ``pages``."""
         return sorted(row[0] for row in pages.select(self.bucket()).distinct().collect())
 
+    def _replaced(self, rows: DataFrame, last: Manifest) -> dict[int, tuple[int, int]]:
+        """For each bucket that ``rows`` touch, how many they are and how many stored rows they replace."""
+        new = rows.select("page_id")
+        old = self.read(last.version).select("page_id").join(new, "page_id", "left_semi")
+        both = new.select("page_id", F.lit(1).alias("new"), F.lit(0).alias("old")).unionByName(
+            old.select("page_id", F.lit(0).alias("new"), F.lit(1).alias("old")))
+        counts = both.groupBy(self.bucket().alias("bucket")).agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
+        return {row["bucket"]: (row["new"], row["old"]) for row in counts.collect()}
+
     def commit(self, rows: DataFrame, pages: DataFrame | None = None, tag: str | None = None,
-               run_ids: Sequence[int] = ()) -> Manifest:
+               run_ids: Sequence[int] = (), replaced: dict[int, tuple[int, int]] | None = None) -> Manifest:
         """Replace the stored rows of ``pages`` (by default those of ``rows``) by ``rows``, as a new version.
 
-        Only the buckets of those pages are written.
+        Only the buckets of those pages are written, and of these only the changed pages where that saves space.
+        ``replaced`` gives, for each bucket of ``rows``, how many they are and how many stored rows
+        they replace; without it they are counted.
         """
         last = self.newest()
         version, parts = (last.version + 1, dict(last.parts)) if last else (0, {})
-        pages = (rows if pages is None else pages).select("page_id")
-        touched = self.buckets_of(pages)
+        if replaced is None:
+            replaced = self._replaced(rows, last) if last and pages is None else {}
+        # ``pages`` may name pages that have no rows any more, which only a whole bucket can show.
+        touched = sorted(replaced) if replaced else self.buckets_of(rows if pages is None else pages)
         if touched:
-            kept = self.read(last.version, touched).join(pages, "page_id", "left_anti") if last else rows.limit(0)
-            merged = kept.select(*self.schema.names).unionByName(rows.select(*self.schema.names))
+            layered = {b for b, (new, old) in replaced.items()
+                       if b in parts and (parts[b].stored or parts[b].rows) + new <= 2 * (parts[b].rows + new - old)}
+            whole = [b for b in touched if b in parts and b not in layered]
+            merged = rows.select(*self.schema.names)
+            if whole:
+                gone = (rows if pages is None else pages).select("page_id").hint("shuffle_hash")
+                merged = self.read(last.version, whole).join(gone, "page_id", "left_anti").select(*self.schema.names).unionByName(merged)
             folder = f"{version:06d}-{uuid.uuid4().hex[:12]}"
             # Splits large buckets over several tasks, even if one page has most of the rows, and joins small ones.
-            (merged.withColumn("bucket", self.bucket()).hint("rebalance", F.col("bucket"))
+            (merged.withColumn("_version", F.lit(version)).withColumn("bucket", self.bucket()).hint("rebalance", F.col("bucket"))
              .sortWithinPartitions("bucket", "page_id")
              .write.partitionBy("bucket").parquet(f"{self.root}/parts/{folder}"))
-            written = self.spark.read.schema("page_id long, bucket int").parquet(f"{self.root}/parts/{folder}")
-            counts = {row["bucket"]: row["count"] for row in written.groupBy("bucket").count().collect()}
+            if replaced:
+                counts = {b: (parts[b].rows if b in parts else 0) + new - old for b, (new, old) in replaced.items()}
+            else:
+                written = self.spark.read.schema("page_id long, bucket int").parquet(f"{self.root}/parts/{folder}")
+                counts = {row["bucket"]: row["count"] for row in written.groupBy("bucket").count().collect()}
             for b in touched:
-                parts.pop(b, None)
-                if b in counts:
-                    parts[b] = Part(f"{folder}/bucket={b}", counts[b], version)
+                before = parts.pop(b, None)
+                if b in layered:
+                    parts[b] = Part(f"{folder}/bucket={b}", counts[b], version, [*before.earlier, before.folder],
+                                    (before.stored or before.rows) + replaced[b][0])
+                elif b in counts:
+                    parts[b] = Part(f"{folder}/bucket={b}", counts[b], version, stored=counts[b])
         manifest = Manifest(version, self.buckets, tag, list(run_ids), parts)
         fs.write_text(self.spark, f"{self.root}/versions/{version}.json", json.dumps(asdict(manifest)))
         return manifest
