@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests import fixtures as fx
 from wikistow import schemas
 from wikistow.plans import jobs
 from wikistow.plans.archive_job import ConstraintViolation, check_constraints, run_archive_job
@@ -111,3 +112,11 @@ def test_sqlite_round_trip(spark, tmp_path, folder, shards):
     split = sqlite.read_sqlite(spark, path, rows_per_partition=7)
     assert split.rdd.getNumPartitions() > shards
     assert _same(split.drop("shard"), base)
+
+
+def test_long_texts_get_more_sqlite_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sqlite, "SHARD_BYTES", 1000)
+    rows = [fx.base_row(i, f"T{i}", text="x" * 300) for i in range(10)]
+    sqlite.write_sqlite_shards(spark.createDataFrame(rows, schemas.ARCHIVE), str(tmp_path / "shards"))
+    back = sqlite.read_sqlite(spark, str(tmp_path / "shards")).select("page_id", "shard").collect()
+    assert sorted(r.page_id for r in back) == list(range(10)) and {r.shard for r in back} == {0, 1, 2}

@@ -196,8 +196,9 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(SqliteArchiveSource)
 
 
-#: Rows per SQLite file if the number of shards is not given.
+#: Rows and bytes of page text per SQLite file, at most on average, if the number of shards is not given.
 SHARD_ROWS = 250_000
+SHARD_BYTES = 256 << 20
 
 
 def write_sqlite_shards(archive: DataFrame, path: str, shards: int | None = None) -> None:
@@ -206,12 +207,14 @@ def write_sqlite_shards(archive: DataFrame, path: str, shards: int | None = None
     The ranges follow from the ranks of the page ids alone, so a repeated
     export puts each page into the same file.
     """
-    if shards is None:
-        shards = max(1, -(-archive.count() // SHARD_ROWS))
-    if shards < 1:
+    if shards is not None and shards < 1:
         raise ValueError("shards must be at least 1")
     register(archive.sparkSession)
     staged = stage(archive.select(*COLUMNS), "sqlite-rows")
+    if shards is None:
+        # One task writes a file, so long texts need more files than short ones.
+        rows, size = staged.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()
+        shards = max(1, -(-rows // SHARD_ROWS), -(-size // SHARD_BYTES))
     if shards > 1:
         step = -(-staged.count() // shards)
         place = global_rank(staged.select("page_id"), ["page_id"], "_rank").select(
