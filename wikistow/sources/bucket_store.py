@@ -95,7 +95,7 @@ class BucketStore:
         if layers is None:
             return self.spark.createDataFrame([], self.schema) if whole is None else whole.drop("_version")
         # A version writes all rows of a page that it changes, so the page's newest rows are the valid ones.
-        newest = layers.groupBy("page_id").agg(F.max("_version").alias("_version")).hint("shuffle_hash")
+        newest = layers.groupBy("page_id").agg(F.max("_version").alias("_version"))
         valid = layers.join(newest, ["page_id", "_version"], "left_semi")
         return (valid if whole is None else whole.unionByName(valid)).select(*self.schema.names)
 
@@ -140,7 +140,7 @@ class BucketStore:
             whole = [b for b in touched if b in parts and b not in layered]
             merged = rows.select(*self.schema.names)
             if whole:
-                gone = (rows if pages is None else pages).select("page_id").hint("shuffle_hash")
+                gone = (rows if pages is None else pages).select("page_id")
                 merged = self.read(last.version, whole).join(gone, "page_id", "left_anti").select(*self.schema.names).unionByName(merged)
             folder = f"{version:06d}-{uuid.uuid4().hex[:12]}"
             # Splits large buckets over several tasks, even if one page has most of the rows, and joins small ones.
