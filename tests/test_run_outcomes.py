@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tests import fixtures as fx
+from wikistow.operators import listing
 from wikistow.plans import jobs
 from wikistow.plans.archive_job import run_archive_job
 
@@ -78,3 +79,11 @@ def test_page_lookup_and_namespace_mismatch(spark, data_dir):
         assert jobs.page_lookup(spark, folder, page_id).collect() == ([archive[page_id]] if page_id in archive else [])
     listing = [fx.batch(1, 0, 0, 0, fx.listing_body([(1, "A")], cont=None, ns=4))]
     assert fx.model(spark, [fx.run()], listing, []).limited.where("entry_ns <> namespace").count() == 1
+
+
+def test_entries_beyond_the_page_limit_are_not_moved(spark):
+    batches = [row for run_id in (1, 2) for row in fx.three_batches(run_id)[0]]
+    model = fx.model(spark, [fx.run(1, limit=1), fx.run(2, limit=0)], batches, [])
+    trimmed = listing.within_page_limit(listing.decode_listing_rows(model.tables.listing_responses), model.settings)
+    assert sorted((r.run_id, len(r.allpages), r.entries) for r in trimmed.collect()) == [(1, 1, 2)] * 3 + [(2, 2, 2)] * 3
+    assert sorted((r.run_id, r.listed_title) for r in model.limited.collect()) == [(1, "A"), (2, "A"), (2, "B")]
