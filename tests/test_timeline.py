@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import unicodedata
 from collections import Counter
 
@@ -38,6 +39,20 @@ def test_archive_timeline(spark, case):
     assert _values(timeline.archive_at(rows, 0).collect()) == _values(model.base.collect())
 
 
+def test_timeline_moves_each_page_text_once(spark, case):
+    _, model, _ = case
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        rows = timeline.archive_timeline(model.lww, model.ranked_runs, model.base)
+        plan = rows._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set(setting, before)
+    # One shuffle for the written pages, one for those of the prior archive.
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\btext#", plan)) == 2
+
+
 def test_page_text_changes(spark, case):
     folder, _, want = case
 
