@@ -5,6 +5,7 @@ import os
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from tests.brute_force import load, simulate
@@ -73,3 +74,23 @@ def test_a_refresh_stores_only_the_changed_pages(spark, tmp_path):
     assert (part.rows, part.earlier, part.stored, written) == (11, [], 11, 11)
     assert [r.text for r in store.read().collect()] == ["last"] * 11
     assert {r.text for r in store.read(0).collect()} == {"old"}
+
+
+def test_versions_stored_ahead_are_written_once(spark, tmp_path):
+    store = BucketStore(spark, f"{tmp_path}/store", buckets=1)
+
+    def rows(pages, text):
+        return spark.createDataFrame([fx.base_row(i, f"T{i}", text=text) for i in pages], schemas.ARCHIVE)
+
+    store.commit(rows(range(4), "old"))
+    writes = {1: ([1, 4], "first"), 2: ([1], "second"), 3: (range(5), "last")}
+    ahead = [rows(*write).withColumn("_version", F.lit(version)) for version, write in writes.items()]
+    folder = store.store_ahead(ahead[0].unionByName(ahead[1]).unionByName(ahead[2]))
+    assert store.versions() == [0]
+    parts = [store.commit_stored(folder, {0: change}).parts[0] for change in ((2, 1), (1, 1), (5, 5))]
+    assert [part.folder.split("/")[0] == folder for part in parts] == [True, True, False]
+    # The last version leaves more than half of the stored rows outdated, so its bucket is written whole.
+    assert [(part.rows, part.stored, len(part.earlier)) for part in parts] == [(5, 6, 1), (5, 7, 2), (5, 5, 0)]
+    texts = [{r.page_id: r.text for r in store.read(version).collect()} for version in range(4)]
+    assert texts == [dict.fromkeys(range(4), "old"), {0: "old", 1: "first", 2: "old", 3: "old", 4: "first"},
+                     {0: "old", 1: "second", 2: "old", 3: "old", 4: "first"}, dict.fromkeys(range(5), "last")]

@@ -1,4 +1,4 @@
-"""The archive kept by weekly refreshes, each a version that writes only the buckets it changed."""
+"""The archive kept by weekly refreshes, each a version that stores only the pages it changed."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from wikistow import schemas
 from wikistow.functions import stamps
 from wikistow.operators import merge
 from wikistow.plans.model import ArchiveModel
-from wikistow.session import scratch_path
 from wikistow.sources.bucket_store import BucketStore
 
 _WEEK = 7 * 86_400 * 1_000_000
@@ -36,31 +35,33 @@ def keep_weekly(model: ArchiveModel, store: BucketStore) -> BucketStore:
     done = set().union(*(store.manifest(v).run_ids for v in store.versions()))
     runs = model.ranked_runs.select("run_id", "seq", refresh_due().alias("due"), stamps.snapshot_tag(
         F.timestamp_micros(refresh_due())).alias("tag")).orderBy("seq").collect()
-    # The last writes of each refresh are stored apart, so each commit reads its own only.
-    rows = model.rows.withColumn("due", refresh_due())
-    last = rows.groupBy("due", "page_id").agg(F.max(merge.write_order()).alias("_last")).select("due", "page_id", "_last.*")
-    path = scratch_path(spark, "weekly-writes")
-    (rows.join(last.drop("started_at"), ["due", "page_id", *schemas.SLOT], "left_semi").select("due", *schemas.ARCHIVE_COLUMNS)
-     .repartition("due", F.pmod("page_id", F.lit(store.buckets))).write.partitionBy("due").parquet(path))
-    writes = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schemas.ARCHIVE.fields)}, due long").parquet(path)
     applied = max((r["due"] for r in runs if r["run_id"] in done), default=None)
-    replaced = _replaced(store, writes if applied is None else writes.where(F.col("due") > applied))
-    for (due, tag), group in groupby(runs, key=lambda r: (r["due"], r["tag"])):
-        if applied is None or due > applied:
-            store.commit(writes.where(F.col("due") == due).drop("due"), tag=tag, run_ids=[r["run_id"] for r in group],
-                         replaced=replaced.get(due, {}))
+    weeks = [(due, tag, [r["run_id"] for r in group]) for (due, tag), group in groupby(runs, key=lambda r: (r["due"], r["tag"]))
+             if applied is None or due > applied]
+    if not weeks:
+        return store
+    # All refreshes are stored in one pass, which moves each page text once; the commits then only name the stored parts.
+    first = store.versions()[-1] + 1
+    versions = spark.createDataFrame([(due, first + i) for i, (due, _, _) in enumerate(weeks)], "due long, _version int")
+    rows = model.rows.withColumn("due", refresh_due()).join(F.broadcast(versions), "due")
+    last = rows.groupBy("_version", "page_id").agg(F.max(merge.write_order()).alias("_last")).select("_version", "page_id", "_last.*")
+    writes = rows.join(last.drop("started_at"), ["_version", "page_id", *schemas.SLOT], "left_semi")
+    folder = store.store_ahead(writes.select("_version", *schemas.ARCHIVE_COLUMNS))
+    replaced = _replaced(store, writes)
+    for version, (_, tag, run_ids) in enumerate(weeks, start=first):
+        store.commit_stored(folder, replaced.get(version, {}), tag, run_ids)
     return store
 
 
 def _replaced(store: BucketStore, writes: DataFrame) -> dict[int, dict[int, tuple[int, int]]]:
     """For each refresh and bucket, how many rows it writes and how many stored ones these replace."""
-    stored = store.read().groupBy("page_id").agg(F.count("*").alias("new")).withColumn("due", F.lit(None).cast("long"))
-    states = writes.groupBy("page_id", "due").agg(F.count("*").alias("new")).unionByName(stored)
+    stored = store.read().groupBy("page_id").agg(F.count("*").alias("new")).withColumn("_version", F.lit(None).cast("int"))
+    states = writes.groupBy("page_id", "_version").agg(F.count("*").alias("new")).unionByName(stored)
     # At most one short row per refresh for any page; the stored state, without a refresh, comes first.
-    before = F.lag("new", 1, 0).over(Window.partitionBy("page_id").orderBy(F.col("due").asc_nulls_first()))
-    counts = states.withColumn("old", before).where("due is not null").groupBy("due", store.bucket().alias("bucket")).agg(
+    before = F.lag("new", 1, 0).over(Window.partitionBy("page_id").orderBy(F.col("_version").asc_nulls_first()))
+    counts = states.withColumn("old", before).where("_version is not null").groupBy("_version", store.bucket().alias("bucket")).agg(
         F.sum("new").alias("new"), F.sum("old").alias("old"))
     found: dict[int, dict[int, tuple[int, int]]] = {}
     for row in counts.collect():
-        found.setdefault(row["due"], {})[row["bucket"]] = row["new"], row["old"]
+        found.setdefault(row["_version"], {})[row["bucket"]] = row["new"], row["old"]
     return found

@@ -3,6 +3,7 @@
 Layout under the store's root::
 
     <root>/parts/<version>-<attempt>/bucket=<b>/part-*.parquet
+    <root>/parts/ahead-<attempt>/version=<version>/bucket=<b>/part-*.parquet
     <root>/versions/<version>.json
 
 A page belongs to the bucket ``page_id`` modulo the number of buckets.  A version's
@@ -89,7 +90,10 @@ class BucketStore:
     def read(self, version: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
         """A version (the newest one by default), or only some of its buckets."""
         manifest = self.newest() if version is None else self.manifest(version)
-        parts = [part for b, part in manifest.parts.items() if buckets is None or b in buckets] if manifest else []
+        return self._valid([part for b, part in manifest.parts.items() if buckets is None or b in buckets] if manifest else [])
+
+    def _valid(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts, without outdated ones."""
         whole = self._scan([part.folder for part in parts if not part.earlier])
         layers = self._scan([folder for part in parts if part.earlier for folder in (*part.earlier, part.folder)])
         if layers is None:
@@ -120,18 +124,52 @@ class BucketStore:
         counts = both.groupBy(self.bucket().alias("bucket")).agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
         return {row["bucket"]: (row["new"], row["old"]) for row in counts.collect()}
 
+    def store_ahead(self, rows: DataFrame) -> str:
+        """Store the changed pages of several coming versions at once; returns their folder for ``commit_stored``.
+
+        ``rows`` has the number of the version in ``_version``.
+        """
+        folder = f"ahead-{uuid.uuid4().hex[:12]}"
+        self._write(rows.withColumn("version", F.col("_version")), folder, "version", "bucket")
+        return folder
+
+    def commit_stored(self, folder: str, changes: dict[int, tuple[int, int]], tag: str | None = None,
+                      run_ids: Sequence[int] = ()) -> Manifest:
+        """Commit the next version from what ``store_ahead`` stored for it in ``folder``.
+
+        ``changes`` gives, for each bucket, how many rows these are and how many stored rows they replace.
+        """
+        last = self.newest()
+        version, parts = (last.version + 1, dict(last.parts)) if last else (0, {})
+        for b, (new, old) in changes.items():
+            before, own = parts.get(b), f"{folder}/version={version}/bucket={b}"
+            parts[b] = Part(own, before.rows + new - old, version, [*before.earlier, before.folder],
+                            (before.stored or before.rows) + new) if before else Part(own, new, version, stored=new)
+        outdated = [b for b in changes if parts[b].stored > 2 * parts[b].rows]
+        if outdated:
+            whole = f"{version:06d}-{uuid.uuid4().hex[:12]}"
+            self._write(self._valid([parts[b] for b in outdated]).withColumn("_version", F.lit(version)), whole, "bucket")
+            parts |= {b: Part(f"{whole}/bucket={b}", parts[b].rows, version, stored=parts[b].rows) for b in outdated}
+        return self._publish(Manifest(version, self.buckets, tag, list(run_ids), parts))
+
+    def _write(self, rows: DataFrame, folder: str, *by: str) -> None:
+        # Splits large buckets over several tasks, even if one page has most of the rows, and joins small ones.
+        (rows.withColumn("bucket", self.bucket()).hint("rebalance", *map(F.col, by)).sortWithinPartitions(*by, "page_id")
+         .write.partitionBy(*by).parquet(f"{self.root}/parts/{folder}"))
+
+    def _publish(self, manifest: Manifest) -> Manifest:
+        fs.write_text(self.spark, f"{self.root}/versions/{manifest.version}.json", json.dumps(asdict(manifest)))
+        return manifest
+
     def commit(self, rows: DataFrame, pages: DataFrame | None = None, tag: str | None = None,
-               run_ids: Sequence[int] = (), replaced: dict[int, tuple[int, int]] | None = None) -> Manifest:
+               run_ids: Sequence[int] = ()) -> Manifest:
         """Replace the stored rows of ``pages`` (by default those of ``rows``) by ``rows``, as a new version.
 
         Only the buckets of those pages are written, and of these only the changed pages where that saves space.
-        ``replaced`` gives, for each bucket of ``rows``, how many they are and how many stored rows
-        they replace; without it they are counted.
         """
         last = self.newest()
         version, parts = (last.version + 1, dict(last.parts)) if last else (0, {})
-        if replaced is None:
-            replaced = self._replaced(rows, last) if last and pages is None else {}
+        replaced = self._replaced(rows, last) if last and pages is None else {}
         # ``pages`` may name pages that have no rows any more, which only a whole bucket can show.
         touched = sorted(replaced) if replaced else self.buckets_of(rows if pages is None else pages)
         if touched:
@@ -143,10 +181,7 @@ class BucketStore:
                 gone = (rows if pages is None else pages).select("page_id")
                 merged = self.read(last.version, whole).join(gone, "page_id", "left_anti").select(*self.schema.names).unionByName(merged)
             folder = f"{version:06d}-{uuid.uuid4().hex[:12]}"
-            # Splits large buckets over several tasks, even if one page has most of the rows, and joins small ones.
-            (merged.withColumn("_version", F.lit(version)).withColumn("bucket", self.bucket()).hint("rebalance", F.col("bucket"))
-             .sortWithinPartitions("bucket", "page_id")
-             .write.partitionBy("bucket").parquet(f"{self.root}/parts/{folder}"))
+            self._write(merged.withColumn("_version", F.lit(version)), folder, "bucket")
             if replaced:
                 counts = {b: (parts[b].rows if b in parts else 0) + new - old for b, (new, old) in replaced.items()}
             else:
@@ -159,9 +194,7 @@ class BucketStore:
                                     (before.stored or before.rows) + replaced[b][0])
                 elif b in counts:
                     parts[b] = Part(f"{folder}/bucket={b}", counts[b], version, stored=counts[b])
-        manifest = Manifest(version, self.buckets, tag, list(run_ids), parts)
-        fs.write_text(self.spark, f"{self.root}/versions/{version}.json", json.dumps(asdict(manifest)))
-        return manifest
+        return self._publish(Manifest(version, self.buckets, tag, list(run_ids), parts))
 
     def history(self) -> DataFrame:
         """All versions: ``version, tag, row_count, run_ids``."""
